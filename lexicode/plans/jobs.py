@@ -158,3 +158,354 @@ def scan_source_tables(spark, tables_dir) -> DataFrame:
     from lexicode import schemas
 
     return _scan(_src(spark, tables_dir).tables(schemas.SOURCE_TABLES))
+
+
+# Role merges -------------------------------------------------------------------
+
+def merge_roles_by_id(spark, tables_dir) -> DataFrame:
+    """One sponsor/funder merge pass over coded study organisation rows."""
+    from lexicode.operators import roles
+
+    src = _src(spark, tables_dir)
+    return roles.merge_roles_by_id(src.read("study_organisations"), src.read("studies"))
+
+
+def merge_roles_by_name(spark, tables_dir) -> DataFrame:
+    """One sponsor/funder merge pass over rows without an id, by exact name."""
+    from lexicode.operators import roles
+
+    src = _src(spark, tables_dir)
+    return roles.merge_roles_by_name(src.read("study_organisations"), src.read("studies"))
+
+
+def role_merge_candidates(spark, tables_dir) -> DataFrame:
+    """The sponsor/funder pairs a merge pass would join, for review."""
+    from lexicode.operators import roles
+
+    src = _src(spark, tables_dir)
+    return roles.role_merge_candidates(src.read("study_organisations"), src.read("studies"))
+
+
+def merge_roles_to_fixpoint(spark, tables_dir) -> DataFrame:
+    """Sponsor/funder merges repeated until no group holds both roles."""
+    from lexicode.operators import roles
+
+    src = _src(spark, tables_dir)
+    return roles.merge_roles_to_fixpoint(src.read("study_organisations"), src.read("studies"))
+
+
+def merge_sponsor_funder_roles(spark, tables_dir, run_ts=None) -> DataFrame:
+    """Incremental organisation coding followed by both merge passes."""
+    from lexicode.operators import roles
+
+    src = _src(spark, tables_dir)
+    coded = orgs.code_study_organisations(
+        src.read("study_organisations"), _org_vocab(src), run_timestamp(run_ts), UNCODED
+    )
+    return roles.merge_sponsor_funder_roles(coded, src.read("studies"))
+
+
+# Locations ---------------------------------------------------------------------
+
+def _geo(src):
+    from lexicode.operators.locations import GeoVocabulary
+
+    return GeoVocabulary.build(src.read("geo_names"))
+
+
+def code_facilities(spark, tables_dir) -> DataFrame:
+    """Facility names of study sites to organisations (no stamp)."""
+    from lexicode.operators import locations
+
+    src = _src(spark, tables_dir)
+    return locations.code_facilities(src.read("study_locations"), _org_vocab(src), UNCODED)
+
+
+def locate_by_facility(spark, tables_dir, run_ts=None) -> DataFrame:
+    """City and country of coded facilities from their organisation's site."""
+    from lexicode.operators import locations
+
+    src = _src(spark, tables_dir)
+    return locations.locate_by_facility(
+        src.read("study_locations"), vocab.organisation_sites(src.read("organisations")),
+        run_timestamp(run_ts), UNCODED,
+    )
+
+
+def code_location_countries(spark, tables_dir) -> DataFrame:
+    """Country names of study sites to country ids and default names (no stamp)."""
+    from lexicode.operators import locations
+
+    src = _src(spark, tables_dir)
+    return locations.code_countries(src.read("study_locations"), _geo(src), UNCODED)
+
+
+def code_location_cities(spark, tables_dir, run_ts=None) -> DataFrame:
+    """City names of study sites within their country; stamps coded rows."""
+    from lexicode.operators import locations
+
+    src = _src(spark, tables_dir)
+    return locations.code_location_cities(
+        src.read("study_locations"), _geo(src), run_timestamp(run_ts), UNCODED
+    )
+
+
+def _study_locations(spark, tables_dir, run_ts, scope) -> DataFrame:
+    from lexicode.operators import locations
+
+    src = _src(spark, tables_dir)
+    return locations.code_study_locations(
+        src.read("study_locations"), _org_vocab(src),
+        vocab.organisation_sites(src.read("organisations")), _geo(src),
+        run_timestamp(run_ts), scope,
+    )
+
+
+def code_study_locations(spark, tables_dir, run_ts=None) -> DataFrame:
+    """Incremental site coding: facility, location from facility, country, city."""
+    return _study_locations(spark, tables_dir, run_ts, UNCODED)
+
+
+def recode_study_locations_all(spark, tables_dir, run_ts=None) -> DataFrame:
+    """Full recode of study sites."""
+    return _study_locations(spark, tables_dir, run_ts, ALL)
+
+
+# Topics ------------------------------------------------------------------------
+
+def _topic_vocab(src):
+    from lexicode.operators.topics import TopicVocabulary
+
+    return TopicVocabulary.build(src.read("code_lookups"), src.read("geo_names"))
+
+
+def move_topics_to_conditions(spark, tables_dir, run_ts=None) -> DataFrame:
+    """Condition rows made from topics that match ICD entry terms."""
+    from lexicode.operators import topics
+
+    src = _src(spark, tables_dir)
+    _, moved = topics.move_topics_to_conditions(
+        src.read("study_topics"), _topic_vocab(src), run_timestamp(run_ts), UNCODED
+    )
+    return moved
+
+
+def tag_geographic_topics(spark, tables_dir) -> DataFrame:
+    """Study topics naming a country tagged as geographic."""
+    from lexicode.operators import topics
+
+    src = _src(spark, tables_dir)
+    return topics.tag_geographic_topics(src.read("study_topics"), _topic_vocab(src), UNCODED)
+
+
+def code_topics_mesh(spark, tables_dir, run_ts=None) -> DataFrame:
+    """Study topics coded to MeSH descriptors."""
+    from lexicode.operators import topics
+
+    src = _src(spark, tables_dir)
+    return topics.code_topics_mesh(
+        src.read("study_topics"), _topic_vocab(src), run_timestamp(run_ts), UNCODED
+    )
+
+
+def process_topics(spark, tables_dir, run_ts=None) -> DataFrame:
+    """All topic steps; returns the topics that remain after the move."""
+    from lexicode.operators import topics
+
+    src = _src(spark, tables_dir)
+    remaining, _ = topics.process_topics(
+        src.read("study_topics"), _topic_vocab(src), run_timestamp(run_ts), UNCODED
+    )
+    return remaining
+
+
+def recode_topics_all(spark, tables_dir, run_ts=None) -> DataFrame:
+    """Full recode of study topics; returns the topics that remain."""
+    from lexicode.operators import topics
+
+    src = _src(spark, tables_dir)
+    remaining, _ = topics.process_topics(
+        src.read("study_topics"), _topic_vocab(src), run_timestamp(run_ts), ALL
+    )
+    return remaining
+
+
+# Conditions --------------------------------------------------------------------
+
+def _cond_vocab(src):
+    from lexicode.operators.conditions import ConditionVocabulary
+
+    return ConditionVocabulary.build(src.read("code_lookups"))
+
+
+def code_conditions_by_code(spark, tables_dir, run_ts=None) -> DataFrame:
+    """Conditions coded through their registry code and code system."""
+    from lexicode.operators import conditions
+
+    src = _src(spark, tables_dir)
+    return conditions.code_conditions_by_code(
+        src.read("study_conditions"), _cond_vocab(src), run_timestamp(run_ts), UNCODED
+    )
+
+
+def code_conditions_by_term(spark, tables_dir, run_ts=None) -> DataFrame:
+    """Conditions coded by their lower-cased name."""
+    from lexicode.operators import conditions
+
+    src = _src(spark, tables_dir)
+    return conditions.code_conditions_by_term(
+        src.read("study_conditions"), _cond_vocab(src), run_timestamp(run_ts), UNCODED
+    )
+
+
+def split_compound_conditions(spark, tables_dir) -> DataFrame:
+    """Compound ICD codes split into one row per code."""
+    from lexicode.operators import conditions
+
+    return conditions.split_compound_conditions(_src(spark, tables_dir).read("study_conditions"))
+
+
+def process_conditions(spark, tables_dir, run_ts=None) -> DataFrame:
+    """Incremental condition coding: by code, by name, then split."""
+    from lexicode.operators import conditions
+
+    src = _src(spark, tables_dir)
+    return conditions.process_conditions(
+        src.read("study_conditions"), _cond_vocab(src), run_timestamp(run_ts), UNCODED
+    )
+
+
+def recode_conditions_all(spark, tables_dir, run_ts=None) -> DataFrame:
+    """Full recode of conditions: by code, by name (the name wins), then split."""
+    from lexicode.operators import conditions
+
+    src = _src(spark, tables_dir)
+    return conditions.process_conditions(
+        src.read("study_conditions"), _cond_vocab(src), run_timestamp(run_ts), ALL
+    )
+
+
+# Publishers --------------------------------------------------------------------
+
+def clear_publishers(spark, tables_dir) -> DataFrame:
+    """Journal details with all publisher coding erased."""
+    from lexicode.operators import publishers
+
+    return publishers.clear_publishers(_src(spark, tables_dir).read("journal_details"))
+
+
+def code_journal_publishers(spark, tables_dir, run_ts=None) -> DataFrame:
+    """Publishers of journal articles from the journal catalogue."""
+    from lexicode.operators import publishers
+
+    src = _src(spark, tables_dir)
+    return publishers.code_journal_publishers(
+        src.read("journal_details"), vocab.periodical_keys(src.read("periodicals")),
+        run_timestamp(run_ts, whole_seconds=True), UNCODED,
+    )
+
+
+def propagate_publisher_to_objects(spark, tables_dir, run_ts=None) -> DataFrame:
+    """Each article's publisher copied to its data object."""
+    from lexicode.operators import publishers
+
+    src = _src(spark, tables_dir)
+    return publishers.propagate_publisher_to_objects(
+        src.read("data_objects"), src.read("journal_details"),
+        run_timestamp(run_ts, whole_seconds=True), UNCODED,
+    )
+
+
+def _managing_orgs(src, run_ts, full: bool):
+    from lexicode.operators import publishers
+
+    ts = run_timestamp(run_ts, whole_seconds=True)
+    scope = ALL if full else UNCODED
+    jd = src.read("journal_details")
+    if full:
+        jd = publishers.clear_publishers(jd)
+    jd = publishers.code_journal_publishers(
+        jd, vocab.periodical_keys(src.read("periodicals")), ts, scope
+    )
+    objects = publishers.propagate_publisher_to_objects(src.read("data_objects"), jd, ts, scope)
+    objects = orgs.code_data_objects(objects, _org_vocab(src), ts, scope)
+    return jd, objects
+
+
+def code_object_managing_orgs(spark, tables_dir, run_ts=None) -> DataFrame:
+    """Incremental: publishers from the catalogue, copied to objects, then name coding."""
+    return _managing_orgs(_src(spark, tables_dir), run_ts, full=False)[1]
+
+
+def recode_publishers_all(spark, tables_dir, run_ts=None) -> DataFrame:
+    """Full publisher recode: clear, re-derive, copy to objects, recode objects."""
+    return _managing_orgs(_src(spark, tables_dir), run_ts, full=True)[1]
+
+
+# Test lists, ledger, run record ------------------------------------------------
+
+def test_study_list(spark, tables_dir) -> DataFrame:
+    """Studies flagged for testing."""
+    from lexicode.operators import audit
+
+    return audit.test_study_list(_src(spark, tables_dir).read("studies"))
+
+
+def test_objects_of_studies(spark, tables_dir) -> DataFrame:
+    """Data objects of studies flagged for testing."""
+    from lexicode.operators import audit
+
+    src = _src(spark, tables_dir)
+    return audit.test_objects_of_studies(src.read("data_objects"), src.read("studies"))
+
+
+def test_object_list(spark, tables_dir) -> DataFrame:
+    """Data objects flagged for testing."""
+    from lexicode.operators import audit
+
+    return audit.test_object_list(_src(spark, tables_dir).read("data_objects"))
+
+
+def stamp_study_ledger(spark, tables_dir, data_source_id: int = 301001, event_id: int = 10001,
+                       run_ts=None) -> DataFrame:
+    """Studies of one source stamped with the coding run that processed them."""
+    from lexicode.operators import audit
+
+    return audit.stamp_ledger(
+        _src(spark, tables_dir).read("studies"), data_source_id, event_id, run_timestamp(run_ts)
+    )
+
+
+def stamp_object_ledger(spark, tables_dir, data_source_id: int = 309001, event_id: int = 10001,
+                        run_ts=None) -> DataFrame:
+    """Data objects of one source without studies stamped with the coding run."""
+    from lexicode.operators import audit
+
+    return audit.stamp_ledger(
+        _src(spark, tables_dir).read("data_objects"), data_source_id, event_id,
+        run_timestamp(run_ts),
+    )
+
+
+def coding_event_summary(spark, tables_dir, last_event_id: int | None = None) -> DataFrame:
+    """Run record per data source: next event id and review-queue sizes per domain."""
+    from lexicode.operators import audit
+
+    src = _src(spark, tables_dir)
+    so, sl = src.read("study_organisations"), src.read("study_locations")
+    st, sc = src.read("study_topics"), src.read("study_conditions")
+    do, jd = src.read("data_objects"), src.read("journal_details")
+    counters = audit.queue_counters({
+        "num_orgs_to_match": reports.unmatched_study_organisations(so)
+        .unionByName(reports.unmatched_data_objects(do)),
+        "num_countries_to_match": reports.unmatched_location_countries(sl),
+        "num_cities_to_match": reports.unmatched_cities(sl),
+        "num_topics_to_match": reports.unmatched_topics(st),
+        "num_conditions_to_match": reports.unmatched_conditions(sc),
+        "num_publishers_to_match": reports.unmatched_publishers(jd),
+    })
+    sources = so.select("data_source_id")
+    for df in (sl, st, sc, do, jd):
+        sources = sources.unionByName(df.select("data_source_id"))
+    sources = sources.distinct()
+    return audit.event_rows(sources, counters, last_event_id)
