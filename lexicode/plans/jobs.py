@@ -509,3 +509,108 @@ def coding_event_summary(spark, tables_dir, last_event_id: int | None = None) ->
         sources = sources.unionByName(df.select("data_source_id"))
     sources = sources.distinct()
     return audit.event_rows(sources, counters, last_event_id)
+
+
+# Whole runs --------------------------------------------------------------------
+
+def _out(spark, out_root):
+    from lexicode.sources.sinks import default_output_root
+
+    return out_root or default_output_root(spark)
+
+
+def code_study_source(spark, tables_dir, data_source_id: int = 301001, run_ts=None,
+                      out_root: str | None = None) -> DataFrame:
+    """Incremental run of one study registry; returns its coding event."""
+    from lexicode.plans import runs
+
+    return runs.code_source(spark, tables_dir, _out(spark, out_root), data_source_id,
+                            runs.Scopes(), run_ts)
+
+
+def code_object_source(spark, tables_dir, data_source_id: int = 309001, run_ts=None,
+                       out_root: str | None = None) -> DataFrame:
+    """Incremental run of a bibliographic source; returns its coding event."""
+    from lexicode.plans import runs
+
+    return runs.code_source(spark, tables_dir, _out(spark, out_root), data_source_id,
+                            runs.Scopes(), run_ts)
+
+
+def full_recode_study_source(spark, tables_dir, data_source_id: int = 301001, run_ts=None,
+                             out_root: str | None = None) -> DataFrame:
+    """Full recode of one study registry; returns its coding event."""
+    from lexicode.plans import runs
+
+    return runs.code_source(spark, tables_dir, _out(spark, out_root), data_source_id,
+                            runs.Scopes.uniform(2), run_ts)
+
+
+ALL_SOURCES = (301001, 301002, 301003, 301004, 309001)
+
+
+def code_many_sources(spark, tables_dir, sources=ALL_SOURCES, scopes=None, run_ts=None,
+                      out_root: str | None = None, invocation: str = "default") -> DataFrame:
+    """Validate the request, then code each source in turn; returns the coding events."""
+    from lexicode.plans import runs
+
+    return runs.code_many_sources(spark, tables_dir, _out(spark, out_root), list(sources),
+                                  scopes or runs.Scopes(), run_ts, invocation)
+
+
+def recode_test_subset(spark, tables_dir, sources=ALL_SOURCES, run_ts=None,
+                       out_root: str | None = None) -> DataFrame:
+    """Recode flagged studies and objects of every source; no ledger, no event.
+
+    Returns per source the review-queue sizes after the recode (the event row
+    a normal run would record, with a NULL id).
+    """
+    from lexicode.plans import runs
+
+    root = _out(spark, out_root)
+    scopes = runs.Scopes(2, 2, 2, 2, 2, test_subset=True)
+    runs.validate_request(sources, scopes)
+    out = None
+    for s in sources:
+        ev = runs.code_source(spark, tables_dir, root, int(s), scopes, run_ts)
+        out = ev if out is None else out.unionByName(ev)
+    return out
+
+
+# Organisation review queue -------------------------------------------------------
+
+def org_review_queue(spark, tables_dir, run_ts=None) -> DataFrame:
+    """The organisation curation queue after coding and merging, all sources and tables."""
+    from lexicode.operators import roles
+
+    src = _src(spark, tables_dir)
+    ts = run_timestamp(run_ts)
+    ov = _org_vocab(src)
+    so = orgs.code_study_organisations(src.read("study_organisations"), ov, ts, UNCODED)
+    so = roles.merge_sponsor_funder_roles(so, src.read("studies"))
+    jd, objects = _managing_orgs(src, run_ts, full=False)
+    return (
+        reports.unmatched_study_organisations(so)
+        .unionByName(reports.unmatched_data_objects(objects))
+        .unionByName(reports.unmatched_publishers(jd))
+    )
+
+
+def replace_review_slice(spark, tables_dir, data_source_id: int = 301001,
+                         run_ts=None) -> DataFrame:
+    """The organisation queue with one source's study_organisations slice refreshed.
+
+    The prior queue here is the queue of the table as given; a run replaces
+    the slice in the queue it last committed (``lexicode.sources.sinks``).
+    """
+    from lexicode.sources.sinks import replace_slice
+
+    src = _src(spark, tables_dir)
+    so = src.read("study_organisations")
+    prior = reports.unmatched_study_organisations(so)
+    coded = orgs.code_study_organisations(
+        so.filter(so.data_source_id == data_source_id), _org_vocab(src),
+        run_timestamp(run_ts), UNCODED,
+    )
+    return replace_slice(prior, reports.unmatched_study_organisations(coded), data_source_id,
+                         "study_organisations")
