@@ -104,3 +104,58 @@ WHERE sd_sid IN (SELECT sd_sid FROM studies WHERE coalesce(for_testing, false))
 TEST_OBJECT_LIST_SQL = "SELECT DISTINCT sd_oid FROM data_objects WHERE coalesce(for_testing, false)"
 
 _EVENT_COLUMNS = ", ".join(schemas.EVENT_COLUMNS)
+
+# Ledger stamps of the first study registry and of the bibliographic source by
+# event 10001, at the default run time.
+STAMP_STUDY_LEDGER_SQL = """
+SELECT id, data_source_id, sd_sid, display_title, for_testing,
+       CASE WHEN data_source_id = 301001 THEN 10001 ELSE last_coding_id END AS last_coding_id,
+       CASE WHEN data_source_id = 301001 THEN $run_ts ELSE last_coded END AS last_coded
+FROM studies
+"""
+
+STAMP_OBJECT_LEDGER_SQL = """
+SELECT id, data_source_id, sd_oid, sd_sid, display_title, object_type_id, managing_org,
+       managing_org_id, managing_org_ror_id, coded_on, for_testing,
+       CASE WHEN data_source_id = 309001 THEN 10001 ELSE last_coding_id END AS last_coding_id,
+       CASE WHEN data_source_id = 309001 THEN $run_ts ELSE last_coded END AS last_coded
+FROM data_objects
+"""
+
+
+def _coding_event_summary_sql() -> str:
+    from lexicode.operators import reports as r
+
+    queues = [
+        ("num_orgs_to_match", r.UNMATCHED_STUDY_ORGANISATIONS_SQL),
+        ("num_orgs_to_match", r.UNMATCHED_DATA_OBJECTS_SQL),
+        ("num_countries_to_match", r.UNMATCHED_LOCATION_COUNTRIES_SQL),
+        ("num_cities_to_match", r.UNMATCHED_CITIES_SQL),
+        ("num_topics_to_match", r.UNMATCHED_TOPICS_SQL),
+        ("num_conditions_to_match", r.UNMATCHED_CONDITIONS_SQL),
+        ("num_publishers_to_match", r.UNMATCHED_PUBLISHERS_SQL),
+    ]
+    union = "\nUNION ALL\n".join(
+        f"SELECT data_source_id, '{c}' AS counter FROM ({q})" for c, q in queues
+    )
+    sources = "\nUNION\n".join(
+        f"SELECT data_source_id FROM {t}" for t in (
+            "study_organisations", "study_locations", "study_topics", "study_conditions",
+            "data_objects", "journal_details")
+    )
+    counters = ",\n".join(
+        f"(count(*) FILTER (WHERE q.counter = '{c}'))::INTEGER AS {c}" for c in COUNTERS
+    )
+    return f"""
+WITH q AS ({union}),
+s AS ({sources}),
+c AS (SELECT s.data_source_id, {counters}
+      FROM s LEFT JOIN q ON s.data_source_id = q.data_source_id GROUP BY s.data_source_id)
+SELECT (10000 + row_number() OVER (ORDER BY data_source_id))::INTEGER AS id, data_source_id,
+       NULL::TIMESTAMPTZ AS time_started, NULL::TIMESTAMPTZ AS time_ended, NULL::VARCHAR AS comments,
+       {", ".join(COUNTERS)}
+FROM c
+"""
+
+
+CODING_EVENT_SUMMARY_SQL = _coding_event_summary_sql()

@@ -121,3 +121,22 @@ SELECT d.id, d.data_source_id, d.sd_oid, d.sd_sid, d.display_title, d.object_typ
        d.for_testing, d.last_coding_id, d.last_coded
 FROM data_objects d LEFT JOIN pub p ON d.sd_oid = p.sd_oid
 """
+
+PROPAGATE_PUBLISHER_TO_ALL_OBJECTS_SQL = PROPAGATE_PUBLISHER_TO_OBJECTS_SQL.replace(
+    "d.coded_on IS NULL AND ", "")
+
+
+def _composed(full: bool) -> str:
+    from lexicode.functions.sqltext import over
+    from lexicode.operators.organisations import CODE_DATA_OBJECTS_SQL, RECODE_DATA_OBJECTS_ALL_SQL
+
+    if full:
+        jd = over("journal_details", CLEAR_PUBLISHERS_SQL, CODE_JOURNAL_PUBLISHERS_SQL)
+        objects = over("journal_details", jd, PROPAGATE_PUBLISHER_TO_ALL_OBJECTS_SQL)
+        return over("data_objects", objects, RECODE_DATA_OBJECTS_ALL_SQL)
+    objects = over("journal_details", CODE_JOURNAL_PUBLISHERS_SQL, PROPAGATE_PUBLISHER_TO_OBJECTS_SQL)
+    return over("data_objects", objects, CODE_DATA_OBJECTS_SQL)
+
+
+CODE_OBJECT_MANAGING_ORGS_SQL = _composed(full=False)
+RECODE_PUBLISHERS_ALL_SQL = _composed(full=True)

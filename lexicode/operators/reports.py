@@ -265,3 +265,33 @@ SELECT data_source_id, 'icd_code' AS field, count(*) AS total, count(icd_code) A
        100.0 * count(icd_code)::DOUBLE / count(*) AS pct
 FROM study_conditions GROUP BY data_source_id
 """
+
+
+def _org_review_queue_sql() -> str:
+    from lexicode.functions.sqltext import over
+    from lexicode.operators.publishers import CODE_JOURNAL_PUBLISHERS_SQL, CODE_OBJECT_MANAGING_ORGS_SQL
+    from lexicode.operators.roles import MERGE_SPONSOR_FUNDER_ROLES_SQL
+
+    parts = [
+        over("study_organisations", MERGE_SPONSOR_FUNDER_ROLES_SQL, UNMATCHED_STUDY_ORGANISATIONS_SQL),
+        over("data_objects", CODE_OBJECT_MANAGING_ORGS_SQL, UNMATCHED_DATA_OBJECTS_SQL),
+        over("journal_details", CODE_JOURNAL_PUBLISHERS_SQL, UNMATCHED_PUBLISHERS_SQL),
+    ]
+    return "\nUNION ALL\n".join(f"SELECT * FROM ({p})" for p in parts)
+
+
+ORG_REVIEW_QUEUE_SQL = _org_review_queue_sql()
+
+
+def _replace_review_slice_sql(source: int) -> str:
+    from lexicode.functions.sqltext import over
+    from lexicode.operators.organisations import CODE_STUDY_ORGANISATIONS_SQL
+
+    new_slice = over("study_organisations", CODE_STUDY_ORGANISATIONS_SQL,
+                     UNMATCHED_STUDY_ORGANISATIONS_SQL)
+    return (f"SELECT * FROM ({UNMATCHED_STUDY_ORGANISATIONS_SQL}) WHERE data_source_id <> {source}\n"
+            f"UNION ALL SELECT * FROM ({new_slice}) WHERE data_source_id = {source}")
+
+
+# Slice of the first study registry refreshed.
+REPLACE_REVIEW_SLICE_SQL = _replace_review_slice_sql(301001)

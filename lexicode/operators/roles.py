@@ -208,3 +208,14 @@ SELECT s.id, s.data_source_id, s.sd_sid,
 FROM study_organisations s
 WHERE s.id NOT IN (SELECT id FROM acts WHERE NOT promote)
 """
+
+
+def _composed_merge_sql() -> str:
+    from lexicode.functions.sqltext import over
+    from lexicode.operators.organisations import CODE_STUDY_ORGANISATIONS_SQL
+
+    coded_then_by_id = over("study_organisations", CODE_STUDY_ORGANISATIONS_SQL, MERGE_ROLES_BY_ID_SQL)
+    return over("study_organisations", coded_then_by_id, MERGE_ROLES_BY_NAME_SQL)
+
+
+MERGE_SPONSOR_FUNDER_ROLES_SQL = _composed_merge_sql()
