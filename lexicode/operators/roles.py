@@ -25,28 +25,35 @@ SPONSOR, FUNDER, SPONSOR_AND_FUNDER = 54, 58, 112
 
 
 def _candidates(so: DataFrame, studies: DataFrame) -> DataFrame:
-    role = F.col("contrib_type_id")
-    return so.filter(role.isin(SPONSOR, FUNDER)).join(
-        studies.select("sd_sid").distinct(), "sd_sid", "left_semi"
+    """Sponsor and funder rows of existing studies, with their group key.
+
+    A coded row groups by ``(sd_sid, organisation_id)`` and an uncoded named
+    row by ``(sd_sid, organisation_name)``: both kinds are one grouping on
+    ``(sd_sid, g_org, g_name)`` with the other key NULL, so one aggregation
+    (or one window) serves both merge passes.
+    """
+    role, oid, name = F.col("contrib_type_id"), F.col("organisation_id"), F.col("organisation_name")
+    return (
+        so.filter(role.isin(SPONSOR, FUNDER) & (oid.isNotNull() | name.isNotNull()))
+        .join(studies.select("sd_sid").distinct(), "sd_sid", "left_semi")
+        .select(
+            "id", "sd_sid", "contrib_type_id",
+            oid.alias("g_org"),
+            F.when(oid.isNull(), name).alias("g_name"),
+        )
     )
 
 
-def _group_cols(match_type: str) -> tuple[list[str], Column]:
-    if match_type == "id":
-        return ["sd_sid", "organisation_id"], F.col("organisation_id").isNotNull()
-    return ["sd_sid", "organisation_name"], (
-        F.col("organisation_id").isNull() & F.col("organisation_name").isNotNull()
-    )
+def _match_type() -> Column:
+    return F.when(F.col("g_org").isNotNull(), F.lit("id")).otherwise(F.lit("name"))
 
 
-def qualifying_groups(so: DataFrame, studies: DataFrame, match_type: str) -> DataFrame:
-    """Groups with both roles: first sponsor and funder row ids and role counts."""
-    keys, member = _group_cols(match_type)
+def qualifying_groups(so: DataFrame, studies: DataFrame) -> DataFrame:
+    """Groups holding both roles: first sponsor and funder row ids and role counts."""
     role = F.col("contrib_type_id")
     return (
         _candidates(so, studies)
-        .filter(member)
-        .groupBy(*keys)
+        .groupBy("sd_sid", "g_org", "g_name")
         .agg(
             F.min(F.when(role == SPONSOR, F.col("id"))).alias("sponsor_row_id"),
             F.min(F.when(role == FUNDER, F.col("id"))).alias("funder_row_id"),
@@ -54,34 +61,28 @@ def qualifying_groups(so: DataFrame, studies: DataFrame, match_type: str) -> Dat
             F.count_if(role == FUNDER).alias("funders"),
         )
         .filter((F.col("sponsors") >= 1) & (F.col("funders") >= 1))
+        .withColumn("match_type", _match_type())
     )
 
 
 def role_merge_candidates(so: DataFrame, studies: DataFrame) -> DataFrame:
     """The pairs one merge pass would join, by id and by exact name."""
-    by_id = qualifying_groups(so, studies, "id").select(
-        "sd_sid", F.lit("id").alias("match_type"), "organisation_id",
-        F.lit(None).cast("string").alias("organisation_name"),
-        "sponsor_row_id", "funder_row_id", "sponsors", "funders",
-    )
-    by_name = qualifying_groups(so, studies, "name").select(
-        "sd_sid", F.lit("name").alias("match_type"),
-        F.lit(None).cast("int").alias("organisation_id"), "organisation_name",
+    return qualifying_groups(so, studies).select(
+        "sd_sid", "match_type",
+        F.col("g_org").alias("organisation_id"),
+        F.col("g_name").alias("organisation_name"),
         "sponsor_row_id", "funder_row_id", "sponsors", "funders",
     )
-    return by_id.unionByName(by_name)
 
 
-def _actions_one_pass(so: DataFrame, studies: DataFrame, match_types) -> DataFrame:
-    parts = []
-    for mt in match_types:
-        g = qualifying_groups(so, studies, mt)
-        parts.append(g.select(F.col("sponsor_row_id").alias("id"), F.lit(True).alias("__promote")))
-        parts.append(g.select(F.col("funder_row_id").alias("id"), F.lit(False).alias("__promote")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def _actions(so: DataFrame, studies: DataFrame, match_types) -> DataFrame:
+    """``(id, __promote)``: the first sponsor of a group is promoted, its first funder dropped."""
+    g = qualifying_groups(so, studies).filter(F.col("match_type").isin(*match_types))
+    pair = F.explode(F.array(
+        F.struct(F.col("sponsor_row_id").alias("id"), F.lit(True).alias("__promote")),
+        F.struct(F.col("funder_row_id").alias("id"), F.lit(False).alias("__promote")),
+    ))
+    return g.select(pair.alias("a")).select("a.id", "a.__promote")
 
 
 def _apply(so: DataFrame, actions: DataFrame) -> DataFrame:
@@ -99,17 +100,17 @@ def _apply(so: DataFrame, actions: DataFrame) -> DataFrame:
 
 def merge_roles_by_id(so: DataFrame, studies: DataFrame) -> DataFrame:
     """One merge pass over coded rows (same study, same organisation id)."""
-    return _apply(so, _actions_one_pass(so, studies, ["id"]))
+    return _apply(so, _actions(so, studies, ["id"]))
 
 
 def merge_roles_by_name(so: DataFrame, studies: DataFrame) -> DataFrame:
     """One merge pass over rows without an id (same study, identical name)."""
-    return _apply(so, _actions_one_pass(so, studies, ["name"]))
+    return _apply(so, _actions(so, studies, ["name"]))
 
 
 def merge_sponsor_funder_roles(so: DataFrame, studies: DataFrame) -> DataFrame:
     """The id pass, then the name pass, applied in one join (see module note)."""
-    return _apply(so, _actions_one_pass(so, studies, ["id", "name"]))
+    return _apply(so, _actions(so, studies, ["id", "name"]))
 
 
 def merge_roles_to_fixpoint(so: DataFrame, studies: DataFrame) -> DataFrame:
@@ -119,26 +120,21 @@ def merge_roles_to_fixpoint(so: DataFrame, studies: DataFrame) -> DataFrame:
     smallest remaining ids of each role; repeating until a role runs out turns
     the k = min(sponsors, funders) smallest sponsors into joint rows and removes
     the k smallest funders.  The ranks are taken within (group, role) over the
-    candidate rows only.
+    candidate rows only; each group's rows meet in one task, which is bounded
+    by the organisations of a single study.
     """
-    parts = []
     role = F.col("contrib_type_id")
-    for mt in ("id", "name"):
-        keys, member = _group_cols(mt)
-        cand = _candidates(so, studies).filter(member).select("id", *keys, "contrib_type_id")
-        group = Window.partitionBy(*keys)
-        ranked = cand.withColumns({
-            "__k": F.least(
-                F.count_if(role == SPONSOR).over(group), F.count_if(role == FUNDER).over(group)
-            ),
-            "__rank": F.row_number().over(Window.partitionBy(*keys, "contrib_type_id").orderBy("id")),
-        })
-        parts.append(
-            ranked.filter(F.col("__rank") <= F.col("__k")).select(
-                "id", (role == SPONSOR).alias("__promote")
-            )
-        )
-    return _apply(so, parts[0].unionByName(parts[1]))
+    group = Window.partitionBy("sd_sid", "g_org", "g_name")
+    by_role = Window.partitionBy("sd_sid", "g_org", "g_name", "contrib_type_id").orderBy("id")
+    ranked = _candidates(so, studies).withColumns({
+        "__k": F.least(F.count_if(role == SPONSOR).over(group),
+                       F.count_if(role == FUNDER).over(group)),
+        "__rank": F.row_number().over(by_role),
+    })
+    actions = ranked.filter(F.col("__rank") <= F.col("__k")).select(
+        "id", (role == SPONSOR).alias("__promote")
+    )
+    return _apply(so, actions)
 
 
 _CANDIDATES_SQL = """
