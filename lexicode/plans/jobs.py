@@ -614,3 +614,19 @@ def replace_review_slice(spark, tables_dir, data_source_id: int = 301001,
     )
     return replace_slice(prior, reports.unmatched_study_organisations(coded), data_source_id,
                          "study_organisations")
+
+
+# Streaming ---------------------------------------------------------------------
+
+def stream_code_study_organisations(spark, tables_dir, out_root: str | None = None) -> DataFrame:
+    """Study organisation rows coded as they arrive (file stream of the table)."""
+    from lexicode.streaming import organisations as streaming
+
+    return streaming.stream_code_study_organisations(spark, tables_dir, _out(spark, out_root))
+
+
+def stream_unmatched_org_counts(spark, tables_dir, out_root: str | None = None) -> DataFrame:
+    """Organisation review queue kept current while rows stream in."""
+    from lexicode.streaming import organisations as streaming
+
+    return streaming.stream_unmatched_org_counts(spark, tables_dir, _out(spark, out_root))
