@@ -630,3 +630,45 @@ def stream_unmatched_org_counts(spark, tables_dir, out_root: str | None = None)
     from lexicode.streaming import organisations as streaming
 
     return streaming.stream_unmatched_org_counts(spark, tables_dir, _out(spark, out_root))
+
+
+# Curation aids -------------------------------------------------------------------
+
+def approx_unmatched_name_frequencies(spark, tables_dir) -> DataFrame:
+    """Frequent unmatched organisation names per source, with bounded-error counts."""
+    from lexicode.operators import curation
+
+    return curation.approx_unmatched_name_frequencies(
+        _src(spark, tables_dir).read("study_organisations"))
+
+
+def approx_distinct_unmatched_values(spark, tables_dir) -> DataFrame:
+    """Estimated number of distinct values awaiting curation, per source and domain."""
+    from lexicode.operators import curation
+
+    src = _src(spark, tables_dir)
+    return curation.approx_distinct_unmatched_values(
+        src.read("study_organisations"), src.read("study_locations"),
+        src.read("study_topics"), src.read("study_conditions"))
+
+
+def suggest_org_matches(spark, tables_dir) -> DataFrame:
+    """A likely organisation for each name in the organisation review queue."""
+    from lexicode.operators import curation
+
+    src = _src(spark, tables_dir)
+    so, do = src.read("study_organisations"), src.read("data_objects")
+    queue = reports.unmatched_study_organisations(so).unionByName(reports.unmatched_data_objects(do))
+    return curation.suggest_org_matches(
+        queue, src.read("org_names"), src.read("organisations"), so, do)
+
+
+def step_row_counts(spark, tables_dir, run_ts=None) -> DataFrame:
+    """Rows changed by each step of an incremental run, per data source and table."""
+    from lexicode import schemas
+    from lexicode.operators import steps
+    from lexicode.plans.runs import Vocabularies
+
+    src = _src(spark, tables_dir)
+    t = src.tables(schemas.SOURCE_TABLES)
+    return steps.step_row_counts(t, Vocabularies.read(src), run_timestamp(run_ts))
