@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 256
+DEFAULT_BUCKETS = 1024
 
 
 def number_rows(df: DataFrame, order: Sequence[str], start: int, id_col: str = "id",

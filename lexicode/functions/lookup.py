@@ -13,6 +13,13 @@ Every coding step is one of these:
   dictionary is broadcast.
 * ``delete_matching`` is the keyed difference (``left_anti``).
 
+Rows whose key is NULL (out of scope, or no value) never match, but in a
+shuffled join they would all hash to one reducer: in an incremental run that
+is most of the table.  The join therefore carries one more key column, 0 for
+every dictionary row and for fact rows with a key, and a hash of the row's
+leading columns (never 0) for fact rows without one, which spreads them over
+all partitions without changing any match.
+
 Dictionaries built from the vocabularies have a fixed size that does not grow
 with the coded tables.  The join strategy is left to the planner: the static
 size estimate is compared with ``spark.sql.autoBroadcastJoinThreshold`` and
@@ -28,6 +35,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _PAYLOAD = "__payload"
+_SALT = "__salt"
+_SALT_RANGE = 1 << 16
 
 
 def _as_col(c: str | Column) -> Column:
@@ -85,13 +94,21 @@ def lookup_update(
     for i, expr in enumerate(on.values()):
         e = _as_col(expr)
         fact_keys[f"__key{i}"] = e if guard is None else F.when(guard, e)
+    has_key = F.lit(True)
+    for k in fact_keys:
+        has_key = has_key & F.col(k).isNotNull()
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns[:3]]), F.lit(_SALT_RANGE)) + 1
     dict_cols = [F.col(dk).alias(f"__key{i}") for i, dk in enumerate(on)]
     payload_names = [c for c in dictionary.columns if c not in on]
     right = dictionary.select(
         *dict_cols,
+        F.lit(0).alias(_SALT),
         F.struct(*[F.col(c) for c in payload_names], F.lit(True).alias("__hit")).alias(_PAYLOAD),
     )
-    joined = df.withColumns(fact_keys).join(right, on=list(fact_keys), how="left")
+    keyed = df.withColumns(fact_keys).withColumn(
+        _SALT, F.when(has_key, F.lit(0)).otherwise(spread).cast("int")
+    )
+    joined = keyed.join(right, on=[*fact_keys, _SALT], how="left")
     hit = F.col(f"{_PAYLOAD}.__hit").isNotNull()
 
     def value(src: str | Column) -> Column:
@@ -100,7 +117,7 @@ def lookup_update(
     updates = {tgt: F.when(hit, value(src)).otherwise(F.col(tgt)) for tgt, src in assign.items()}
     if hit_flag is not None:
         updates[hit_flag] = hit
-    return joined.withColumns(updates).drop(*fact_keys, _PAYLOAD)
+    return joined.withColumns(updates).drop(*fact_keys, _SALT, _PAYLOAD)
 
 
 def key_flag(df: DataFrame, keys: DataFrame, on: Mapping[str, str | Column], flag: str,

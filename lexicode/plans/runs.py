@@ -111,6 +111,37 @@ class Vocabularies:
             vocab.periodical_keys(src.read("periodicals")),
         )
 
+    def frames(self) -> list[DataFrame]:
+        return [self.org.alias_keys, self.org.defaults, self.sites, self.geo.country_keys,
+                self.geo.countries, self.geo.city_keys, self.geo.cities, self.topics.icd_terms,
+                self.topics.country_names, self.topics.mesh, self.conditions.by_code,
+                self.conditions.by_term, self.catalogue]
+
+    def persisted(self) -> "Vocabularies":
+        """The same dictionaries, kept in memory while a run writes its several tables.
+
+        They are vocabulary-sized; a lost executor recomputes its blocks from the
+        vocabulary files.
+        """
+        def keep(df):
+            return df.persist()
+
+        return Vocabularies(
+            orgs.OrgVocabulary(keep(self.org.alias_keys), keep(self.org.defaults)),
+            keep(self.sites),
+            locations.GeoVocabulary(keep(self.geo.country_keys), keep(self.geo.countries),
+                                    keep(self.geo.city_keys), keep(self.geo.cities)),
+            topics.TopicVocabulary(keep(self.topics.icd_terms), keep(self.topics.country_names),
+                                   keep(self.topics.mesh)),
+            conditions.ConditionVocabulary(keep(self.conditions.by_code),
+                                           keep(self.conditions.by_term)),
+            keep(self.catalogue),
+        )
+
+    def release(self) -> None:
+        for df in self.frames():
+            df.unpersist()
+
 
 @dataclass
 class RunResult:
@@ -214,8 +245,6 @@ def code_study_tables(t: dict[str, DataFrame], v: Vocabularies, scopes: Scopes,
         "study_topics": st,
         "study_conditions": sc,
     }
-    if moved is not None:
-        res.tables["moved_topics"] = moved
     return res
 
 
@@ -332,7 +361,17 @@ def code_source(spark: SparkSession, tables_dir: str, out_root: str, data_source
     last = store.last_event_id()
     event_id = (last + 1) if last is not None else audit.FIRST_EVENT_ID
     tables = _read_source_tables(src, store, prof)
-    v = Vocabularies.read(src)
+    v = Vocabularies.read(src).persisted()
+    try:
+        return _run(spark, src, store, prof, tables, v, scopes, run_ts, event_id, started,
+                    invocation, position)
+    finally:
+        v.release()
+
+
+def _run(spark, src, store, prof, tables, v, scopes, run_ts, event_id, started,
+         invocation, position) -> DataFrame:
+    data_source_id = prof.data_source_id
     test_keys = _test_keys(src, prof) if scopes.test_subset else None
     if prof.source_type == "study":
         res = code_study_tables(tables, v, scopes, run_ts, event_id, test_keys)
