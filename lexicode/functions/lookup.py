@@ -95,8 +95,8 @@ def lookup_update(
         e = _as_col(expr)
         fact_keys[f"__key{i}"] = e if guard is None else F.when(guard, e)
     has_key = F.lit(True)
-    for k in fact_keys:
-        has_key = has_key & F.col(k).isNotNull()
+    for e in fact_keys.values():
+        has_key = has_key & e.isNotNull()
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns[:3]]), F.lit(_SALT_RANGE)) + 1
     dict_cols = [F.col(dk).alias(f"__key{i}") for i, dk in enumerate(on)]
     payload_names = [c for c in dictionary.columns if c not in on]
@@ -105,19 +105,22 @@ def lookup_update(
         F.lit(0).alias(_SALT),
         F.struct(*[F.col(c) for c in payload_names], F.lit(True).alias("__hit")).alias(_PAYLOAD),
     )
-    keyed = df.withColumns(fact_keys).withColumn(
-        _SALT, F.when(has_key, F.lit(0)).otherwise(spread).cast("int")
-    )
+    salt = F.when(has_key, F.lit(0)).otherwise(spread).cast("int").alias(_SALT)
+    keyed = df.select("*", *[e.alias(k) for k, e in fact_keys.items()], salt)
     joined = keyed.join(right, on=[*fact_keys, _SALT], how="left")
     hit = F.col(f"{_PAYLOAD}.__hit").isNotNull()
 
     def value(src: str | Column) -> Column:
         return F.col(f"{_PAYLOAD}.{src}") if isinstance(src, str) else src
 
-    updates = {tgt: F.when(hit, value(src)).otherwise(F.col(tgt)) for tgt, src in assign.items()}
+    out = [
+        F.when(hit, value(assign[c])).otherwise(F.col(c)).alias(c) if c in assign else F.col(c)
+        for c in df.columns
+    ]
+    out += [F.when(hit, value(src)).alias(tgt) for tgt, src in assign.items() if tgt not in df.columns]
     if hit_flag is not None:
-        updates[hit_flag] = hit
-    return joined.withColumns(updates).drop(*fact_keys, _SALT, _PAYLOAD)
+        out.append(hit.alias(hit_flag))
+    return joined.select(*out)
 
 
 def key_flag(df: DataFrame, keys: DataFrame, on: Mapping[str, str | Column], flag: str,

@@ -119,6 +119,41 @@ def unmatched_conditions(study_conditions: DataFrame) -> DataFrame:
     )
 
 
+def _org_queue(df: DataFrame, name: str, id_col: str, table: str) -> DataFrame:
+    return review_queue(df, F.col(name), F.col(id_col).isNull(), "org_name",
+                        keep_null_group=False, source_table=table)
+
+
+def unmatched_study_identifiers(study_identifiers: DataFrame) -> DataFrame:
+    return _org_queue(study_identifiers, "source", "source_id", "study_identifiers")
+
+
+def unmatched_study_people(study_people: DataFrame) -> DataFrame:
+    return _org_queue(study_people, "organisation_name", "organisation_id", "study_people")
+
+
+def unmatched_object_identifiers(object_identifiers: DataFrame) -> DataFrame:
+    return _org_queue(object_identifiers, "source", "source_id", "object_identifiers")
+
+
+def unmatched_object_organisations(object_organisations: DataFrame) -> DataFrame:
+    return _org_queue(object_organisations, "organisation_name", "organisation_id",
+                      "object_organisations")
+
+
+def unmatched_object_people(object_people: DataFrame) -> DataFrame:
+    return _org_queue(object_people, "organisation_name", "organisation_id", "object_people")
+
+
+def unmatched_object_instances(object_instances: DataFrame) -> DataFrame:
+    return _org_queue(object_instances, "system", "system_id", "object_instances")
+
+
+def unmatched_countries(study_countries: DataFrame) -> DataFrame:
+    return review_queue(study_countries, F.col("country_name"), F.col("country_id").isNull(),
+                        "country_name", keep_null_group=True, source_table="study_countries")
+
+
 def _pct(coded: str, total: str) -> Column:
     return F.col(coded).cast("double") * F.lit(100.0) / F.col(total).cast("double")
 
@@ -159,6 +194,10 @@ def coverage_conditions(study_conditions: DataFrame) -> DataFrame:
     return coverage(study_conditions, {"icd_code": "icd_code"})
 
 
+def coverage_countries(study_countries: DataFrame) -> DataFrame:
+    return coverage(study_countries, {"country_id": "country_id"})
+
+
 def coverage_organisations(study_organisations: DataFrame, data_objects: DataFrame) -> DataFrame:
     def one(df: DataFrame, table: str, id_col: str, ror_col: str) -> DataFrame:
         return (

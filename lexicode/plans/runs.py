@@ -17,6 +17,7 @@ names.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -334,6 +335,18 @@ def _event(spark: SparkSession, prof: SourceProfile, event_id: int, queues: dict
     return spark.createDataFrame([row], schemas.CODING_EVENT).select(*schemas.EVENT_COLUMNS)
 
 
+def _concurrently(tasks: dict) -> dict:
+    """Run independent Spark jobs (one per table) from parallel driver threads.
+
+    The coded tables of a run depend only on the inputs, so their writes are
+    submitted together and the cluster's slots are shared among them; the
+    first failure is raised once all have finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+    return {name: f.result() for name, f in futures.items()}
+
+
 def _test_keys(src: TableSource, prof: SourceProfile) -> dict:
     studies = src.read("studies")
     objects = src.read("data_objects")
@@ -384,15 +397,19 @@ def _run(spark, src, store, prof, tables, v, scopes, run_ts, event_id, started,
         res.tables[ledger] = audit.stamp_ledger(res.tables[ledger], data_source_id, event_id, ts)
 
     attempt = store.new_attempt(data_source_id, event_id if not scopes.test_subset else 0)
-    written = {}
-    for name, df in res.tables.items():
-        if name == "study_conditions":
-            df = _condition_table(df, event_id)
-        written[name] = store.write_table(attempt, name, df)
-    queues = {}
-    for qname, q in _queues(prof, written).items():
-        part = ("source_table",) if "source_table" in q.columns else ()
-        queues[qname] = store.write_queue(attempt, qname, q, part)
+    to_write = {
+        name: _condition_table(df, event_id) if name == "study_conditions" else df
+        for name, df in res.tables.items()
+    }
+    written = _concurrently({
+        name: (lambda n=name, d=df: store.write_table(attempt, n, d))
+        for name, df in to_write.items()
+    })
+    queues = _concurrently({
+        qname: (lambda n=qname, d=q: store.write_queue(
+            attempt, n, d, ("source_table",) if "source_table" in d.columns else ()))
+        for qname, q in _queues(prof, written).items()
+    })
     event = _event(spark, prof, event_id, queues, res.counters, started)
     if scopes.test_subset:
         return event.withColumn("id", F.lit(None).cast("int"))

@@ -275,3 +275,17 @@ def test_lookup_keeps_row_count_and_partitioning(spark, org_vocab):
     out = orgs.code_study_organisations(so, ov, run_timestamp(TS), UNCODED)
     assert out.count() == 200
     assert out.filter(F.col("organisation_id") == 7).count() == 200
+
+
+def test_queue_configurations_for_other_tables(spark):
+    from pyspark.sql import types as T
+
+    # Made-up identifier rows of a table shape the catalogue may hold.
+    schema = T.StructType([T.StructField(n, t) for n, t in [
+        ("id", T.LongType()), ("data_source_id", T.IntegerType()), ("sd_oid", T.StringType()),
+        ("source", T.StringType()), ("source_id", T.IntegerType())]])
+    rows = spark.createDataFrame([(1, 9, "o", "Org A", None), (2, 9, "o", "Org A", None),
+                                  (3, 9, "o", None, None), (4, 9, "o", "Org B", 5)], schema)
+    out = {(r.source_table, r.org_name): r.number_of
+           for r in reports.unmatched_object_identifiers(rows).collect()}
+    assert out == {("object_identifiers", "Org A"): 2}
