@@ -17,11 +17,12 @@ from lexicode.operators import organisations as orgs
 from lexicode.operators import reports, vocab
 from lexicode.operators.organisations import OrgVocabulary
 from lexicode.session import run_timestamp
-from lexicode.sources.tables import TableSource, scan_source_tables as _scan
+from lexicode.sources.tables import TableSource, as_source, scan_source_tables as _scan
 
 
-def _src(spark: SparkSession, tables_dir: str) -> TableSource:
-    return TableSource(spark, tables_dir)
+def _src(spark: SparkSession, tables_dir) -> TableSource:
+    """``tables_dir`` is a catalogue folder, or a source object (e.g. JDBC tables)."""
+    return as_source(spark, tables_dir)
 
 
 def _org_vocab(src: TableSource) -> OrgVocabulary:

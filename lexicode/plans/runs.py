@@ -31,7 +31,7 @@ from lexicode.operators import organisations as orgs
 from lexicode.operators import vocab
 from lexicode.session import DEFAULT_RUN_TS, run_timestamp
 from lexicode.sources.sinks import RunStore
-from lexicode.sources.tables import TableSource
+from lexicode.sources.tables import TableSource, as_source
 
 # Data sources the coder knows: four study registries and one bibliographic source.
 STUDY_REGISTRIES = (301001, 301002, 301003, 301004)
@@ -369,7 +369,7 @@ def code_source(spark: SparkSession, tables_dir: str, out_root: str, data_source
     prof = profile(data_source_id)
     started = dt.datetime.now(dt.timezone.utc)
     run_ts = run_ts or DEFAULT_RUN_TS
-    src = TableSource(spark, tables_dir)
+    src = as_source(spark, tables_dir)
     store = RunStore(spark, out_root)
     last = store.last_event_id()
     event_id = (last + 1) if last is not None else audit.FIRST_EVENT_ID

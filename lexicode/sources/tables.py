@@ -64,6 +64,79 @@ class TableSource:
         return {n: self.read(n, data_source_id) for n in names}
 
 
+@dataclass(frozen=True)
+class JdbcTableSource:
+    """Tables of one relational database, read in parallel over JDBC.
+
+    A table with a numeric row key is read by ``partitions`` parallel range
+    queries on that key, bounded by one ``min``/``max`` query; others are read
+    as one query.  A data source filter is pushed into the database query.
+    Reads are checked against the declared schemas like parquet reads.
+    """
+
+    spark: SparkSession
+    url: str
+    properties: dict
+    partitions: int = 8
+
+    def _bounds(self, name: str) -> tuple[int | None, int | None]:
+        row = (
+            self.spark.read.format("jdbc")
+            .options(url=self.url, query=f'SELECT MIN("id") AS lo, MAX("id") AS hi FROM {name}',
+                     **self.properties)
+            .load()
+            .first()
+        )
+        return (row[0], row[1]) if row is not None else (None, None)
+
+    def read(self, name: str, data_source_id: int | None = None) -> DataFrame:
+        declared = schemas.DECLARED[name]
+        reader = self.spark.read.format("jdbc").options(url=self.url, dbtable=name,
+                                                        **self.properties)
+        if schemas.ROW_KEY.get(name) == "id":
+            lo, hi = self._bounds(name)
+            if lo is not None:
+                reader = reader.options(partitionColumn="id", lowerBound=str(lo),
+                                        upperBound=str(hi + 1),
+                                        numPartitions=str(self.partitions))
+        raw = reader.load()
+        _check(name, raw.schema, declared)
+        df = raw.select(*declared.names)
+        if data_source_id is not None:
+            df = df.filter(F.col("data_source_id") == F.lit(data_source_id))
+        return df
+
+    def tables(self, names, data_source_id: int | None = None) -> dict[str, DataFrame]:
+        return {n: self.read(n, data_source_id) for n in names}
+
+
+@dataclass(frozen=True)
+class CombinedSource:
+    """Coded tables from one source and vocabularies from another, joined in Spark."""
+
+    tables_source: object
+    vocabulary_source: object
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.vocabulary_source.spark
+
+    def read(self, name: str, data_source_id: int | None = None) -> DataFrame:
+        src = self.vocabulary_source if name in schemas.VOCABULARY_TABLES else self.tables_source
+        return src.read(name, data_source_id)
+
+    def tables(self, names, data_source_id: int | None = None) -> dict[str, DataFrame]:
+        return {n: self.read(n, data_source_id) for n in names}
+
+    def path(self, name: str) -> str:
+        return self.tables_source.path(name)
+
+
+def as_source(spark: SparkSession, tables) -> "TableSource | JdbcTableSource | CombinedSource":
+    """A catalogue folder path, or an already built source, as a source."""
+    return TableSource(spark, tables) if isinstance(tables, str) else tables
+
+
 def scan_source_tables(tables: dict[str, DataFrame]) -> DataFrame:
     """Row counts and distinct row keys per table and data source.
 
