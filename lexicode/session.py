@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -49,12 +50,18 @@ def shared_folder(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that persist snapshots, queues or streaming checkpoints without an
-    explicit output folder write beneath it.
+    explicit output folder write beneath it.  A local-mode session without
+    the setting (a single machine, as in tests) gets a fresh scratch folder,
+    registered as its checkpoint folder; a cluster session must name one.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not folder:
-        raise RuntimeError(
-            "no output folder given and spark.checkpoint.dir is not set; "
-            "set it to a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "no output folder given and spark.checkpoint.dir is not set; "
+                "set it to a folder every executor can reach"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="lexicode-"))
+        folder = sc.getCheckpointDir()
     return folder.rstrip("/")

@@ -77,3 +77,29 @@ def test_test_subset_run_records_no_event(spark, out_root):
     out = jobs.recode_test_subset(spark, data_dir("sf0.001"), [301001], out_root=out_root).collect()
     assert len(out) == 1 and out[0].id is None
     assert RunStore(spark, out_root).last_event_id() is None
+
+
+def test_run_stopped_before_commit_reruns_to_the_same_result(spark, out_root, monkeypatch):
+    d = data_dir("sf0.001")
+    clean_root = tempfile.mkdtemp(prefix="lexicode-clean-")
+    clean = runs.code_source(spark, d, clean_root, 301004).first()
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")  # the run dies after writing, before its event
+
+    monkeypatch.setattr(RunStore, "append_events", stop)
+    with pytest.raises(RuntimeError):
+        runs.code_source(spark, d, out_root, 301004)
+    monkeypatch.undo()
+    assert RunStore(spark, out_root).last_event_id() is None
+    again = runs.code_source(spark, d, out_root, 301004).first()
+    counters = [c for c in again.asDict() if c.startswith("num_")]
+    assert again.id == clean.id == 10001
+    assert [again[c] for c in counters] == [clean[c] for c in counters]
+    # The committed snapshot holds the same coded rows as the clean run's.
+    (_, attempt), = RunStore(spark, out_root).latest_attempts()
+    got = spark.read.parquet(f"{attempt}/tables/study_locations")
+    clean_store = RunStore(spark, clean_root)
+    (_, clean_attempt), = clean_store.latest_attempts()
+    want = spark.read.parquet(f"{clean_attempt}/tables/study_locations")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
