@@ -447,4 +447,4 @@ def code_many_sources(spark: SparkSession, tables_dir: str, out_root: str, sourc
         code_source(spark, tables_dir, out_root, int(s), scopes, run_ts, invocation, pos)
     return store.history().filter(F.col("invocation") == invocation).select(
         *schemas.EVENT_COLUMNS
-    )
+    ).orderBy("id")
