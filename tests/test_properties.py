@@ -63,3 +63,82 @@ def test_two_step_coding_matches_model(spark, facts, aliases, organisations, rep
                    for r in got.collect()), key=repr)
     want = model(facts, aliases, [(o, n or "x", r) for o, n, r in organisations], replace_ids, full)
     assert rows == want
+
+
+# Made-up compound codes and names, with odd spacing and empty parts.
+code_parts = st.sampled_from(["A", " B", "C ", "", " D "])
+compound = st.one_of(st.none(), st.lists(code_parts, min_size=1, max_size=4).map("//".join))
+
+
+def split_model(rows):
+    out = []
+    for rid, code, name in rows:
+        if code is None or "//" not in code:
+            out.append((rid, 0, code, name))
+            continue
+        codes = code.split("//")
+        names = [] if name is None or name == "" else name.split("//")
+        for i in range(max(len(codes), len(names))):
+            c = codes[i].strip(" ") if i < len(codes) else None
+            n = names[i].strip(" ") if i < len(names) else None
+            out.append((rid, i + 1, c, n))
+    return sorted(out, key=repr)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(compound, compound), min_size=1, max_size=8))
+def test_split_matches_model(spark, rows):
+    from lexicode.operators.conditions import split_compound_conditions
+
+    data = [(i, code, name) for i, (code, name) in enumerate(rows)]
+    df = spark.createDataFrame(
+        [(i, 1, "s", None, None, None, code, name, None, None) for i, code, name in data],
+        schemas.STUDY_CONDITIONS)
+    got = sorted(((r.origin_id, r.position, r.icd_code, r.icd_name)
+                  for r in split_compound_conditions(df).collect()), key=repr)
+    assert got == split_model(data)
+
+
+def merge_model(rows, studies, fixpoint):
+    """Repeated single passes, exactly as the rules describe them."""
+    rows = {r[0]: list(r) for r in rows}
+    while True:
+        groups = {}
+        for rid, sid, role, oid, name in rows.values():
+            if role not in (54, 58) or sid not in studies:
+                continue
+            if oid is not None:
+                key = (sid, "id", oid)
+            elif name is not None:
+                key = (sid, "name", name)
+            else:
+                continue
+            groups.setdefault(key, []).append((rid, role))
+        changed = False
+        for members in groups.values():
+            sponsors = sorted(r for r, role in members if role == 54)
+            funders = sorted(r for r, role in members if role == 58)
+            if sponsors and funders:
+                rows[sponsors[0]][2] = 112
+                del rows[funders[0]]
+                changed = True
+        if not fixpoint or not changed:
+            return sorted((r[0], r[2]) for r in rows.values())
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.sampled_from(["s1", "s2", "s9"]), st.sampled_from([54, 58, 70, None]),
+                               st.sampled_from([None, 1, 2]),
+                               st.sampled_from([None, "Foo", "foo", ""])), min_size=1, max_size=14),
+       fixpoint=st.booleans())
+def test_role_merges_match_model(spark, rows, fixpoint):
+    from lexicode.operators import roles
+
+    data = [(i, sid, role, oid, name) for i, (sid, role, oid, name) in enumerate(rows)]
+    so = spark.createDataFrame([(i, 1, sid, role, oid, name, None, None)
+                                for i, sid, role, oid, name in data], schemas.STUDY_ORGANISATIONS)
+    studies = spark.createDataFrame([(1, 1, "s1", None, None, None, None),
+                                     (2, 1, "s2", None, None, None, None)], schemas.STUDIES)
+    op = roles.merge_roles_to_fixpoint if fixpoint else roles.merge_sponsor_funder_roles
+    got = sorted((r.id, r.contrib_type_id) for r in op(so, studies).collect())
+    assert got == merge_model(data, {"s1", "s2"}, fixpoint)
