@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexicode import schemas
 
 # Id of the first coding event ever recorded.
 FIRST_EVENT_ID = 10001
@@ -88,12 +87,6 @@ def event_rows(sources: DataFrame, counters: DataFrame, last_event_id: int | Non
     )
 
 
-def empty_counter_columns(df: DataFrame) -> DataFrame:
-    """Add any counter missing from ``df`` as 0."""
-    missing = {c: F.lit(0).cast("int") for c in COUNTERS if c not in df.columns}
-    return df.withColumns(missing) if missing else df
-
-
 TEST_STUDY_LIST_SQL = "SELECT DISTINCT sd_sid FROM studies WHERE coalesce(for_testing, false)"
 
 TEST_OBJECTS_OF_STUDIES_SQL = """
@@ -103,8 +96,6 @@ WHERE sd_sid IN (SELECT sd_sid FROM studies WHERE coalesce(for_testing, false))
 
 TEST_OBJECT_LIST_SQL = "SELECT DISTINCT sd_oid FROM data_objects WHERE coalesce(for_testing, false)"
 
-_EVENT_COLUMNS = ", ".join(schemas.EVENT_COLUMNS)
-
 # Ledger stamps of the first study registry and of the bibliographic source by
 # event 10001, at the default run time.
 STAMP_STUDY_LEDGER_SQL = """

@@ -147,7 +147,6 @@ class Vocabularies:
 @dataclass
 class RunResult:
     tables: dict[str, DataFrame] = field(default_factory=dict)
-    queues: dict[str, DataFrame] = field(default_factory=dict)
     counters: dict[str, bool] = field(default_factory=dict)
 
 

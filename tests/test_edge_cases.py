@@ -289,3 +289,52 @@ def test_queue_configurations_for_other_tables(spark):
     out = {(r.source_table, r.org_name): r.number_of
            for r in reports.unmatched_object_identifiers(rows).collect()}
     assert out == {("object_identifiers", "Org A"): 2}
+
+
+def test_configurations_for_tables_without_jobs(spark, org_vocab):
+    from pyspark.sql import types as T
+
+    ov, _ = org_vocab
+    ts = run_timestamp(TS)
+    # Made-up rows shaped like identifier, people and instance tables.
+    ident = spark.createDataFrame(
+        [(1, "s", "acme ltd", 9, "x", None, 34), (2, "s", "acme ltd", None, None, None, 11)],
+        "id long, sd_oid string, source string, source_id int, source_ror_id string, "
+        "coded_on timestamp, identifier_type_id int")
+    out = by_id(orgs.code_organisation_names(ident, orgs.OBJECT_IDENTIFIERS, ov, ts, UNCODED))
+    assert (out[1]["source_id"], out[1]["source"]) == (9, "Nine Org")  # fill-only keeps 9
+    assert (out[2]["source_id"], out[2]["source"], out[2]["source_ror_id"]) == (7, "Acme", None)
+    studies_ident = by_id(orgs.code_organisation_names(
+        ident.withColumnRenamed("sd_oid", "sd_sid"), orgs.STUDY_IDENTIFIERS, ov, ts, UNCODED))
+    assert studies_ident[1]["source_id"] == 7  # study identifiers replace the id
+    instances = spark.createDataFrame([(1, "o", "Acme Ltd", None, None)],
+                                      "id long, sd_oid string, system string, system_id int, "
+                                      "coded_on timestamp")
+    inst = orgs.code_organisation_names(instances, orgs.OBJECT_INSTANCES, ov, ts, UNCODED).first()
+    assert (inst.system_id, inst.system, inst.coded_on is not None) == (7, "Acme", True)
+    # Publisher identifiers: only type 34 takes the article's publisher.
+    jd = frame(spark, "journal_details", [
+        {"sd_oid": "s", "data_source_id": 9, "publisher_id": 5, "publisher": "Pub"}])
+    pub = by_id(publishers.propagate_publisher_to_identifiers(ident, jd, ts, ALL))
+    assert (pub[1]["source_id"], pub[1]["source"]) == (5, "Pub")
+    assert pub[2]["source_id"] is None
+    # Study countries are stamped when their country is coded.
+    geo = frame(spark, "geo_names", [
+        {"geoname_id": 3017382, "feature": "country", "std_name": "France", "alt_name": "FR"}])
+    countries = spark.createDataFrame([(1, 1, "s", None, "fr", None), (2, 1, "s", None, "xx", None)],
+                                      "id long, data_source_id int, sd_sid string, country_id int, "
+                                      "country_name string, coded_on timestamp")
+    c = by_id(locations.code_study_countries(countries, locations.GeoVocabulary.build(geo), ts))
+    assert (c[1]["country_id"], c[1]["country_name"], c[1]["coded_on"] is not None) == (
+        3017382, "France", True)
+    assert c[2]["coded_on"] is None
+    assert [r.country_name for r in reports.unmatched_countries(
+        countries.withColumn("data_source_id", F.lit(1))).collect()] in (["fr", "xx"], ["xx", "fr"])
+
+
+def test_delete_matching(spark):
+    from lexicode.functions.lookup import delete_matching
+
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "id long, k string")
+    keys = spark.createDataFrame([("a",), ("a",), (None,)], "k string")
+    assert sorted(r.id for r in delete_matching(df, keys, ["k"]).collect()) == [2, 3]
