@@ -12,12 +12,32 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lexicode import schemas
 from lexicode.functions.scope import ALL, UNCODED, test_subset
+from lexicode.operators import (
+    audit,
+    conditions,
+    curation,
+    locations,
+    publishers,
+    reports,
+    roles,
+    steps,
+    topics,
+    vocab,
+)
 from lexicode.operators import organisations as orgs
-from lexicode.operators import reports, vocab
+from lexicode.operators.audit import test_study_list as _test_study_list
+from lexicode.operators.conditions import ConditionVocabulary
+from lexicode.operators.locations import GeoVocabulary
 from lexicode.operators.organisations import OrgVocabulary
+from lexicode.operators.topics import TopicVocabulary
+from lexicode.plans import runs
+from lexicode.plans.runs import Vocabularies
 from lexicode.session import run_timestamp
+from lexicode.sources.sinks import default_output_root, replace_slice
 from lexicode.sources.tables import TableSource, as_source, scan_source_tables as _scan
+from lexicode.streaming import organisations as streaming
 
 
 def _src(spark: SparkSession, tables_dir) -> TableSource:
@@ -71,10 +91,9 @@ def recode_study_organisations_all(spark, tables_dir, run_ts=None) -> DataFrame:
 
 def code_study_organisations_test_subset(spark, tables_dir, run_ts=None) -> DataFrame:
     """Recode organisation names of studies flagged for testing only."""
-    from lexicode.operators.audit import test_study_list
 
     src = _src(spark, tables_dir)
-    scope = test_subset(test_study_list(src.read("studies")), "sd_sid")
+    scope = test_subset(_test_study_list(src.read("studies")), "sd_sid")
     return orgs.code_study_organisations(
         src.read("study_organisations"), _org_vocab(src), run_timestamp(run_ts), scope
     )
@@ -156,7 +175,6 @@ def coverage_conditions(spark, tables_dir) -> DataFrame:
 
 def scan_source_tables(spark, tables_dir) -> DataFrame:
     """Read the seven source tables with declared schemas and report their sizes."""
-    from lexicode import schemas
 
     return _scan(_src(spark, tables_dir).tables(schemas.SOURCE_TABLES))
 
@@ -165,7 +183,6 @@ def scan_source_tables(spark, tables_dir) -> DataFrame:
 
 def merge_roles_by_id(spark, tables_dir) -> DataFrame:
     """One sponsor/funder merge pass over coded study organisation rows."""
-    from lexicode.operators import roles
 
     src = _src(spark, tables_dir)
     return roles.merge_roles_by_id(src.read("study_organisations"), src.read("studies"))
@@ -173,7 +190,6 @@ def merge_roles_by_id(spark, tables_dir) -> DataFrame:
 
 def merge_roles_by_name(spark, tables_dir) -> DataFrame:
     """One sponsor/funder merge pass over rows without an id, by exact name."""
-    from lexicode.operators import roles
 
     src = _src(spark, tables_dir)
     return roles.merge_roles_by_name(src.read("study_organisations"), src.read("studies"))
@@ -181,7 +197,6 @@ def merge_roles_by_name(spark, tables_dir) -> DataFrame:
 
 def role_merge_candidates(spark, tables_dir) -> DataFrame:
     """The sponsor/funder pairs a merge pass would join, for review."""
-    from lexicode.operators import roles
 
     src = _src(spark, tables_dir)
     return roles.role_merge_candidates(src.read("study_organisations"), src.read("studies"))
@@ -189,7 +204,6 @@ def role_merge_candidates(spark, tables_dir) -> DataFrame:
 
 def merge_roles_to_fixpoint(spark, tables_dir) -> DataFrame:
     """Sponsor/funder merges repeated until no group holds both roles."""
-    from lexicode.operators import roles
 
     src = _src(spark, tables_dir)
     return roles.merge_roles_to_fixpoint(src.read("study_organisations"), src.read("studies"))
@@ -197,7 +211,6 @@ def merge_roles_to_fixpoint(spark, tables_dir) -> DataFrame:
 
 def merge_sponsor_funder_roles(spark, tables_dir, run_ts=None) -> DataFrame:
     """Incremental organisation coding followed by both merge passes."""
-    from lexicode.operators import roles
 
     src = _src(spark, tables_dir)
     coded = orgs.code_study_organisations(
@@ -209,14 +222,12 @@ def merge_sponsor_funder_roles(spark, tables_dir, run_ts=None) -> DataFrame:
 # Locations ---------------------------------------------------------------------
 
 def _geo(src):
-    from lexicode.operators.locations import GeoVocabulary
 
     return GeoVocabulary.build(src.read("geo_names"))
 
 
 def code_facilities(spark, tables_dir) -> DataFrame:
     """Facility names of study sites to organisations (no stamp)."""
-    from lexicode.operators import locations
 
     src = _src(spark, tables_dir)
     return locations.code_facilities(src.read("study_locations"), _org_vocab(src), UNCODED)
@@ -224,7 +235,6 @@ def code_facilities(spark, tables_dir) -> DataFrame:
 
 def locate_by_facility(spark, tables_dir, run_ts=None) -> DataFrame:
     """City and country of coded facilities from their organisation's site."""
-    from lexicode.operators import locations
 
     src = _src(spark, tables_dir)
     return locations.locate_by_facility(
@@ -235,7 +245,6 @@ def locate_by_facility(spark, tables_dir, run_ts=None) -> DataFrame:
 
 def code_location_countries(spark, tables_dir) -> DataFrame:
     """Country names of study sites to country ids and default names (no stamp)."""
-    from lexicode.operators import locations
 
     src = _src(spark, tables_dir)
     return locations.code_countries(src.read("study_locations"), _geo(src), UNCODED)
@@ -243,7 +252,6 @@ def code_location_countries(spark, tables_dir) -> DataFrame:
 
 def code_location_cities(spark, tables_dir, run_ts=None) -> DataFrame:
     """City names of study sites within their country; stamps coded rows."""
-    from lexicode.operators import locations
 
     src = _src(spark, tables_dir)
     return locations.code_location_cities(
@@ -252,7 +260,6 @@ def code_location_cities(spark, tables_dir, run_ts=None) -> DataFrame:
 
 
 def _study_locations(spark, tables_dir, run_ts, scope) -> DataFrame:
-    from lexicode.operators import locations
 
     src = _src(spark, tables_dir)
     return locations.code_study_locations(
@@ -275,14 +282,12 @@ def recode_study_locations_all(spark, tables_dir, run_ts=None) -> DataFrame:
 # Topics ------------------------------------------------------------------------
 
 def _topic_vocab(src):
-    from lexicode.operators.topics import TopicVocabulary
 
     return TopicVocabulary.build(src.read("code_lookups"), src.read("geo_names"))
 
 
 def move_topics_to_conditions(spark, tables_dir, run_ts=None) -> DataFrame:
     """Condition rows made from topics that match ICD entry terms."""
-    from lexicode.operators import topics
 
     src = _src(spark, tables_dir)
     _, moved = topics.move_topics_to_conditions(
@@ -293,7 +298,6 @@ def move_topics_to_conditions(spark, tables_dir, run_ts=None) -> DataFrame:
 
 def tag_geographic_topics(spark, tables_dir) -> DataFrame:
     """Study topics naming a country tagged as geographic."""
-    from lexicode.operators import topics
 
     src = _src(spark, tables_dir)
     return topics.tag_geographic_topics(src.read("study_topics"), _topic_vocab(src), UNCODED)
@@ -301,7 +305,6 @@ def tag_geographic_topics(spark, tables_dir) -> DataFrame:
 
 def code_topics_mesh(spark, tables_dir, run_ts=None) -> DataFrame:
     """Study topics coded to MeSH descriptors."""
-    from lexicode.operators import topics
 
     src = _src(spark, tables_dir)
     return topics.code_topics_mesh(
@@ -311,7 +314,6 @@ def code_topics_mesh(spark, tables_dir, run_ts=None) -> DataFrame:
 
 def process_topics(spark, tables_dir, run_ts=None) -> DataFrame:
     """All topic steps; returns the topics that remain after the move."""
-    from lexicode.operators import topics
 
     src = _src(spark, tables_dir)
     remaining, _ = topics.process_topics(
@@ -322,7 +324,6 @@ def process_topics(spark, tables_dir, run_ts=None) -> DataFrame:
 
 def recode_topics_all(spark, tables_dir, run_ts=None) -> DataFrame:
     """Full recode of study topics; returns the topics that remain."""
-    from lexicode.operators import topics
 
     src = _src(spark, tables_dir)
     remaining, _ = topics.process_topics(
@@ -334,14 +335,12 @@ def recode_topics_all(spark, tables_dir, run_ts=None) -> DataFrame:
 # Conditions --------------------------------------------------------------------
 
 def _cond_vocab(src):
-    from lexicode.operators.conditions import ConditionVocabulary
 
     return ConditionVocabulary.build(src.read("code_lookups"))
 
 
 def code_conditions_by_code(spark, tables_dir, run_ts=None) -> DataFrame:
     """Conditions coded through their registry code and code system."""
-    from lexicode.operators import conditions
 
     src = _src(spark, tables_dir)
     return conditions.code_conditions_by_code(
@@ -351,7 +350,6 @@ def code_conditions_by_code(spark, tables_dir, run_ts=None) -> DataFrame:
 
 def code_conditions_by_term(spark, tables_dir, run_ts=None) -> DataFrame:
     """Conditions coded by their lower-cased name."""
-    from lexicode.operators import conditions
 
     src = _src(spark, tables_dir)
     return conditions.code_conditions_by_term(
@@ -361,14 +359,12 @@ def code_conditions_by_term(spark, tables_dir, run_ts=None) -> DataFrame:
 
 def split_compound_conditions(spark, tables_dir) -> DataFrame:
     """Compound ICD codes split into one row per code."""
-    from lexicode.operators import conditions
 
     return conditions.split_compound_conditions(_src(spark, tables_dir).read("study_conditions"))
 
 
 def process_conditions(spark, tables_dir, run_ts=None) -> DataFrame:
     """Incremental condition coding: by code, by name, then split."""
-    from lexicode.operators import conditions
 
     src = _src(spark, tables_dir)
     return conditions.process_conditions(
@@ -378,7 +374,6 @@ def process_conditions(spark, tables_dir, run_ts=None) -> DataFrame:
 
 def recode_conditions_all(spark, tables_dir, run_ts=None) -> DataFrame:
     """Full recode of conditions: by code, by name (the name wins), then split."""
-    from lexicode.operators import conditions
 
     src = _src(spark, tables_dir)
     return conditions.process_conditions(
@@ -390,14 +385,12 @@ def recode_conditions_all(spark, tables_dir, run_ts=None) -> DataFrame:
 
 def clear_publishers(spark, tables_dir) -> DataFrame:
     """Journal details with all publisher coding erased."""
-    from lexicode.operators import publishers
 
     return publishers.clear_publishers(_src(spark, tables_dir).read("journal_details"))
 
 
 def code_journal_publishers(spark, tables_dir, run_ts=None) -> DataFrame:
     """Publishers of journal articles from the journal catalogue."""
-    from lexicode.operators import publishers
 
     src = _src(spark, tables_dir)
     return publishers.code_journal_publishers(
@@ -408,7 +401,6 @@ def code_journal_publishers(spark, tables_dir, run_ts=None) -> DataFrame:
 
 def propagate_publisher_to_objects(spark, tables_dir, run_ts=None) -> DataFrame:
     """Each article's publisher copied to its data object."""
-    from lexicode.operators import publishers
 
     src = _src(spark, tables_dir)
     return publishers.propagate_publisher_to_objects(
@@ -418,7 +410,6 @@ def propagate_publisher_to_objects(spark, tables_dir, run_ts=None) -> DataFrame:
 
 
 def _managing_orgs(src, run_ts, full: bool):
-    from lexicode.operators import publishers
 
     ts = run_timestamp(run_ts, whole_seconds=True)
     scope = ALL if full else UNCODED
@@ -447,14 +438,12 @@ def recode_publishers_all(spark, tables_dir, run_ts=None) -> DataFrame:
 
 def test_study_list(spark, tables_dir) -> DataFrame:
     """Studies flagged for testing."""
-    from lexicode.operators import audit
 
     return audit.test_study_list(_src(spark, tables_dir).read("studies"))
 
 
 def test_objects_of_studies(spark, tables_dir) -> DataFrame:
     """Data objects of studies flagged for testing."""
-    from lexicode.operators import audit
 
     src = _src(spark, tables_dir)
     return audit.test_objects_of_studies(src.read("data_objects"), src.read("studies"))
@@ -462,7 +451,6 @@ def test_objects_of_studies(spark, tables_dir) -> DataFrame:
 
 def test_object_list(spark, tables_dir) -> DataFrame:
     """Data objects flagged for testing."""
-    from lexicode.operators import audit
 
     return audit.test_object_list(_src(spark, tables_dir).read("data_objects"))
 
@@ -470,7 +458,6 @@ def test_object_list(spark, tables_dir) -> DataFrame:
 def stamp_study_ledger(spark, tables_dir, data_source_id: int = 301001, event_id: int = 10001,
                        run_ts=None) -> DataFrame:
     """Studies of one source stamped with the coding run that processed them."""
-    from lexicode.operators import audit
 
     return audit.stamp_ledger(
         _src(spark, tables_dir).read("studies"), data_source_id, event_id, run_timestamp(run_ts)
@@ -480,7 +467,6 @@ def stamp_study_ledger(spark, tables_dir, data_source_id: int = 301001, event_id
 def stamp_object_ledger(spark, tables_dir, data_source_id: int = 309001, event_id: int = 10001,
                         run_ts=None) -> DataFrame:
     """Data objects of one source without studies stamped with the coding run."""
-    from lexicode.operators import audit
 
     return audit.stamp_ledger(
         _src(spark, tables_dir).read("data_objects"), data_source_id, event_id,
@@ -490,7 +476,6 @@ def stamp_object_ledger(spark, tables_dir, data_source_id: int = 309001, event_i
 
 def coding_event_summary(spark, tables_dir, last_event_id: int | None = None) -> DataFrame:
     """Run record per data source: next event id and review-queue sizes per domain."""
-    from lexicode.operators import audit
 
     src = _src(spark, tables_dir)
     so, sl = src.read("study_organisations"), src.read("study_locations")
@@ -515,7 +500,6 @@ def coding_event_summary(spark, tables_dir, last_event_id: int | None = None) ->
 # Whole runs --------------------------------------------------------------------
 
 def _out(spark, out_root):
-    from lexicode.sources.sinks import default_output_root
 
     return out_root or default_output_root(spark)
 
@@ -523,7 +507,6 @@ def _out(spark, out_root):
 def code_study_source(spark, tables_dir, data_source_id: int = 301001, run_ts=None,
                       out_root: str | None = None) -> DataFrame:
     """Incremental run of one study registry; returns its coding event."""
-    from lexicode.plans import runs
 
     return runs.code_source(spark, tables_dir, _out(spark, out_root), data_source_id,
                             runs.Scopes(), run_ts)
@@ -532,7 +515,6 @@ def code_study_source(spark, tables_dir, data_source_id: int = 301001, run_ts=No
 def code_object_source(spark, tables_dir, data_source_id: int = 309001, run_ts=None,
                        out_root: str | None = None) -> DataFrame:
     """Incremental run of a bibliographic source; returns its coding event."""
-    from lexicode.plans import runs
 
     return runs.code_source(spark, tables_dir, _out(spark, out_root), data_source_id,
                             runs.Scopes(), run_ts)
@@ -541,7 +523,6 @@ def code_object_source(spark, tables_dir, data_source_id: int = 309001, run_ts=N
 def full_recode_study_source(spark, tables_dir, data_source_id: int = 301001, run_ts=None,
                              out_root: str | None = None) -> DataFrame:
     """Full recode of one study registry; returns its coding event."""
-    from lexicode.plans import runs
 
     return runs.code_source(spark, tables_dir, _out(spark, out_root), data_source_id,
                             runs.Scopes.uniform(2), run_ts)
@@ -553,7 +534,6 @@ ALL_SOURCES = (301001, 301002, 301003, 301004, 309001)
 def code_many_sources(spark, tables_dir, sources=ALL_SOURCES, scopes=None, run_ts=None,
                       out_root: str | None = None, invocation: str = "default") -> DataFrame:
     """Validate the request, then code each source in turn; returns the coding events."""
-    from lexicode.plans import runs
 
     return runs.code_many_sources(spark, tables_dir, _out(spark, out_root), list(sources),
                                   scopes or runs.Scopes(), run_ts, invocation)
@@ -566,7 +546,6 @@ def recode_test_subset(spark, tables_dir, sources=ALL_SOURCES, run_ts=None,
     Returns per source the review-queue sizes after the recode (the event row
     a normal run would record, with a NULL id).
     """
-    from lexicode.plans import runs
 
     root = _out(spark, out_root)
     scopes = runs.Scopes(2, 2, 2, 2, 2, test_subset=True)
@@ -582,7 +561,6 @@ def recode_test_subset(spark, tables_dir, sources=ALL_SOURCES, run_ts=None,
 
 def org_review_queue(spark, tables_dir, run_ts=None) -> DataFrame:
     """The organisation curation queue after coding and merging, all sources and tables."""
-    from lexicode.operators import roles
 
     src = _src(spark, tables_dir)
     ts = run_timestamp(run_ts)
@@ -604,7 +582,6 @@ def replace_review_slice(spark, tables_dir, data_source_id: int = 301001,
     The prior queue here is the queue of the table as given; a run replaces
     the slice in the queue it last committed (``lexicode.sources.sinks``).
     """
-    from lexicode.sources.sinks import replace_slice
 
     src = _src(spark, tables_dir)
     so = src.read("study_organisations")
@@ -621,14 +598,12 @@ def replace_review_slice(spark, tables_dir, data_source_id: int = 301001,
 
 def stream_code_study_organisations(spark, tables_dir, out_root: str | None = None) -> DataFrame:
     """Study organisation rows coded as they arrive (file stream of the table)."""
-    from lexicode.streaming import organisations as streaming
 
     return streaming.stream_code_study_organisations(spark, tables_dir, _out(spark, out_root))
 
 
 def stream_unmatched_org_counts(spark, tables_dir, out_root: str | None = None) -> DataFrame:
     """Organisation review queue kept current while rows stream in."""
-    from lexicode.streaming import organisations as streaming
 
     return streaming.stream_unmatched_org_counts(spark, tables_dir, _out(spark, out_root))
 
@@ -637,7 +612,6 @@ def stream_unmatched_org_counts(spark, tables_dir, out_root: str | None = None)
 
 def approx_unmatched_name_frequencies(spark, tables_dir) -> DataFrame:
     """Frequent unmatched organisation names per source, with bounded-error counts."""
-    from lexicode.operators import curation
 
     return curation.approx_unmatched_name_frequencies(
         _src(spark, tables_dir).read("study_organisations"))
@@ -645,7 +619,6 @@ def approx_unmatched_name_frequencies(spark, tables_dir) -> DataFrame:
 
 def approx_distinct_unmatched_values(spark, tables_dir) -> DataFrame:
     """Estimated number of distinct values awaiting curation, per source and domain."""
-    from lexicode.operators import curation
 
     src = _src(spark, tables_dir)
     return curation.approx_distinct_unmatched_values(
@@ -655,7 +628,6 @@ def approx_distinct_unmatched_values(spark, tables_dir) -> DataFrame:
 
 def suggest_org_matches(spark, tables_dir) -> DataFrame:
     """A likely organisation for each name in the organisation review queue."""
-    from lexicode.operators import curation
 
     src = _src(spark, tables_dir)
     so, do = src.read("study_organisations"), src.read("data_objects")
@@ -666,9 +638,6 @@ def suggest_org_matches(spark, tables_dir) -> DataFrame:
 
 def step_row_counts(spark, tables_dir, run_ts=None) -> DataFrame:
     """Rows changed by each step of an incremental run, per data source and table."""
-    from lexicode import schemas
-    from lexicode.operators import steps
-    from lexicode.plans.runs import Vocabularies
 
     src = _src(spark, tables_dir)
     t = src.tables(schemas.SOURCE_TABLES)
