@@ -131,12 +131,15 @@ def code_location_cities(df: DataFrame, geo: GeoVocabulary, run_ts: Column,
 def code_study_locations(df: DataFrame, org_vocab: orgs.OrgVocabulary, sites: DataFrame,
                          geo: GeoVocabulary, run_ts: Column, scope: Scope = UNCODED,
                          with_flags: bool = False) -> DataFrame:
-    """The four site steps in order (see module note)."""
-    f = (lambda *names: names if len(names) > 1 else names[0]) if with_flags else (lambda *n: None)
-    df = code_facilities(df, org_vocab, scope, f("__facility_named", "__facility_coded"))
-    df = locate_by_facility(df, sites, run_ts, scope, f("__located"))
-    df = code_countries(df, geo, scope, None, f("__country_named", "__country_coded"))
-    return code_location_cities(df, geo, run_ts, scope, f("__city_named", "__city_coded"))
+    """The four site steps in order (see module note).
+
+    ``with_flags`` adds one boolean column per lookup telling which rows it changed.
+    """
+    pair = (lambda a, b: (a, b)) if with_flags else (lambda a, b: None)
+    df = code_facilities(df, org_vocab, scope, pair("__facility_named", "__facility_coded"))
+    df = locate_by_facility(df, sites, run_ts, scope, "__located" if with_flags else None)
+    df = code_countries(df, geo, scope, None, pair("__country_named", "__country_coded"))
+    return code_location_cities(df, geo, run_ts, scope, pair("__city_named", "__city_coded"))
 
 
 def code_study_countries(df: DataFrame, geo: GeoVocabulary, run_ts: Column,

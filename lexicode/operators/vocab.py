@@ -55,6 +55,29 @@ def alias_conflicts(org_names: DataFrame) -> DataFrame:
     )
 
 
+def alias_usage(org_names: DataFrame, named_columns: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Per alias key, how many rows of each table carry a name equal to it after ``lower()``.
+
+    ``named_columns`` maps an output column to ``(table, name column)``.  Names
+    are counted per table first (a partial + final aggregate, so a dominant
+    name is pre-counted in every task), then attached to the alias keys with
+    a left join that keeps keys no row uses (count 0).
+    """
+    keys = org_alias_keys(org_names)
+    out = keys
+    for col_name, (df, name_col) in named_columns.items():
+        counts = (
+            df.filter(F.col(name_col).isNotNull())
+            .groupBy(F.lower(name_col).alias("name"))
+            .agg(F.count(F.lit(1)).alias(col_name))
+        )
+        out = out.join(counts, "name", "left")
+    return out.select(
+        F.col("name").alias("alias_key"), "org_id",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in named_columns],
+    )
+
+
 def organisation_defaults(organisations: DataFrame) -> DataFrame:
     """Organisation id to default name and ROR id (one row per id)."""
     return one_row_per_key(organisations, ["id"], ["default_name", "ror_id"])
@@ -194,3 +217,19 @@ FROM pairs
 GROUP BY alias_key
 HAVING count(*) >= 2
 """
+
+ALIAS_USAGE_SQL = """
+WITH keys AS (
+  SELECT lower(name) AS k, min(org_id) AS org_id FROM org_names
+  WHERE qualifier_id IS NOT NULL AND qualifier_id <> 10 AND name IS NOT NULL GROUP BY lower(name)
+),
+so AS (SELECT lower(organisation_name) AS k, count(*) AS n FROM study_organisations
+       WHERE organisation_name IS NOT NULL GROUP BY 1),
+dob AS (SELECT lower(managing_org) AS k, count(*) AS n FROM data_objects
+        WHERE managing_org IS NOT NULL GROUP BY 1),
+fac AS (SELECT lower(facility) AS k, count(*) AS n FROM study_locations
+        WHERE facility IS NOT NULL GROUP BY 1)
+SELECT keys.k AS alias_key, keys.org_id, coalesce(so.n, 0) AS study_organisation_rows,
+       coalesce(dob.n, 0) AS data_object_rows, coalesce(fac.n, 0) AS facility_rows
+FROM keys LEFT JOIN so ON keys.k = so.k LEFT JOIN dob ON keys.k = dob.k LEFT JOIN fac ON keys.k = fac.k
+"""

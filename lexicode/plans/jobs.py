@@ -71,6 +71,16 @@ def alias_conflicts(spark, tables_dir) -> DataFrame:
     return vocab.alias_conflicts(_src(spark, tables_dir).read("org_names"))
 
 
+def alias_usage(spark, tables_dir) -> DataFrame:
+    """Rows each alias key matches in study organisations, data objects and site facilities."""
+    src = _src(spark, tables_dir)
+    return vocab.alias_usage(src.read("org_names"), {
+        "study_organisation_rows": (src.read("study_organisations"), "organisation_name"),
+        "data_object_rows": (src.read("data_objects"), "managing_org"),
+        "facility_rows": (src.read("study_locations"), "facility"),
+    })
+
+
 # Organisations -----------------------------------------------------------------
 
 def code_study_organisations(spark, tables_dir, run_ts: dt.datetime | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ CASES = [
     ("prepare_country_aliases", vocab.PREPARE_COUNTRY_ALIASES_SQL),
     ("prepare_city_aliases", vocab.PREPARE_CITY_ALIASES_SQL),
     ("alias_conflicts", vocab.ALIAS_CONFLICTS_SQL),
+    ("alias_usage", vocab.ALIAS_USAGE_SQL),
     ("code_study_organisations", organisations.CODE_STUDY_ORGANISATIONS_SQL),
     ("recode_study_organisations_all", organisations.RECODE_STUDY_ORGANISATIONS_ALL_SQL),
     ("code_study_organisations_test_subset", organisations.CODE_STUDY_ORGANISATIONS_TEST_SUBSET_SQL),
