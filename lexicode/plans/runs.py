@@ -328,8 +328,8 @@ def _event(spark: SparkSession, prof: SourceProfile, event_id: int, queues: dict
             row[c] = int(counts[c]) if counts is not None and c in sizes else 0
     else:
         row.update({c: 0 for c in audit.COUNTERS})
-    row["time_started"] = started.replace(tzinfo=None)
-    row["time_ended"] = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    row["time_started"] = started
+    row["time_ended"] = dt.datetime.now(dt.timezone.utc)
     row["comments"] = None
     return spark.createDataFrame([row], schemas.CODING_EVENT).select(*schemas.EVENT_COLUMNS)
 
