@@ -411,6 +411,7 @@ def _run(spark, src, store, prof, tables, v, scopes, run_ts, event_id, started,
     })
     event = _event(spark, prof, event_id, queues, res.counters, started)
     if scopes.test_subset:
+        store.commit_test_run(data_source_id, attempt)
         return event.withColumn("id", F.lit(None).cast("int"))
     store.append_events(event, attempt, invocation, position)
     return store.history().filter(F.col("output_path") == attempt).select(*schemas.EVENT_COLUMNS)

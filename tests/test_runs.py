@@ -74,9 +74,17 @@ def test_skipped_domain_has_zero_counter(spark, out_root):
 
 
 def test_test_subset_run_records_no_event(spark, out_root):
-    out = jobs.recode_test_subset(spark, data_dir("sf0.001"), [301001], out_root=out_root).collect()
+    d = data_dir("sf0.001")
+    first = jobs.code_study_source(spark, d, 301001, out_root=out_root).first()
+    out = jobs.recode_test_subset(spark, d, [301001], out_root=out_root).collect()
     assert len(out) == 1 and out[0].id is None
-    assert RunStore(spark, out_root).last_event_id() is None
+    store = RunStore(spark, out_root)
+    assert store.last_event_id() == first.id == 10001
+    # The recoded tables and rewritten queues are now the source's current state.
+    (_, attempt), = store.latest_attempts()
+    assert "/event=0/" in attempt
+    assert store.current_queue("orgs", spark.read.parquet(f"{attempt}/queues/orgs").schema).count() == (
+        out[0].num_orgs_to_match)
 
 
 def test_run_stopped_before_commit_reruns_to_the_same_result(spark, out_root, monkeypatch):
