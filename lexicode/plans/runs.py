@@ -150,18 +150,26 @@ class RunResult:
     counters: dict[str, bool] = field(default_factory=dict)
 
 
-def _read_source_tables(src: TableSource, store: RunStore, prof: SourceProfile) -> dict:
-    """The source's tables: its latest committed snapshot, else the catalogue."""
+def _read_source_tables(src, store: RunStore, prof: SourceProfile):
+    """The source's tables and where each lives.
+
+    From the latest committed attempt's manifest if the source has one, else
+    from the catalogue.  A location is ``(path, filtered)``: ``filtered`` when
+    the path holds every source and must be read for this one only.
+    """
     committed = dict(store.latest_attempts())
     attempt = committed.get(prof.data_source_id)
     if attempt is None:
-        return {t: src.read(t, prof.data_source_id) for t in prof.tables}
-    spark = src.spark
-    out = {}
+        tables = {t: src.read(t, prof.data_source_id) for t in prof.tables}
+        where = {t: (src.path(t), True) for t in prof.tables} if isinstance(src, TableSource) else {}
+        return tables, where
+    where = store.manifest(attempt)
+    tables = {}
     for t in prof.tables:
-        df = spark.read.parquet(f"{attempt}/tables/{t}")
-        out[t] = df.select(*schemas.DECLARED[t].names)
-    return out
+        path, filtered = where[t]
+        tables[t] = (src.read(t, prof.data_source_id) if filtered
+                     else store.read_path(path, schemas.DECLARED[t]))
+    return tables, where
 
 
 def _scope(level: int, scopes: Scopes, keys: DataFrame | None, key_col: str) -> Scope | None:
@@ -192,6 +200,14 @@ def _condition_table(coded: DataFrame, event_id: int) -> DataFrame:
     return whole.unionByName(split)
 
 
+def _unsplit(sc: DataFrame) -> DataFrame:
+    """Conditions as the split step would emit them when no row is split."""
+    return sc.select(
+        F.col("id").alias("origin_id"), F.lit(0).cast("int").alias("position"),
+        *[c for c in sc.columns if c != "id"],
+    )
+
+
 def _moved_as_conditions(moved: DataFrame, event_id: int) -> DataFrame:
     """Topic rows moved to conditions, numbered from the event's id range."""
     numbered = number_rows(
@@ -233,18 +249,19 @@ def code_study_tables(t: dict[str, DataFrame], v: Vocabularies, scopes: Scopes,
     cond_scope = _scope(scopes.conditions, scopes, tk.get("sd_sid"), "sd_sid")
     if cond_scope is not None:
         sc = conditions.process_conditions(sc, v.conditions, ts, cond_scope)
-    else:
-        sc = conditions.split_compound_conditions(sc)
+    elif moved is not None:
+        sc = _unsplit(sc)
     res.counters["num_conditions_to_match"] = cond_scope is not None
     res.counters["num_publishers_to_match"] = False
-    res.tables = {
-        "studies": t["studies"],
-        "study_organisations": so,
-        "data_objects": do,
-        "study_locations": sl,
-        "study_topics": st,
-        "study_conditions": sc,
-    }
+    # Only tables a domain step changed; the others stay where they are.
+    if org_scope is not None:
+        res.tables.update(study_organisations=so, data_objects=do)
+    if loc_scope is not None:
+        res.tables["study_locations"] = sl
+    if topic_scope is not None:
+        res.tables["study_topics"] = st
+    if cond_scope is not None or moved is not None:
+        res.tables["study_conditions"] = sc
     return res
 
 
@@ -270,7 +287,10 @@ def code_object_tables(t: dict[str, DataFrame], v: Vocabularies, scopes: Scopes,
         "num_countries_to_match": False, "num_cities_to_match": False,
         "num_topics_to_match": False, "num_conditions_to_match": False,
     }
-    res.tables = {"journal_details": jd, "data_objects": do}
+    if pub_scope is not None:
+        res.tables["journal_details"] = jd
+    if pub_scope is not None or org_scope is not None:
+        res.tables["data_objects"] = do
     return res
 
 
@@ -372,16 +392,16 @@ def code_source(spark: SparkSession, tables_dir: str, out_root: str, data_source
     store = RunStore(spark, out_root)
     last = store.last_event_id()
     event_id = (last + 1) if last is not None else audit.FIRST_EVENT_ID
-    tables = _read_source_tables(src, store, prof)
+    tables, where = _read_source_tables(src, store, prof)
     v = Vocabularies.read(src).persisted()
     try:
-        return _run(spark, src, store, prof, tables, v, scopes, run_ts, event_id, started,
-                    invocation, position)
+        return _run(spark, src, store, prof, tables, where, v, scopes, run_ts, event_id,
+                    started, invocation, position)
     finally:
         v.release()
 
 
-def _run(spark, src, store, prof, tables, v, scopes, run_ts, event_id, started,
+def _run(spark, src, store, prof, tables, where, v, scopes, run_ts, event_id, started,
          invocation, position) -> DataFrame:
     data_source_id = prof.data_source_id
     test_keys = _test_keys(src, prof) if scopes.test_subset else None
@@ -393,17 +413,29 @@ def _run(spark, src, store, prof, tables, v, scopes, run_ts, event_id, started,
     if not scopes.test_subset:
         ts = run_timestamp(run_ts, whole_seconds=prof.source_type == "object")
         ledger = "studies" if prof.has_studies else "data_objects"
-        res.tables[ledger] = audit.stamp_ledger(res.tables[ledger], data_source_id, event_id, ts)
+        base = res.tables.get(ledger, tables[ledger])
+        res.tables[ledger] = audit.stamp_ledger(base, data_source_id, event_id, ts)
 
     attempt = store.new_attempt(data_source_id, event_id if not scopes.test_subset else 0)
+    # Tables no step changed are referenced where they are, unless their home
+    # cannot be referenced by path (e.g. a database), in which case they are copied.
     to_write = {
         name: _condition_table(df, event_id) if name == "study_conditions" else df
         for name, df in res.tables.items()
     }
+    for name in prof.tables:
+        if name not in to_write and name not in where:
+            to_write[name] = tables[name]
     written = _concurrently({
         name: (lambda n=name, d=df: store.write_table(attempt, n, d))
         for name, df in to_write.items()
     })
+    manifest = {name: (f"{attempt}/tables/{name}", False) for name in written}
+    for name in prof.tables:
+        if name not in manifest:
+            manifest[name] = where[name]
+            written[name] = tables[name]
+    store.write_manifest(attempt, manifest)
     queues = _concurrently({
         qname: (lambda n=qname, d=q: store.write_queue(
             attempt, n, d, ("source_table",) if "source_table" in d.columns else ()))

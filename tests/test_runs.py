@@ -111,3 +111,33 @@ def test_run_stopped_before_commit_reruns_to_the_same_result(spark, out_root, mo
     (_, clean_attempt), = clean_store.latest_attempts()
     want = spark.read.parquet(f"{clean_attempt}/tables/study_locations")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_skipped_domains_are_referenced_not_copied(spark, out_root):
+    import os
+
+    from lexicode import schemas
+
+    d = data_dir("sf0.001")
+    runs.code_source(spark, d, out_root, 301002, runs.Scopes(1, 0, 0, 0, 0))
+    store = RunStore(spark, out_root)
+    (_, attempt), = store.latest_attempts()
+    written = set(os.listdir(f"{attempt}/tables"))
+    assert written == {"studies", "study_organisations", "data_objects"}
+    where = store.manifest(attempt)
+    assert where["study_topics"] == (f"{d}/study_topics.parquet", True)
+    # A later run reads the referenced tables and codes them.
+    ev = runs.code_source(spark, d, out_root, 301002, runs.Scopes(0, 1, 1, 1, 0)).first()
+    assert ev.id == 10002 and ev.num_orgs_to_match == 0 and ev.num_topics_to_match > 0
+    (_, attempt2), = store.latest_attempts()
+    assert store.manifest(attempt2)["study_organisations"] == (
+        f"{attempt}/tables/study_organisations", False)
+    topics_now = store.current_table("study_topics", schemas.STUDY_TOPICS)
+    moved = spark.read.parquet(f"{attempt2}/tables/study_conditions").filter(
+        "origin_topic_id IS NOT NULL").select("origin_topic_id").distinct().count()
+    before = spark.read.parquet(f"{d}/study_topics.parquet").filter("data_source_id = 301002")
+    assert topics_now.count() + before.filter(
+        before.id.isin([r[0] for r in spark.read.parquet(f"{attempt2}/tables/study_conditions")
+                        .filter("origin_topic_id IS NOT NULL").select("origin_topic_id")
+                        .distinct().collect()])).count() == before.count()
+    assert moved > 0
