@@ -25,9 +25,11 @@ def test_stream_codes_each_row_once_across_restarts(spark):
     so = spark.read.parquet(f"{d}/study_organisations.parquet")
     first, second = so.filter("id % 2 = 0"), so.filter("id % 2 = 1")
     landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-out-")
+    queue_out = tempfile.mkdtemp(prefix="stream-queue-")
     _land(spark, first, landing, 3)
     streaming.stream_code_study_organisations(spark, d, out, landing, "*.parquet", 1)
-    # The stream stops; more rows arrive; it is started again from its checkpoint.
+    streaming.stream_unmatched_org_counts(spark, d, queue_out, landing, "*.parquet", 2)
+    # Both streams stop; more rows arrive; they are started again from their checkpoints.
     _land(spark, second, landing, 2)
     coded = streaming.stream_code_study_organisations(spark, d, out, landing, "*.parquet", 1)
     assert coded.count() == so.count()
@@ -38,7 +40,6 @@ def test_stream_codes_each_row_once_across_restarts(spark):
     b = batch.select(*cols, F.col("coded_on").isNotNull().alias("stamped"))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
-    queue_out = tempfile.mkdtemp(prefix="stream-queue-")
     q = streaming.stream_unmatched_org_counts(spark, d, queue_out, landing, "*.parquet", 2)
     expected = reports.unmatched_study_organisations(batch)
     assert q.exceptAll(expected).count() == 0 and expected.exceptAll(q).count() == 0
