@@ -167,8 +167,8 @@ def _read_source_tables(src, store: RunStore, prof: SourceProfile):
     tables = {}
     for t in prof.tables:
         path, filtered = where[t]
-        tables[t] = (src.read(t, prof.data_source_id) if filtered
-                     else store.read_path(path, schemas.DECLARED[t]))
+        df = store.read_path(path, schemas.DECLARED[t])
+        tables[t] = df.filter(F.col("data_source_id") == prof.data_source_id) if filtered else df
     return tables, where
 
 

@@ -22,7 +22,8 @@ class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it with another type."""
 
 
-def _check(name: str, actual: T.StructType, declared: T.StructType) -> None:
+def check_schema(name: str, actual: T.StructType, declared: T.StructType) -> None:
+    """Fail unless ``actual`` holds every declared column with its declared type."""
     have = {f.name: f.dataType for f in actual.fields}
     problems = []
     for field in declared.fields:
@@ -54,7 +55,7 @@ class TableSource:
             raw = self.spark.read.parquet(self.path(name))
         except Exception as exc:  # the reader raises AnalysisException for a missing path
             raise SchemaMismatch(f"table {name} cannot be read at {self.path(name)}: {exc}") from exc
-        _check(name, raw.schema, declared)
+        check_schema(name, raw.schema, declared)
         df = raw.select(*declared.names)
         if data_source_id is not None:
             df = df.filter(F.col("data_source_id") == F.lit(data_source_id))
@@ -100,7 +101,7 @@ class JdbcTableSource:
                                         upperBound=str(hi + 1),
                                         numPartitions=str(self.partitions))
         raw = reader.load()
-        _check(name, raw.schema, declared)
+        check_schema(name, raw.schema, declared)
         df = raw.select(*declared.names)
         if data_source_id is not None:
             df = df.filter(F.col("data_source_id") == F.lit(data_source_id))
