@@ -196,16 +196,16 @@ def suggest_org_matches(queue: DataFrame, org_names: DataFrame, organisations: D
     by_tokens = _best_by_key(evidence.withColumn("tokens", _token_set(F.col("norm"))), "tokens")
     names = queue.withColumn("norm", normalised_name(F.col("org_name"))).withColumn(
         "tokens", _token_set(F.col("norm")))
-    t1 = names.join(by_norm.withColumnsRenamed({"org_id": "o1", "support": "s1"}), "norm", "left")
-    t2 = t1.join(by_tokens.withColumnsRenamed({"org_id": "o2", "support": "s2"}), "tokens", "left")
+    t1 = names.join(by_norm.withColumnsRenamed({"org_id": "name_org", "support": "name_support"}), "norm", "left")
+    t2 = t1.join(by_tokens.withColumnsRenamed({"org_id": "words_org", "support": "words_support"}), "tokens", "left")
     defaults = vocab.organisation_defaults(organisations).select(
         F.col("id").alias("suggested_org_id"), F.col("default_name").alias("suggested_name"))
     out = t2.select(
         *queue.columns,
-        F.coalesce("o1", "o2").alias("suggested_org_id"),
-        F.when(F.col("o1").isNotNull(), F.lit("normalised_name"))
-        .when(F.col("o2").isNotNull(), F.lit("word_set")).alias("method"),
-        F.coalesce("s1", "s2").cast("long").alias("support"),
+        F.coalesce("name_org", "words_org").alias("suggested_org_id"),
+        F.when(F.col("name_org").isNotNull(), F.lit("normalised_name"))
+        .when(F.col("words_org").isNotNull(), F.lit("word_set")).alias("method"),
+        F.coalesce("name_support", "words_support").cast("long").alias("support"),
     )
     return out.join(defaults, "suggested_org_id", "left").select(
         *queue.columns, "suggested_org_id", "suggested_name", "method", "support"
