@@ -55,3 +55,24 @@ def test_result_does_not_depend_on_partitioning(spark):
     a = code_study_organisations(so, ov, run_timestamp())
     b = code_study_organisations(so.repartition(13, "organisation_name"), ov, run_timestamp())
     assert_same(a, b.toPandas())
+
+
+def test_lookups_without_broadcast_give_the_same_rows(spark):
+    d = data_dir("sf0.001")
+    expected = jobs.code_study_locations(spark, d).toPandas()
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    old = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        df = jobs.code_study_locations(spark, d)
+        df.write.format("noop").mode("overwrite").save()
+        plan = plan_text(df)
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+        assert_same(df, expected)
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
