@@ -56,11 +56,26 @@ def organisation_stream(spark: SparkSession, folder: str, file_glob: str = "*.pa
     )
 
 
-def coded_stream(spark: SparkSession, tables_dir: str, stream_folder: str | None = None,
-                 file_glob: str | None = None, files_per_trigger: int = 1) -> DataFrame:
-    """Coded rows of the stream; by default the table file of the catalogue folder."""
+def stream_vocabulary(spark: SparkSession, tables_dir: str) -> OrgVocabulary:
+    """The organisation dictionaries, persisted for the life of a stream.
+
+    Every micro-batch joins against them; without persisting, each batch would
+    rebuild them from the vocabulary files.  ``release`` them when the stream ends.
+    """
     src = TableSource(spark, tables_dir)
     ov = OrgVocabulary.build(src.read("org_names"), src.read("organisations"))
+    return OrgVocabulary(ov.alias_keys.persist(), ov.defaults.persist())
+
+
+def release(ov: OrgVocabulary) -> None:
+    ov.alias_keys.unpersist()
+    ov.defaults.unpersist()
+
+
+def coded_stream(spark: SparkSession, tables_dir: str, ov: OrgVocabulary,
+                 stream_folder: str | None = None, file_glob: str | None = None,
+                 files_per_trigger: int = 1) -> DataFrame:
+    """Coded rows of the stream; by default the table file of the catalogue folder."""
     if stream_folder is None:
         stream_folder, file_glob = tables_dir, "study_organisations.parquet"
     rows = organisation_stream(spark, stream_folder, file_glob or "*.parquet", files_per_trigger)
@@ -76,16 +91,20 @@ def stream_code_study_organisations(spark: SparkSession, tables_dir: str, out_ro
     Runs the stream until all available input is processed (a scheduler can
     start it again at any time; the checkpoint carries on where it stopped).
     """
-    coded = coded_stream(spark, tables_dir, stream_folder, file_glob, files_per_trigger)
-    query = (
-        coded.writeStream.format("parquet")
-        .option("checkpointLocation", f"{out_root}/checkpoints/coded")
-        .option("path", f"{out_root}/coded")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    ov = stream_vocabulary(spark, tables_dir)
+    try:
+        coded = coded_stream(spark, tables_dir, ov, stream_folder, file_glob, files_per_trigger)
+        query = (
+            coded.writeStream.format("parquet")
+            .option("checkpointLocation", f"{out_root}/checkpoints/coded")
+            .option("path", f"{out_root}/coded")
+            .outputMode("append")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    finally:
+        release(ov)
     return spark.read.schema(schemas.STUDY_ORGANISATIONS).parquet(f"{out_root}/coded")
 
 
@@ -119,14 +138,18 @@ def stream_unmatched_org_counts(spark: SparkSession, tables_dir: str, out_root:
                                 file_glob: str | None = None,
                                 files_per_trigger: int = 1) -> DataFrame:
     """Running organisation queue of the stream; returns the latest published queue."""
-    coded = coded_stream(spark, tables_dir, stream_folder, file_glob, files_per_trigger)
-    counts = reports.unmatched_study_organisations(coded)
-    query = (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", f"{out_root}/checkpoints/queue")
-        .foreachBatch(_publisher(spark, out_root))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    ov = stream_vocabulary(spark, tables_dir)
+    try:
+        coded = coded_stream(spark, tables_dir, ov, stream_folder, file_glob, files_per_trigger)
+        counts = reports.unmatched_study_organisations(coded)
+        query = (
+            counts.writeStream.outputMode("complete")
+            .option("checkpointLocation", f"{out_root}/checkpoints/queue")
+            .foreachBatch(_publisher(spark, out_root))
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    finally:
+        release(ov)
     return current_queue(spark, out_root)
