@@ -32,6 +32,10 @@ STUDY_LOCATIONS = _struct(
     ("facility_ror_id", S), ("city_id", I), ("city_name", S), ("country_id", I),
     ("country_name", S), ("coded_on", TS),
 )
+STUDY_COUNTRIES = _struct(
+    ("id", L), ("data_source_id", I), ("sd_sid", S), ("country_id", I), ("country_name", S),
+    ("coded_on", TS),
+)
 STUDY_TOPICS = _struct(
     ("id", L), ("data_source_id", I), ("sd_sid", S), ("topic_type_id", I), ("original_value", S),
     ("original_ct_type_id", I), ("original_ct_code", S), ("mesh_code", S), ("mesh_value", S),
