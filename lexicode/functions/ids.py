@@ -10,8 +10,9 @@ where the rank is dense, unique and repeatable across reruns of the same input
 3. the bucket sizes (one row per bucket, a proven bound) are turned into
    offsets and broadcast back.
 
-Rows identical in every ordering column may swap ranks between runs, which
-leaves the written multiset of rows unchanged.
+Rows identical in every ordering column may swap ranks between runs; with the
+default ordering (every column) such rows are identical, so the written rows
+are the same.
 """
 
 from __future__ import annotations
@@ -24,9 +25,14 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKETS = 1024
 
 
-def number_rows(df: DataFrame, order: Sequence[str], start: int, id_col: str = "id",
+def number_rows(df: DataFrame, order: Sequence[str] | None, start: int, id_col: str = "id",
                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Add ``id_col`` numbering the rows ``start, start + 1, ...``."""
+    """Add ``id_col`` numbering the rows ``start, start + 1, ...``.
+
+    ``order`` (default: every column) fixes the numbering within a bucket; rows
+    equal in all of it are interchangeable.
+    """
+    order = list(order or df.columns)
     keyed = df.withColumn(
         "__bucket", F.pmod(F.xxhash64(*[F.col(c) for c in order]), F.lit(buckets)).cast("int")
     )

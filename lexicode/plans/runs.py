@@ -193,8 +193,7 @@ def _condition_table(coded: DataFrame, event_id: int) -> DataFrame:
         F.col("origin_id").alias("id"), *cols, *extra
     )
     split = number_rows(
-        coded.filter(F.col("position") > 0),
-        ["origin_id", "position", "icd_code", "icd_name"],
+        coded.filter(F.col("position") > 0).select(*cols, *extra), None,
         base + (1 << (ID_RANGE_BITS - 1)),
     ).select("id", *cols, *extra)
     return whole.unionByName(split)
@@ -210,11 +209,7 @@ def _unsplit(sc: DataFrame) -> DataFrame:
 
 def _moved_as_conditions(moved: DataFrame, event_id: int) -> DataFrame:
     """Topic rows moved to conditions, numbered from the event's id range."""
-    numbered = number_rows(
-        moved,
-        ["origin_topic_id", "icd_code", "icd_name", "original_value", "original_ct_code"],
-        event_id << ID_RANGE_BITS,
-    )
+    numbered = number_rows(moved, None, event_id << ID_RANGE_BITS)
     return numbered.select(*schemas.STUDY_CONDITIONS.names, "origin_topic_id")
 
 

@@ -338,3 +338,16 @@ def test_delete_matching(spark):
     df = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "id long, k string")
     keys = spark.createDataFrame([("a",), ("a",), (None,)], "k string")
     assert sorted(r.id for r in delete_matching(df, keys, ["k"]).collect()) == [2, 3]
+
+
+def test_number_rows_is_dense_unique_and_repeatable(spark):
+    from lexicode.functions.ids import number_rows
+
+    # Made-up rows with repeats, to be numbered from 1000.
+    rows = [(i % 37, f"v{i % 11}") for i in range(500)]
+    df = spark.createDataFrame(rows, "a int, b string")
+    first = number_rows(df.repartition(3), None, 1000, buckets=16)
+    again = number_rows(df.repartition(7, "b"), None, 1000, buckets=16)
+    ids = sorted(r.id for r in first.collect())
+    assert ids == list(range(1000, 1500))
+    assert sorted(first.collect()) == sorted(again.collect())
