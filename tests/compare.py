@@ -62,8 +62,9 @@ def _rows(pdf: pd.DataFrame, columns) -> list[tuple]:
 def assert_same(spark_df, expected: pd.DataFrame, columns=None) -> int:
     """Assert equal multisets of rows; returns the row count."""
     got = spark_df.toPandas()
-    columns = list(columns or got.columns)
-    assert list(got.columns)[: len(columns)] == columns or set(columns) <= set(got.columns)
+    if columns is None:
+        assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
+        columns = list(got.columns)
     a, b = _rows(got, columns), _rows(expected, columns)
     if a != b:
         sa, sb = set(a), set(b)
