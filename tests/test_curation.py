@@ -1,6 +1,7 @@
 """Approximate summaries against exact brute force; suggestions on held-out names."""
 
 import duckdb
+from pyspark.sql import functions as F
 import pytest
 
 from compare import data_dir
@@ -105,3 +106,26 @@ def test_suggestions_recover_held_out_variants(spark):
     assert out["University Hospital, Northfield"] == (2, "word_set")
     assert out["kestrel  pharma."] == (3, "normalised_name")
     assert out["Unrelated Name"] == (None, None)
+
+
+def test_suggestions_on_held_out_coded_rows(spark):
+    """Hide the ids of a fifth of the rows that carry one; suggest them from the rest."""
+    d = data_dir("sf0.01")
+    so = spark.read.parquet(f"{d}/study_organisations.parquet")
+    known = so.filter("organisation_id IS NOT NULL AND organisation_name IS NOT NULL")
+    held = known.filter(F.pmod(F.xxhash64("id"), F.lit(5)) == 0)
+    train = so.join(held.select("id"), "id", "left_anti")
+    queue = held.groupBy("data_source_id", F.lit("study_organisations").alias("source_table"),
+                         F.col("organisation_name").alias("org_name")).agg(
+        F.count(F.lit(1)).alias("number_of"))
+    truth = held.groupBy("organisation_name").agg(F.min("organisation_id").alias("true_id"))
+    out = curation.suggest_org_matches(
+        queue, spark.read.parquet(f"{d}/org_names.parquet"),
+        spark.read.parquet(f"{d}/organisations.parquet"), train,
+        spark.read.parquet(f"{d}/data_objects.parquet"),
+    ).join(truth, F.col("org_name") == F.col("organisation_name"))
+    r = out.agg(F.count(F.lit(1)).alias("n"), F.count("suggested_org_id").alias("made"),
+                F.count_if(F.col("suggested_org_id") == F.col("true_id")).alias("right")).first()
+    assert r.n > 50
+    assert r.right / r.made >= 0.9
+    assert r.right / r.n >= 0.85
