@@ -141,3 +141,21 @@ def test_skipped_domains_are_referenced_not_copied(spark, out_root):
                         .filter("origin_topic_id IS NOT NULL").select("origin_topic_id")
                         .distinct().collect()])).count() == before.count()
     assert moved > 0
+
+
+def test_run_counters_agree_with_standalone_jobs(spark, out_root):
+    from lexicode.operators import reports
+
+    d = data_dir("odd")
+    s = 301003
+    ev = runs.code_source(spark, d, out_root, s).first()
+    mine = F.col("data_source_id") == s
+    orgs = (reports.unmatched_study_organisations(jobs.merge_sponsor_funder_roles(spark, d).filter(mine))
+            .count()
+            + reports.unmatched_data_objects(jobs.code_data_objects(spark, d).filter(mine)).count())
+    sites = jobs.code_study_locations(spark, d).filter(mine)
+    topics_left = jobs.process_topics(spark, d).filter(mine)
+    assert ev.num_orgs_to_match == orgs
+    assert ev.num_countries_to_match == reports.unmatched_location_countries(sites).count()
+    assert ev.num_cities_to_match == reports.unmatched_cities(sites).count()
+    assert ev.num_topics_to_match == reports.unmatched_topics(topics_left).count()
