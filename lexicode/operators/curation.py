@@ -45,7 +45,6 @@ SUMMARY_SCHEMA = T.StructType([
     T.StructField("data_source_id", T.IntegerType(), True),
     T.StructField("org_name", T.StringType(), True),
     T.StructField("count", T.LongType(), False),
-    T.StructField("is_total", T.BooleanType(), False),
 ])
 
 
@@ -62,7 +61,6 @@ def _summarise(k: int):
 
     def summarise(batches):
         counters: dict[int, pd.Series] = {}
-        totals: dict[int, int] = {}
         for pdf in batches:
             for ds, group in pdf.groupby("data_source_id", sort=False):
                 vc = group["org_name"].value_counts()
@@ -71,17 +69,11 @@ def _summarise(k: int):
                 if len(s) > 2 * k:
                     s = reduce(s)
                 counters[ds] = s
-                totals[ds] = totals.get(ds, 0) + len(group)
         for ds, s in counters.items():
             s = reduce(s)
             yield pd.DataFrame({
                 "data_source_id": ds, "org_name": s.index.astype(object),
-                "count": s.to_numpy().astype("int64"), "is_total": False,
-            })
-        if totals:
-            yield pd.DataFrame({
-                "data_source_id": list(totals), "org_name": None,
-                "count": [int(v) for v in totals.values()], "is_total": True,
+                "count": s.to_numpy().astype("int64"),
             })
 
     return summarise
@@ -91,14 +83,11 @@ def approx_unmatched_name_frequencies(study_organisations: DataFrame,
                                       k: int = MG_COUNTERS,
                                       share: float = REPORT_SHARE) -> DataFrame:
     """Names whose estimated count reaches ``share`` of their source's unmatched rows."""
-    summaries = _unmatched_org_rows(study_organisations).mapInPandas(_summarise(k), SUMMARY_SCHEMA)
-    merged = summaries.groupBy("data_source_id", "org_name", "is_total").agg(
-        F.sum("count").alias("count")
-    )
-    totals = merged.filter("is_total").select("data_source_id", F.col("count").alias("__n"))
-    names = merged.filter(~F.col("is_total")).select(
-        "data_source_id", "org_name", F.col("count").alias("est_count")
-    )
+    rows = _unmatched_org_rows(study_organisations)
+    # Counters from the Python summaries; the per-source totals from a plain count.
+    names = rows.mapInPandas(_summarise(k), SUMMARY_SCHEMA).groupBy(
+        "data_source_id", "org_name").agg(F.sum("count").alias("est_count"))
+    totals = rows.groupBy("data_source_id").agg(F.count(F.lit(1)).alias("__n"))
     return names.join(totals, "data_source_id").filter(
         F.col("est_count") >= F.lit(share) * F.col("__n")
     ).select("data_source_id", "org_name", F.col("est_count").cast("long"))
@@ -171,13 +160,12 @@ def _learned_names(org_names: DataFrame, study_organisations: DataFrame,
     return aliases.unionByName(so).unionByName(do).filter(F.col("name").isNotNull())
 
 
-def _best_by_key(evidence: DataFrame, key: str) -> DataFrame:
-    """Per key, the organisation with the most evidence (ties: smallest id)."""
-    support = evidence.groupBy(key, "org_id").agg(F.sum("weight").alias("support"))
-    best = F.max(F.struct(F.col("support").alias("s"), (-F.col("org_id")).alias("neg_id")))
-    return support.groupBy(key).agg(best.alias("__b")).select(
-        key, (-F.col("__b.neg_id")).alias("org_id"), F.col("__b.s").alias("support")
-    )
+def _keys(norm: Column) -> Column:
+    """Both match keys of a normalised name: tier 1 the name, tier 2 its set of words."""
+    return F.explode(F.array(
+        F.struct(F.lit(1).alias("tier"), norm.alias("key")),
+        F.struct(F.lit(2).alias("tier"), _token_set(norm).alias("key")),
+    ))
 
 
 def suggest_org_matches(queue: DataFrame, org_names: DataFrame, organisations: DataFrame,
@@ -185,28 +173,41 @@ def suggest_org_matches(queue: DataFrame, org_names: DataFrame, organisations: D
     """For each organisation queue row, the best organisation by normalised name.
 
     Tier 1 matches the normalised name; tier 2, for the rest, the set of its
-    words.  Both are equi-joins against dictionaries reduced to one row per
-    key, so no name is paired with more than one candidate.
+    words.  Evidence names and queue names each emit both keys, so one
+    aggregation builds a dictionary holding one organisation per (tier, key)
+    (most supporting rows, ties to the smallest id) and one join probes it;
+    no name is paired with more than one candidate per tier, and the Python
+    normalisation runs once per name.
     """
     normalised_name = normalised_name_udf()
-    evidence = _learned_names(org_names, study_organisations, data_objects).withColumn(
-        "norm", normalised_name(F.col("name"))
-    ).filter(F.col("norm").isNotNull())
-    by_norm = _best_by_key(evidence, "norm")
-    by_tokens = _best_by_key(evidence.withColumn("tokens", _token_set(F.col("norm"))), "tokens")
-    names = queue.withColumn("norm", normalised_name(F.col("org_name"))).withColumn(
-        "tokens", _token_set(F.col("norm")))
-    t1 = names.join(by_norm.withColumnsRenamed({"org_id": "name_org", "support": "name_support"}), "norm", "left")
-    t2 = t1.join(by_tokens.withColumnsRenamed({"org_id": "words_org", "support": "words_support"}), "tokens", "left")
-    defaults = vocab.organisation_defaults(organisations).select(
-        F.col("id").alias("suggested_org_id"), F.col("default_name").alias("suggested_name"))
-    out = t2.select(
+    evidence = (
+        _learned_names(org_names, study_organisations, data_objects)
+        .select("org_id", "weight", _keys(normalised_name(F.col("name"))).alias("k"))
+        .select("org_id", "weight", "k.tier", "k.key")
+        .filter(F.col("key").isNotNull() & (F.col("key") != ""))
+    )
+    support = evidence.groupBy("tier", "key", "org_id").agg(F.sum("weight").alias("support"))
+    best = F.max(F.struct(F.col("support").alias("s"), (-F.col("org_id")).alias("neg_id")))
+    dictionary = support.groupBy("tier", "key").agg(best.alias("__b")).select(
+        "tier", "key", (-F.col("__b.neg_id")).alias("org_id"), F.col("__b.s").alias("support"))
+
+    probes = queue.select(*queue.columns, _keys(normalised_name(F.col("org_name"))).alias("k")).select(
+        *queue.columns, "k.tier", "k.key")
+    matched = probes.join(dictionary, ["tier", "key"], "left")
+    # Per queue row, the matching tier with the smallest number (99: none).
+    pick = F.min(F.struct(
+        F.when(F.col("org_id").isNotNull(), F.col("tier")).otherwise(F.lit(99)).alias("t"),
+        F.col("org_id").alias("org_id"), F.col("support").cast("long").alias("support"),
+    ))
+    chosen = matched.groupBy(*queue.columns).agg(pick.alias("__p")).select(
         *queue.columns,
-        F.coalesce("name_org", "words_org").alias("suggested_org_id"),
-        F.when(F.col("name_org").isNotNull(), F.lit("normalised_name"))
-        .when(F.col("words_org").isNotNull(), F.lit("word_set")).alias("method"),
-        F.coalesce("name_support", "words_support").cast("long").alias("support"),
+        F.col("__p.org_id").alias("suggested_org_id"),
+        F.when(F.col("__p.t") == 1, F.lit("normalised_name"))
+        .when(F.col("__p.t") == 2, F.lit("word_set")).alias("method"),
+        F.col("__p.support").alias("support"),
     )
-    return out.join(defaults, "suggested_org_id", "left").select(
+    defaults = vocab.organisation_defaults(organisations).select(
+        F.col("id").alias("suggested_org_id"), F.col("default_name").alias("suggested_name"))
+    return chosen.join(defaults, "suggested_org_id", "left").select(
         *queue.columns, "suggested_org_id", "suggested_name", "method", "support"
     )
