@@ -113,24 +113,52 @@ def merge_sponsor_funder_roles(so: DataFrame, studies: DataFrame) -> DataFrame:
     return _apply(so, _actions(so, studies, ["id", "name"]))
 
 
+def rank_within(df: DataFrame, group: list[str], order: str, partitions: int) -> DataFrame:
+    """``__rank``: 1-based position of each row by ``order`` within its ``group``.
+
+    The rows are range-partitioned on (group, order), so one large group is
+    spread over many tasks in order; each task numbers its rows locally and
+    adds the number of rows of the same group in earlier tasks, taken from a
+    count table with one row per (group, task).  No group has to meet in one
+    task.  ``group`` must identify groups with no NULL-ambiguity (a single
+    non-NULL key column).
+    """
+    ranged = df.repartitionByRange(partitions, *group, order).withColumn(
+        "__pid", F.spark_partition_id())
+    counts = ranged.groupBy(*group, "__pid").agg(F.count(F.lit(1)).alias("__c"))
+    before = Window.partitionBy(*group).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*group, "__pid",
+                            F.coalesce(F.sum("__c").over(before), F.lit(0)).alias("__off"))
+    local = ranged.withColumn(
+        "__local", F.row_number().over(Window.partitionBy(*group, "__pid").orderBy(order)))
+    return local.join(offsets, [*group, "__pid"]).withColumn(
+        "__rank", F.col("__off") + F.col("__local")).drop("__pid", "__off", "__local")
+
+
 def merge_roles_to_fixpoint(so: DataFrame, studies: DataFrame) -> DataFrame:
     """Repeat both passes until no group holds both roles, in closed form.
 
     Each pass removes one sponsor/funder pair of every qualifying group, the
     smallest remaining ids of each role; repeating until a role runs out turns
     the k = min(sponsors, funders) smallest sponsors into joint rows and removes
-    the k smallest funders.  The ranks are taken within (group, role) over the
-    candidate rows only; each group's rows meet in one task, which is bounded
-    by the organisations of a single study.
+    the k smallest funders.  k comes from one aggregation per group; the ranks
+    within (group, role) come from ``rank_within``, which spreads a large group
+    over many tasks.
     """
     role = F.col("contrib_type_id")
-    group = Window.partitionBy("sd_sid", "g_org", "g_name")
-    by_role = Window.partitionBy("sd_sid", "g_org", "g_name", "contrib_type_id").orderBy("id")
-    ranked = _candidates(so, studies).withColumns({
-        "__k": F.least(F.count_if(role == SPONSOR).over(group),
-                       F.count_if(role == FUNDER).over(group)),
-        "__rank": F.row_number().over(by_role),
-    })
+    # One exact, NULL-free key per group: the id group or the name group of a study.
+    cand = _candidates(so, studies).withColumn(
+        "__group", F.to_json(F.struct("sd_sid", "g_org", "g_name")))
+    k = (
+        cand.groupBy("__group")
+        .agg(F.least(F.count_if(role == SPONSOR), F.count_if(role == FUNDER)).alias("__k"))
+        .filter(F.col("__k") > 0)
+    )
+    partitions = int(so.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    qualifying = cand.join(k, "__group").select("id", "__group", "contrib_type_id", "__k")
+    ranked = rank_within(qualifying.withColumn("__part", F.concat_ws(
+        "|", F.col("contrib_type_id").cast("string"), F.col("__group"))), ["__part"], "id",
+        partitions)
     actions = ranked.filter(F.col("__rank") <= F.col("__k")).select(
         "id", (role == SPONSOR).alias("__promote")
     )
