@@ -9,7 +9,8 @@ from lexicode.plans import jobs
 CODING_JOBS = [
     "code_study_organisations", "code_study_locations", "process_topics", "process_conditions",
     "code_object_managing_orgs", "merge_sponsor_funder_roles", "org_review_queue",
-    "coverage_locations", "unmatched_cities",
+    "coverage_locations", "unmatched_cities", "merge_roles_to_fixpoint",
+    "approx_unmatched_name_frequencies", "suggest_org_matches", "alias_usage",
 ]
 
 
@@ -20,7 +21,12 @@ def plan_text(df) -> str:
 @pytest.mark.parametrize("name", CODING_JOBS)
 def test_no_python_udf_or_cartesian_product(spark, name):
     plan = plan_text(getattr(jobs, name)(spark, data_dir("sf0.001")))
-    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+    allowed_python = name == "suggest_org_matches"  # Arrow-batched name normalisation
+    bad_ops = ["BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
+               "Exchange SinglePartition"]
+    if not allowed_python:
+        bad_ops.append("ArrowEvalPython")
+    for bad in bad_ops:
         assert bad not in plan, f"{name} plan holds {bad}"
 
 
