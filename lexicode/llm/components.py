@@ -1,0 +1,44 @@
+"""Connected components of an edge table of any size, by alternating star contractions.
+
+Each round hangs the larger neighbours of every node on its least neighbour, then its
+smaller ones, until every edge leads to the least node of its component.  A node with many
+neighbours is reduced by partial aggregates; nothing gathers its neighbours in one place.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lexicode.llm.batches import written
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+    return (both.where(F.col("b") > F.col("a")).join(least, "a")
+            .select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b").distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    least = down.groupBy("a").agg(F.min("b").alias("least"))
+    moved = down.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b")
+    return moved.unionByName(least.withColumnRenamed("least", "b")).distinct()
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """(node, component) for the nodes of edges (a, b); component is its least node.
+
+    The number of rounds grows with the logarithm of the number of nodes.
+    """
+    edges = written(edges.where("a <> b").select("a", "b"), "edges")
+    before = None
+    while True:
+        edges = written(_small_star(_large_star(edges)), "edges")
+        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if now == before:
+            break
+        before = now
+    return (edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+            .unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()))
