@@ -8,11 +8,12 @@ several in common before they are compared.
 
 1. Frequencies are estimated by a table of counters over all shingles of all documents.
    They only choose the order and the prefixes; the result doesn't depend on them.
-2. Documents with equal sets are one node from here on.
-3. Prefix shingles that several nodes hold are kept.  In each such group, every node is
-   compared with the least one, which joins groups of near copies by a linear number of
-   comparisons.
-4. Nodes of one group that are still in different components are compared in pairs.
+2. Documents with equal sets are one node from here on.  Nodes whose prefixes have too few
+   shingles in common with any others are done with.
+3. The others' prefixes are chosen anew, by frequencies among themselves.  Where nodes share
+   a shingle, each is compared with one of them, and with others for other shingles, which
+   joins groups of near copies by a linear number of comparisons.
+4. Nodes that share a shingle and are still in different components are compared in pairs.
 
 Words are runs without white space, with A-Z lower-cased.  A text of fewer than five words
 has one shingle, the whole; one without words has none and is a copy of nothing.  Shingles
@@ -38,10 +39,19 @@ SHINGLE = 5
 COUNTERS = 1 << 21
 PART = 1 << 15
 
-#: Longest extension of a prefix, and the cost of comparing two sets against that of one
-#: entry in a group.
-MOST_MATCHES = 8
-COMPARISON = 8
+#: How much a prefix may be extended beyond the least, and the cost of comparing two sets
+#: against that of one entry in a group.
+EXTENSIONS = 4
+COMPARISON = 1
+
+#: Nodes that each member of a large group of near copies is compared with at first.
+CENTRES = 8
+
+#: Of so many shingles in a set, the first prefixes ask for one common one.
+MATCH_EVERY = 12
+
+#: Prefix shingles sorted at a time, and in each bucket of the join on average.
+CHUNK = 1 << 20
 
 
 def least_overlap(n):
@@ -49,6 +59,13 @@ def least_overlap(n):
     return (4 * n + 4) // 5
 
 
+def least_matches(n):
+    """The least number of prefix shingles that a set of n must share.
+
+    More than one, as a few phrases are common to texts that are no copies."""
+    return 1 + n // MATCH_EVERY
+
+
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text in order of text and hash, and the text of each."""
     words = split_words(texts, NOT_SPACE)
@@ -67,18 +84,29 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return shingle[new], text[new]
 
 
+def _read_sets(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Slices of rows with a text, or with the shingles of one, and their sets."""
+    if "text" in batch.schema.names:
+        for part in slices(batch.column("text")):
+            rows = batch.slice(*part)
+            yield rows, *shingle_sets(rows.column("text"))
+    else:
+        lists = batch.column("shingles")
+        yield batch, lists.flatten().to_numpy().view(np.uint64), np.repeat(
+            np.arange(len(lists)), lists.value_lengths().to_numpy())
+
+
 def estimate_frequencies(docs: DataFrame) -> np.ndarray:
-    """log2 of the number of documents that hold the shingles of each counter.
+    """log2 of the number of rows that hold the shingles of each counter.
 
     A table of fixed size, summed up by Spark from one table a task.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = np.zeros(COUNTERS, np.uint32)
+        counters = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            for part in slices(batch.column("text")):
-                shingles, _ = shingle_sets(batch.column("text").slice(*part))
-                counters += np.bincount((shingles % np.uint64(COUNTERS)).astype(np.int64),
-                                        minlength=COUNTERS).astype(np.uint32)
+            for _, shingles, _ in _read_sets(batch):
+                counters += np.bincount((shingles % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        counters = np.minimum(counters, 0xFFFF).astype(np.uint16)
         parts = [counters[i:i + PART].tobytes() for i in range(0, COUNTERS, PART)]
         yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts)],
                                          ["part", "counts"])
@@ -87,12 +115,12 @@ def estimate_frequencies(docs: DataFrame) -> np.ndarray:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist()):
-                totals[part] = totals.get(part, 0) + np.frombuffer(counts, np.uint32).astype(np.uint64)
+                totals[part] = totals.get(part, 0) + np.frombuffer(counts, np.uint16).astype(np.uint64)
         levels = [np.log2(x + np.uint64(1)).astype(np.uint8).tobytes() for x in totals.values()]
         yield pa.RecordBatch.from_arrays([pa.array(totals, pa.int32()), pa.array(levels, pa.binary())],
                                          ["part", "levels"])
 
-    rows = (docs.select("text").mapInArrow(count, "part int, counts binary").repartition("part")
+    rows = (docs.mapInArrow(count, "part int, counts binary").repartition("part")
             .mapInArrow(add, "part int, levels binary").collect())
     out = np.zeros(COUNTERS, np.uint8)
     for row in rows:
@@ -100,9 +128,9 @@ def estimate_frequencies(docs: DataFrame) -> np.ndarray:
     return out
 
 
-def choose_prefixes(shingles: np.ndarray, text: np.ndarray, rows: int, levels: np.ndarray):
+def choose_prefixes(shingles: np.ndarray, text: np.ndarray, rows: int, levels: np.ndarray, screen: bool):
     """Reorder each text's shingles, rare ones first; how many form its prefix, and how many
-    of them a similar set must share."""
+    of them a similar set must share.  screen: ask for least_matches at least, else for one."""
     level = levels[(shingles % np.uint64(COUNTERS)).astype(np.int64)]
     order = np.lexsort((shingles, level, text))
     shingles, level = shingles[order], level[order]
@@ -112,9 +140,10 @@ def choose_prefixes(shingles: np.ndarray, text: np.ndarray, rows: int, levels: n
     # Documents beyond those that a counter has by chance.
     others = np.where(level > usual + 1, np.exp2(level.astype(np.float64)), 0)
     total = np.concatenate(([0], np.cumsum(others)))
-    matches = np.ones(rows, np.int64)
+    fewest = least_matches(n) if screen else np.ones(rows, np.int64)
+    matches = fewest
     least = np.full(rows, np.inf)
-    for m in range(1, MOST_MATCHES + 1):
+    for m in (fewest + i for i in range(EXTENSIONS)):
         possible = least_overlap(n) >= m
         entries = total[first + np.where(possible, n - least_overlap(n) + m, 0)] - total[first]
         cost = np.where(possible, entries * (1 + COMPARISON / m), np.inf)
@@ -129,52 +158,113 @@ def _set_ids(shingles: np.ndarray, n: np.ndarray, first: np.ndarray) -> np.ndarr
     return mix((total[first + n] - total[first]) ^ n.astype(np.uint64)).view(np.int64)
 
 
-def describe_sets(docs: DataFrame, levels: np.ndarray) -> DataFrame:
-    """(doc_id, text_hash, node, n, matches, prefix) of every document; an empty set's node is null."""
-    sent = docs.sparkSession.sparkContext.broadcast(levels)
-
+def describe_sets(docs: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, node, n) of every document; an empty set's node is null."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column("text")):
-                rows = batch.slice(*part)
-                shingles, text = shingle_sets(rows.column("text"))
-                shingles, n, first, length, matches = choose_prefixes(
-                    shingles, text, rows.num_rows, sent.value)
-                ends = np.concatenate(([0], np.cumsum(length)))
-                take = np.arange(ends[-1]) + np.repeat(first - ends[:-1], length)
-                nodes = pa.array(_set_ids(shingles, n, first), pa.int64(), mask=n == 0)
-                prefix = pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(shingles[take].view(np.int64)))
+            for rows, shingles, text in _read_sets(batch):
+                n = np.bincount(text, minlength=rows.num_rows)
+                nodes = pa.array(_set_ids(shingles, n, np.cumsum(n) - n), pa.int64(), mask=n == 0)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), rows.column("text_hash"), nodes, pa.array(n),
-                     pa.array(matches.astype(np.int32)), prefix],
-                    ["doc_id", "text_hash", "node", "n", "matches", "prefix"])
+                    [rows.column("doc_id"), rows.column("text_hash"), nodes, pa.array(n)],
+                    ["doc_id", "text_hash", "node", "n"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
-        run, f"doc_id {kind}, text_hash bigint, node bigint, n bigint, matches int, prefix array<bigint>")
+        run, f"doc_id {kind}, text_hash bigint, node bigint, n bigint")
+
+
+def _distinct(shingle: np.ndarray, node: np.ndarray, known: np.ndarray):
+    """Entries sorted, without repeats, and which of them begin a shingle and share it."""
+    order = np.lexsort((~known, node, shingle))
+    shingle, node, known = shingle[order], node[order], known[order]
+    new = np.ones(len(node), bool)
+    new[1:] = (shingle[1:] != shingle[:-1]) | (node[1:] != node[:-1])
+    shingle, node, known = shingle[new], node[new], known[new]
+    begins = np.ones(len(node), bool)
+    begins[1:] = shingle[1:] != shingle[:-1]
+    shared = ~begins
+    shared[:-1] |= ~begins[1:]
+    return shingle, node, known | shared, begins
+
+
+def count_matches(sets: DataFrame, levels: np.ndarray) -> DataFrame:
+    """(node, matches): how many prefix shingles a set similar to each must share."""
+    sent = sets.sparkSession.sparkContext.broadcast(levels)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, shingles, text in _read_sets(batch):
+                *_, matches = choose_prefixes(shingles, text, rows.num_rows, sent.value, False)
+                yield pa.RecordBatch.from_arrays([rows.column("node"), pa.array(matches)], ["node", "matches"])
+
+    return sets.mapInArrow(run, "node bigint, matches bigint")
 
 
-def _in_company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by shingle and node, one for each node whose shingle has another too.
+def shared_shingles(docs: DataFrame, levels: np.ndarray, buckets: int, screen: bool) -> DataFrame:
+    """(shingle, node): the prefix shingles that two nodes or more have in their prefixes.
 
-    The last row waits for the next batch, so memory doesn't grow with a shingle's rows.
+    Entries travel packed, as one row for each chunk of a task and bucket of shingles.  Of
+    the nodes that share a shingle within a chunk, one goes to the shingle's bucket to tell
+    the others of it; the rest are known to share it and go to any bucket.  So a shingle
+    that a large part of all documents has doesn't gather in one task.
     """
-    shingle, node, known = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
-    for batch in batches:
-        shingle = np.concatenate((shingle, batch.column("shingle").to_numpy()))
-        node = np.concatenate((node, batch.column("node").to_numpy()))
-        known = np.concatenate((known, np.zeros(len(node) - len(known), bool)))
-        new = np.ones(len(node), bool)
-        new[1:] = (shingle[1:] != shingle[:-1]) | (node[1:] != node[:-1])
-        shingle, node, known = shingle[new], node[new], known[new]
-        other = shingle[1:] == shingle[:-1]
-        known[1:] |= other
-        known[:-1] |= other
-        done = known[:-1]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(shingle[:-1][done]), pa.array(node[:-1][done])], ["shingle", "node"])
-        shingle, node, known = shingle[-1:], node[-1:], known[-1:]
-    yield pa.RecordBatch.from_arrays([pa.array(shingle[known]), pa.array(node[known])], ["shingle", "node"])
+    sent = docs.sparkSession.sparkContext.broadcast(levels)
+    names = ["bucket", "shingles", "nodes", "places", "known"]
+
+    def packed(shingle: np.ndarray, node: np.ndarray) -> pa.RecordBatch:
+        shingle, node, known, begins = _distinct(shingle, node, np.zeros(len(node), bool))
+        nodes, place = np.unique(node, return_inverse=True)
+        bucket = np.where(begins, mix(shingle), mix(node.view(np.uint64))) % np.uint64(buckets)
+        order = np.argsort(bucket, kind="stable")
+        cuts = np.flatnonzero(np.diff(bucket[order])) + 1
+        rows = []
+        for own in np.split(order, cuts):
+            used, at = np.unique(place[own], return_inverse=True)
+            rows.append((int(bucket[own[0]]), shingle[own].tobytes(), nodes[used].tobytes(),
+                         at.astype(np.uint32).tobytes(), known[own].tobytes()))
+        kinds = [pa.int32(), *[pa.binary()] * 4]
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for batch in batches:
+            for rows, shingles, text in _read_sets(batch):
+                shingles, n, first, length, _ = choose_prefixes(
+                    shingles, text, rows.num_rows, sent.value, screen)
+                ends = np.cumsum(length)
+                take = np.arange(length.sum()) + np.repeat(first - (ends - length), length)
+                waiting.append((shingles[take], np.repeat(_set_ids(shingles, n, first), length)))
+                size += len(take)
+                if size >= CHUNK:
+                    yield packed(*map(np.concatenate, zip(*waiting)))
+                    waiting, size = [], 0
+        if size:
+            yield packed(*map(np.concatenate, zip(*waiting)))
+
+    def unpacked(rows: list[dict]) -> pa.RecordBatch:
+        shingle = np.concatenate([np.frombuffer(x["shingles"], np.uint64) for x in rows])
+        node = np.concatenate([np.frombuffer(x["nodes"], np.int64)[np.frombuffer(x["places"], np.uint32)]
+                               for x in rows])
+        known = np.concatenate([np.frombuffer(x["known"], bool) for x in rows])
+        shingle, node, known, _ = _distinct(shingle, node, known)
+        return pa.RecordBatch.from_arrays([pa.array(shingle[known].view(np.int64)), pa.array(node[known])],
+                                          ["shingle", "node"])
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[dict] = []
+        for batch in batches:
+            for row in batch.to_pylist():
+                if waiting and waiting[0]["bucket"] != row["bucket"]:
+                    yield unpacked(waiting)
+                    waiting = []
+                waiting.append(row)
+        if waiting:
+            yield unpacked(waiting)
+
+    return (docs.mapInArrow(pack, "bucket int, shingles binary, nodes binary, places binary, known binary")
+            .repartition("bucket").sortWithinPartitions("bucket")
+            .mapInArrow(unpack, "shingle bigint, node bigint"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -194,22 +284,31 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     words; component_id is its least doc_id.  text_hash is the text's xxhash64.
     """
     docs = docs.select("doc_id", "text")
-    described = written(describe_sets(docs, estimate_frequencies(docs)), "shingle_sets")
+    texts = docs.select("text")
+    described = written(describe_sets(docs), "shingle_sets")
     nodes = written(described.where("node IS NOT NULL").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("matches").alias("matches")), "nodes")
-    held = written(
-        described.where("node IS NOT NULL").select(F.explode("prefix").alias("shingle"), "node")
-        .repartition("shingle").sortWithinPartitions("shingle", "node")
-        .mapInArrow(_in_company, "shingle bigint, node bigint"), "shared_shingles")
-
-    # Texts are read again for the nodes that have anything in common with another.
-    wanted = nodes.join(held.select("node").distinct(), "node").select(
-        F.col("node").alias("wanted"), F.col("doc_id").alias("id"))
+        F.min("doc_id").alias("doc_id"), F.first("n").alias("n")), "nodes")
+    buckets = 1 + (nodes.agg(F.sum("n")).first()[0] or 0) // (4 * CHUNK)
+    held = written(shared_shingles(texts, estimate_frequencies(texts), buckets, True), "shared_shingles").distinct()
+    # A partner may have four fifths of a set's shingles, and ask for as many fewer matches.
+    enough = 1 + F.floor(F.ceil(F.col("n") * 4 / 5) / MATCH_EVERY)
+    wanted = written(
+        held.groupBy("node").agg(F.count("*").alias("held")).join(nodes, "node").where(F.col("held") >= enough)
+        .select(F.col("node").alias("wanted"), F.col("doc_id").alias("id")), "wanted")
+
+    # Texts are read again for the few nodes that have so much in common with others.  Among
+    # these, frequencies are known better, so shorter prefixes do.
     again = docs.join(wanted, docs.doc_id.eqNullSafe(F.col("id"))).select("wanted", "text")
     sets = written(_full_sets(again), "full_sets")
-
-    least = held.groupBy("shingle").agg(F.min("node").alias("a"))
-    stars = held.join(least, "shingle").where("a <> node").select("a", F.col("node").alias("b")).distinct()
+    levels = estimate_frequencies(sets)
+    held = written(shared_shingles(sets, levels, buckets, False), "rare_shingles").distinct()
+
+    # The fewer shingles of a prefix are a node's own, the closer it is to all of its group.
+    common = held.groupBy("node").agg(F.count("*").alias("common"))
+    order = F.struct("common", F.xxhash64(F.pmod("shingle", F.lit(CENTRES)), "node"))
+    centres = held.join(common, "node").groupBy("shingle").agg(F.max_by("node", order).alias("centre"))
+    stars = held.join(centres, "shingle").where("centre <> node").select(
+        F.least("centre", "node").alias("a"), F.greatest("centre", "node").alias("b")).distinct()
     links = written(_similar(stars, sets), "links")
     found = components(links)
 
@@ -225,7 +324,7 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     shared = (across.join(one, ["shingle", "c1"]).join(two, ["shingle", "c2"])
               .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
               .groupBy("a", "b").agg(F.count("*").alias("common")))
-    need = nodes.select("node", "matches")
+    need = count_matches(sets, levels).distinct()
     pairs = (shared.join(need.toDF("a", "a_matches"), "a").join(need.toDF("b", "b_matches"), "b")
              .where(F.col("common") >= F.least("a_matches", "b_matches")).select("a", "b"))
     more = _similar(pairs.join(stars, ["a", "b"], "left_anti"), sets)
