@@ -86,7 +86,7 @@ WITH lines AS (
 )
 SELECT d.doc_id, d.source,
        array_to_string(list_filter(string_split(d.text, chr(10)),
-                                   x -> NOT coalesce(list_contains(s.lines, x), false)), chr(10)) AS text,
-       coalesce(len(list_filter(string_split(d.text, chr(10)), x -> list_contains(s.lines, x))), 0) AS n_dropped
+                                   lambda x: NOT coalesce(list_contains(s.lines, x), false)), chr(10)) AS text,
+       coalesce(len(list_filter(string_split(d.text, chr(10)), lambda x: list_contains(s.lines, x))), 0) AS n_dropped
 FROM documents d LEFT JOIN sites s ON d.source IS NOT DISTINCT FROM s.source
 """
