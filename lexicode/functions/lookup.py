@@ -102,7 +102,8 @@ def lookup_update(
     payload_names = [c for c in dictionary.columns if c not in on]
     right = dictionary.select(
         *dict_cols,
-        F.lit(0).alias(_SALT),
+        # Always 0, but not a constant, which the optimiser would take out of the join's keys.
+        F.pmod(F.xxhash64(*[F.col(dk) for dk in on]), F.lit(1)).cast("int").alias(_SALT),
         F.struct(*[F.col(c) for c in payload_names], F.lit(True).alias("__hit")).alias(_PAYLOAD),
     )
     salt = F.when(has_key, F.lit(0)).otherwise(spread).cast("int").alias(_SALT)

@@ -118,7 +118,7 @@ def approx_distinct_unmatched_values(study_organisations: DataFrame, study_locat
     for p in parts[1:]:
         values = values.unionByName(p)
     return values.groupBy("data_source_id", "domain").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("value", HLL_LG_K)).cast("long").alias("approx_distinct")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "value"), HLL_LG_K)).cast("long").alias("approx_distinct")
     )
 
 

@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SPONSOR, FUNDER, SPONSOR_AND_FUNDER = 54, 58, 112
+# A stretch of ids, numbered by one task at most, holds this many (as a power of two).
+RANK_STRETCH_BITS = 16
 
 
 def _candidates(so: DataFrame, studies: DataFrame) -> DataFrame:
@@ -117,26 +119,25 @@ def merge_sponsor_funder_roles(so: DataFrame, studies: DataFrame) -> DataFrame:
     return _apply(so, _actions(so, studies, ["id", "name"]))
 
 
-def rank_within(df: DataFrame, group: list[str], order: str, partitions: int) -> DataFrame:
+def rank_within(df: DataFrame, group: list[str], order: str) -> DataFrame:
     """``__rank``: 1-based position of each row by ``order`` within its ``group``.
 
-    The rows are range-partitioned on (group, order), so one large group is
-    spread over many tasks in order; each task numbers its rows locally and
-    adds the number of rows of the same group in earlier tasks, taken from a
-    count table with one row per (group, task).  No group has to meet in one
-    task.  ``group`` must identify groups with no NULL-ambiguity (a single
-    non-NULL key column).
+    ``order`` must be a unique whole number.  Its values are cut into stretches
+    of 2 ** ``RANK_STRETCH_BITS``; each row is numbered within its group and stretch, and
+    the group's rows in earlier stretches are added from a count table.  So no
+    group has to meet in one task, and the stretch, being computed from the row
+    itself, is the same wherever it is used.  ``group`` must identify groups
+    with no NULL-ambiguity (a single non-NULL key column).
     """
-    ranged = df.repartitionByRange(partitions, *group, order).withColumn(
-        "__pid", F.spark_partition_id())
-    counts = ranged.groupBy(*group, "__pid").agg(F.count(F.lit(1)).alias("__c"))
-    before = Window.partitionBy(*group).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*group, "__pid",
+    placed = df.withColumn("__stretch", F.shiftright(F.col(order).cast("long"), RANK_STRETCH_BITS))
+    counts = placed.groupBy(*group, "__stretch").agg(F.count(F.lit(1)).alias("__c"))
+    before = Window.partitionBy(*group).orderBy("__stretch").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*group, "__stretch",
                             F.coalesce(F.sum("__c").over(before), F.lit(0)).alias("__off"))
-    local = ranged.withColumn(
-        "__local", F.row_number().over(Window.partitionBy(*group, "__pid").orderBy(order)))
-    return local.join(offsets, [*group, "__pid"]).withColumn(
-        "__rank", F.col("__off") + F.col("__local")).drop("__pid", "__off", "__local")
+    local = placed.withColumn(
+        "__local", F.row_number().over(Window.partitionBy(*group, "__stretch").orderBy(order)))
+    return local.join(offsets, [*group, "__stretch"]).withColumn(
+        "__rank", F.col("__off") + F.col("__local")).drop("__stretch", "__off", "__local")
 
 
 def merge_roles_to_fixpoint(so: DataFrame, studies: DataFrame) -> DataFrame:
@@ -158,11 +159,9 @@ def merge_roles_to_fixpoint(so: DataFrame, studies: DataFrame) -> DataFrame:
         .agg(F.least(F.count_if(role == SPONSOR), F.count_if(role == FUNDER)).alias("__k"))
         .filter(F.col("__k") > 0)
     )
-    partitions = int(so.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     qualifying = cand.join(k, "__group").select("id", "__group", "contrib_type_id", "__k")
     ranked = rank_within(qualifying.withColumn("__part", F.concat_ws(
-        "|", F.col("contrib_type_id").cast("string"), F.col("__group"))), ["__part"], "id",
-        partitions)
+        "|", F.col("contrib_type_id").cast("string"), F.col("__group"))), ["__part"], "id")
     actions = ranked.filter(F.col("__rank") <= F.col("__k")).select(
         "id", (role == SPONSOR).alias("__promote")
     )

@@ -542,7 +542,7 @@ ALL_SOURCES = (301001, 301002, 301003, 301004, 309001)
 
 
 def code_many_sources(spark, tables_dir, sources=ALL_SOURCES, scopes=None, run_ts=None,
-                      out_root: str | None = None, invocation: str = "default") -> DataFrame:
+                      out_root: str | None = None, invocation: str | None = None) -> DataFrame:
     """Validate the request, then code each source in turn; returns the coding events."""
 
     return runs.code_many_sources(spark, tables_dir, _out(spark, out_root), list(sources),

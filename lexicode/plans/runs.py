@@ -17,6 +17,7 @@ names.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -455,13 +456,15 @@ def validate_request(sources, scopes: Scopes) -> None:
 
 def code_many_sources(spark: SparkSession, tables_dir: str, out_root: str, sources,
                       scopes: Scopes = Scopes(), run_ts: dt.datetime | None = None,
-                      invocation: str = "default") -> DataFrame:
+                      invocation: str | None = None) -> DataFrame:
     """Code each listed source in turn; returns this invocation's coding events.
 
-    A restart with the same ``invocation`` skips the list positions that
-    already have an event and resumes with the first that has none.
+    Each call is an invocation of its own unless it names one.  A restart with
+    the same ``invocation`` skips the list positions that already have an event
+    and resumes with the first that has none.
     """
     validate_request(sources, scopes)
+    invocation = invocation or uuid.uuid4().hex
     store = RunStore(spark, out_root)
     done = {
         r["position"]
