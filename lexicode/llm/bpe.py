@@ -36,7 +36,7 @@ SPACES = re.compile(r"\s ")
 CUT = re.compile(r"(?<=\S) ")
 
 #: Pieces or words whose ids a worker remembers; it forgets all when it has so many.
-REMEMBERED = 250_000
+REMEMBERED = 200_000
 
 #: Later than every merge.
 NEVER = 1 << 40
@@ -119,8 +119,6 @@ class Encoder:
             self.shorter[i] = next((ids[token[:n]] for n in range(len(token) - 1, 0, -1)
                                     if token[:n] in ids), -1)
         self.automaton.make_automaton()
-        self.left_edges = [self._edges(i, 0) for i in range(len(self.size))]
-        self.right_edges = [self._edges(i, 1) for i in range(len(self.size))]
         self.fits: dict[tuple[int, int], bool] = Remembered(self.compatible)
         self.known_pieces: dict[str, bytes] = Remembered(self.encode_piece)
         self.known_words: dict[str, bytes] = Remembered(lambda x: self.encode_word(" " + x))
@@ -142,9 +140,12 @@ class Encoder:
         """No merge joins the two.  One would if it came while both of its parts exist; of
         two equal merges that overlap, the one further left comes first."""
         left, right = pair
-        return left < 0 or not any(
+        if left < 0:
+            return True
+        starts = self._edges(right, 0)
+        return not any(
             self.merges[a, b] < a_ends and self.merges[a, b] <= b_ends
-            for a, a_ends in self.right_edges[left] for b, b_ends in self.left_edges[right]
+            for a, a_ends in self._edges(left, 1) for b, b_ends in starts
             if (a, b) in self.merges
         )
 
