@@ -14,7 +14,7 @@ table keeps its partitioning and no fact row is shuffled.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -125,6 +125,28 @@ def code_data_objects(df, org_vocab, run_ts, scope: Scope = UNCODED, hit_flags=N
     return code_organisation_names(df, DATA_OBJECTS, org_vocab, run_ts, scope, hit_flags)
 
 
+def code_organisation_mentions(study_identifiers, mentions, org_vocab, run_ts, scope: Scope = UNCODED):
+    """Code the organisations of study identifiers and of the tables gathered in ``mentions``.
+
+    Object instances have no ROR id to set, so theirs stays as it is.  All rows
+    come back with the same columns, and ``source_table`` naming their table.
+    """
+    instance = F.coalesce(F.col("source_table") == "object_instances", F.lit(False))
+    parts = [
+        (study_identifiers.withColumn("source_table", F.lit("study_identifiers")), STUDY_IDENTIFIERS),
+        (mentions.filter(~instance), STUDY_PEOPLE),
+        (mentions.filter(instance), replace(STUDY_PEOPLE, ror=None)),
+    ]
+    out = None
+    for rows, cols in parts:
+        ror = cols.ror or "organisation_ror_id"
+        coded = code_organisation_names(rows, cols, org_vocab, run_ts, scope).select(
+            "source_table", "id", "data_source_id", F.col(cols.name).alias("org_name"),
+            F.col(cols.id).alias("org_id"), F.col(ror).alias("org_ror_id"), "coded_on")
+        out = coded if out is None else out.unionByName(coded)
+    return out
+
+
 # Reference SQL of the organisation coding steps, for DuckDB over the same
 # tables.  ``$run_ts`` is replaced by a timestamp literal.
 _ALIAS_KEYS_SQL = """
@@ -206,3 +228,26 @@ FROM step1 d LEFT JOIN orgs o ON d.managing_org_id = o.id
 
 CODE_DATA_OBJECTS_SQL = _DATA_OBJECTS_TEMPLATE.format(guard="d.coded_on IS NULL")
 RECODE_DATA_OBJECTS_ALL_SQL = _DATA_OBJECTS_TEMPLATE.format(guard="TRUE")
+
+CODE_ORGANISATION_MENTIONS_SQL = """
+WITH """ + _ALIAS_KEYS_SQL + """,
+named AS (
+  SELECT 'study_identifiers' AS source_table, id, data_source_id, source AS org_name, source_id AS org_id,
+         source_ror_id AS org_ror_id, coded_on, true AS replaces FROM study_identifiers
+  UNION ALL
+  SELECT source_table, id, data_source_id, organisation_name, organisation_id, organisation_ror_id,
+         coded_on, false FROM organisation_mentions
+),
+step1 AS (
+  SELECT n.* REPLACE (CASE WHEN n.coded_on IS NULL AND a.org_id IS NOT NULL AND (n.replaces OR n.org_id IS NULL)
+                           THEN a.org_id ELSE n.org_id END AS org_id)
+  FROM named n LEFT JOIN alias_keys a ON lower(n.org_name) = a.k
+)
+SELECT s.source_table, s.id, s.data_source_id,
+       CASE WHEN s.coded_on IS NULL AND o.id IS NOT NULL THEN o.default_name ELSE s.org_name END AS org_name,
+       s.org_id,
+       CASE WHEN s.coded_on IS NULL AND o.id IS NOT NULL AND s.source_table IS DISTINCT FROM 'object_instances'
+            THEN o.ror_id ELSE s.org_ror_id END AS org_ror_id,
+       CASE WHEN s.coded_on IS NULL AND o.id IS NOT NULL THEN $run_ts ELSE s.coded_on END AS coded_on
+FROM step1 s LEFT JOIN orgs o ON s.org_id = o.id
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexicode import schemas
 from lexicode.functions.scope import ALL, UNCODED, test_subset
@@ -127,6 +128,32 @@ def recode_data_objects_all(spark, tables_dir, run_ts=None) -> DataFrame:
 
 # Review queues and coverage ----------------------------------------------------
 
+def code_object_identifiers(spark, tables_dir, run_ts=None) -> DataFrame:
+    """Publishers' identifiers get the article's publisher, all others an organisation by name."""
+    src = _src(spark, tables_dir)
+    ts = run_timestamp(run_ts, whole_seconds=True)
+    journals = code_journal_publishers(spark, tables_dir, run_ts)
+    published = publishers.propagate_publisher_to_identifiers(src.read("object_identifiers"), journals, ts)
+    return orgs.code_organisation_names(published, orgs.OBJECT_IDENTIFIERS, _org_vocab(src), ts)
+
+
+def code_organisation_mentions(spark, tables_dir, run_ts=None) -> DataFrame:
+    """Organisations named in study identifiers, people, object organisations and instances."""
+    src = _src(spark, tables_dir)
+    return orgs.code_organisation_mentions(
+        src.read("study_identifiers"), src.read("organisation_mentions"), _org_vocab(src), run_timestamp(run_ts))
+
+
+def unmatched_organisation_mentions(spark, tables_dir, run_ts=None) -> DataFrame:
+    """Review queue of the names that both jobs above leave without an organisation."""
+    identifiers = code_object_identifiers(spark, tables_dir, run_ts).select(
+        "data_source_id", F.lit("object_identifiers").alias("source_table"),
+        F.col("source").alias("org_name"), F.col("source_id").alias("org_id"))
+    rows = code_organisation_mentions(spark, tables_dir, run_ts).select(*identifiers.columns)
+    return (rows.unionByName(identifiers).filter("org_id IS NULL AND org_name IS NOT NULL")
+            .groupBy("data_source_id", "source_table", "org_name").agg(F.count(F.lit(1)).alias("number_of")))
+
+
 def unmatched_study_organisations(spark, tables_dir) -> DataFrame:
     """Organisation review queue slice of study_organisations."""
     return reports.unmatched_study_organisations(_src(spark, tables_dir).read("study_organisations"))

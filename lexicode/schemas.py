@@ -55,6 +55,20 @@ JOURNAL_DETAILS = _struct(
     ("sd_oid", S), ("data_source_id", I), ("journal_nlm_id", S), ("journal_title", S),
     ("publisher_id", I), ("publisher", S), ("coded_on", TS),
 )
+STUDY_IDENTIFIERS = _struct(
+    ("id", L), ("data_source_id", I), ("sd_sid", S), ("identifier_type_id", I),
+    ("identifier_value", S), ("source", S), ("source_id", I), ("source_ror_id", S), ("coded_on", TS),
+)
+OBJECT_IDENTIFIERS = _struct(
+    ("id", L), ("data_source_id", I), ("sd_oid", S), ("identifier_type_id", I),
+    ("identifier_value", S), ("source", S), ("source_id", I), ("source_ror_id", S), ("coded_on", TS),
+)
+# The rows of four tables that name an organisation; source_table says which.
+ORGANISATION_MENTIONS = _struct(
+    ("id", L), ("data_source_id", I), ("source_table", S), ("sd_id", S), ("contrib_type_id", I),
+    ("person_full_name", S), ("organisation_id", I), ("organisation_name", S),
+    ("organisation_ror_id", S), ("coded_on", TS),
+)
 
 # Controlled vocabularies.
 ORGANISATIONS = _struct(("id", I), ("default_name", S), ("ror_id", S), ("sites", T.ArrayType(SITE)))
@@ -66,6 +80,9 @@ CODE_LOOKUPS = _struct(("vocabulary", S), ("entry", S), ("entry_type_id", I), ("
 PERIODICALS = _struct(("nlm_unique_id", S), ("publisher_id", I), ("publisher", S), ("title", S))
 
 DECLARED: dict[str, T.StructType] = {
+    "study_identifiers": STUDY_IDENTIFIERS,
+    "object_identifiers": OBJECT_IDENTIFIERS,
+    "organisation_mentions": ORGANISATION_MENTIONS,
     "studies": STUDIES,
     "study_organisations": STUDY_ORGANISATIONS,
     "study_locations": STUDY_LOCATIONS,

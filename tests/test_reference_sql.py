@@ -68,6 +68,7 @@ CASES = [
     ("stamp_object_ledger", audit.STAMP_OBJECT_LEDGER_SQL),
     ("coding_event_summary", audit.CODING_EVENT_SUMMARY_SQL),
     ("org_review_queue", reports.ORG_REVIEW_QUEUE_SQL),
+    ("code_organisation_mentions", organisations.CODE_ORGANISATION_MENTIONS_SQL),
     ("replace_review_slice", reports.REPLACE_REVIEW_SLICE_SQL),
 ]
 
