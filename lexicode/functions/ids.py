@@ -26,11 +26,11 @@ DEFAULT_BUCKETS = 1024
 
 
 def number_rows(df: DataFrame, order: Sequence[str] | None, start: int, id_col: str = "id",
-                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                buckets: int = DEFAULT_BUCKETS, most: int | None = None) -> DataFrame:
     """Add ``id_col`` numbering the rows ``start, start + 1, ...``.
 
     ``order`` (default: every column) fixes the numbering within a bucket; rows
-    equal in all of it are interchangeable.
+    equal in all of it are interchangeable.  With more than ``most`` rows the job fails.
     """
     order = list(order or df.columns)
     keyed = df.withColumn(
@@ -51,6 +51,8 @@ def number_rows(df: DataFrame, order: Sequence[str] | None, start: int, id_col:
         ).alias("__offset"),
     )
     out = ranked.join(F.broadcast(offsets), "__bucket", "inner")
-    return out.withColumn(
-        id_col, (F.lit(start) + F.col("__offset") + F.col("__rn") - F.lit(1)).cast("long")
-    ).drop("__bucket", "__rn", "__offset")
+    rank = F.col("__offset") + F.col("__rn") - F.lit(1)
+    if most is not None:
+        rank = F.when(rank < most, rank).otherwise(
+            F.raise_error(F.lit(f"more than {most} new rows to number")).cast("long"))
+    return out.withColumn(id_col, (F.lit(start) + rank).cast("long")).drop("__bucket", "__rn", "__offset")

@@ -40,10 +40,14 @@ BIBLIOGRAPHIC_SOURCES = (309001,)
 
 DOMAINS = ("organisations", "locations", "topics", "conditions", "publishers")
 
-# New rows of a run take ids from a range of their own: event id times 2**40,
-# split rows in the upper half of it.  Input ids must stay below 2**40.
+# New rows of a run take ids from a range of their own: the run's number times
+# 2**40, split rows in the upper half of it.  Test runs use up a number too.  A
+# run fails if a row already has an id in its range or beyond, or a half is full.
 ID_RANGE_BITS = 40
 
+# What a condition row keeps of where it came from, over all later runs.
+ORIGINS = {"origin_id": "long", "position": "int", "origin_topic_id": "long"}
+
 
 @dataclass(frozen=True)
 class SourceProfile:
@@ -168,7 +172,8 @@ def _read_source_tables(src, store: RunStore, prof: SourceProfile):
     tables = {}
     for t in prof.tables:
         path, filtered = where[t]
-        df = store.read_path(path, schemas.DECLARED[t])
+        df = store.read_path(path, schemas.DECLARED[t],
+                             tuple(ORIGINS) if t == "study_conditions" else ())
         tables[t] = df.filter(F.col("data_source_id") == prof.data_source_id) if filtered else df
     return tables, where
 
@@ -181,22 +186,39 @@ def _scope(level: int, scopes: Scopes, keys: DataFrame | None, key_col: str) ->
     return from_level(level)
 
 
-def _condition_table(coded: DataFrame, event_id: int) -> DataFrame:
+def _with_origins(sc: DataFrame, run_number: int) -> DataFrame:
+    """Conditions with what earlier runs recorded of their origin, else NULL.
+
+    ``origin_id`` and ``position`` wait as ``first_origin_id`` and ``first_position``
+    while the split step makes its own.
+    """
+    base = F.lit(run_number << ID_RANGE_BITS)
+    for name, kind in ORIGINS.items():
+        if name not in sc.columns:
+            sc = sc.withColumn(name, F.lit(None).cast(kind))
+    return sc.withColumnsRenamed({"origin_id": "first_origin_id", "position": "first_position"}).withColumn(
+        "id", F.when(F.col("id") < base, F.col("id")).otherwise(
+            F.raise_error(F.lit("a condition id lies in the range of new rows")).cast("long")))
+
+
+def _condition_table(coded: DataFrame, run_number: int) -> DataFrame:
     """Conditions as written: rows split from a compound code under new ids.
 
     ``coded`` is the split output (``origin_id``, ``position``); unsplit rows
-    keep their id.
+    keep their id, and the origin and position that an earlier split gave them.
+    A row split again keeps its first origin.
     """
-    base = event_id << ID_RANGE_BITS
+    half = 1 << (ID_RANGE_BITS - 1)
     cols = [c for c in schemas.STUDY_CONDITIONS.names if c != "id"]
-    extra = ["origin_id", "position", "origin_topic_id"]
+    origin = F.coalesce("first_origin_id", "origin_id").alias("origin_id")
     whole = coded.filter(F.col("position") == 0).select(
-        F.col("origin_id").alias("id"), *cols, *extra
+        F.col("origin_id").alias("id"), *cols, origin,
+        F.coalesce("first_position", "position").alias("position"), "origin_topic_id",
     )
     split = number_rows(
-        coded.filter(F.col("position") > 0).select(*cols, *extra), None,
-        base + (1 << (ID_RANGE_BITS - 1)),
-    ).select("id", *cols, *extra)
+        coded.filter(F.col("position") > 0).select(*cols, origin, "position", "origin_topic_id"),
+        None, (run_number << ID_RANGE_BITS) + half, most=half,
+    ).select(*whole.columns)
     return whole.unionByName(split)
 
 
@@ -208,14 +230,14 @@ def _unsplit(sc: DataFrame) -> DataFrame:
     )
 
 
-def _moved_as_conditions(moved: DataFrame, event_id: int) -> DataFrame:
-    """Topic rows moved to conditions, numbered from the event's id range."""
-    numbered = number_rows(moved, None, event_id << ID_RANGE_BITS)
+def _moved_as_conditions(moved: DataFrame, run_number: int) -> DataFrame:
+    """Topic rows moved to conditions, numbered from the run's id range."""
+    numbered = number_rows(moved, None, run_number << ID_RANGE_BITS, most=1 << (ID_RANGE_BITS - 1))
     return numbered.select(*schemas.STUDY_CONDITIONS.names, "origin_topic_id")
 
 
 def code_study_tables(t: dict[str, DataFrame], v: Vocabularies, scopes: Scopes, run_ts,
-                      event_id: int, test_keys: dict | None = None) -> RunResult:
+                      run_number: int, test_keys: dict | None = None) -> RunResult:
     """Code one study registry's tables; returns the coded tables (not yet written)."""
     ts = run_timestamp(run_ts)
     tk = test_keys or {}
@@ -239,9 +261,9 @@ def code_study_tables(t: dict[str, DataFrame], v: Vocabularies, scopes: Scopes,
     if topic_scope is not None:
         st, moved = topics.process_topics(st, v.topics, ts, topic_scope, move_conditions=True)
     res.counters["num_topics_to_match"] = topic_scope is not None
-    sc = t["study_conditions"].withColumn("origin_topic_id", F.lit(None).cast("long"))
+    sc = _with_origins(t["study_conditions"], run_number)
     if moved is not None:
-        sc = sc.unionByName(_moved_as_conditions(moved, event_id))
+        sc = sc.unionByName(_moved_as_conditions(moved, run_number), allowMissingColumns=True)
     cond_scope = _scope(scopes.conditions, scopes, tk.get("sd_sid"), "sd_sid")
     if cond_scope is not None:
         sc = conditions.process_conditions(sc, v.conditions, ts, cond_scope)
@@ -400,9 +422,10 @@ def code_source(spark: SparkSession, tables_dir: str, out_root: str, data_source
 def _run(spark, src, store, prof, tables, where, v, scopes, run_ts, event_id, started,
          invocation, position) -> DataFrame:
     data_source_id = prof.data_source_id
+    run_number = audit.FIRST_EVENT_ID + store.commit_count()
     test_keys = _test_keys(src, prof) if scopes.test_subset else None
     if prof.source_type == "study":
-        res = code_study_tables(tables, v, scopes, run_ts, event_id, test_keys)
+        res = code_study_tables(tables, v, scopes, run_ts, run_number, test_keys)
     else:
         res = code_object_tables(tables, v, scopes, run_ts, test_keys)
 
@@ -416,7 +439,7 @@ def _run(spark, src, store, prof, tables, where, v, scopes, run_ts, event_id, st
     # Tables no step changed are referenced where they are, unless their home
     # cannot be referenced by path (e.g. a database), in which case they are copied.
     to_write = {
-        name: _condition_table(df, event_id) if name == "study_conditions" else df
+        name: _condition_table(df, run_number) if name == "study_conditions" else df
         for name, df in res.tables.items()
     }
     for name in prof.tables:

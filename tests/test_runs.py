@@ -1,6 +1,7 @@
 """Whole coding runs: outputs, event numbering, restarts and request validation."""
 
 import tempfile
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -159,3 +160,31 @@ def test_run_counters_agree_with_standalone_jobs(spark, out_root):
     assert ev.num_countries_to_match == reports.unmatched_location_countries(sites).count()
     assert ev.num_cities_to_match == reports.unmatched_cities(sites).count()
     assert ev.num_topics_to_match == reports.unmatched_topics(topics_left).count()
+
+
+def test_condition_ids_stay_unique_and_origins_last(spark, out_root):
+    from lexicode import schemas
+
+    d, sources = data_dir("sf0.001"), [301001, 301002]
+    scopes = runs.Scopes(organisations=0, locations=0)
+    runs.code_source(spark, d, out_root, 301001, replace(scopes, test_subset=True))
+    store = RunStore(spark, out_root)
+    origins = []
+    for coded in (sources, sources[:1]):
+        jobs.code_many_sources(spark, d, coded, scopes=scopes, out_root=out_root)
+        rows = [r for _, attempt in store.latest_attempts()
+                for r in spark.read.parquet(f"{attempt}/tables/study_conditions").collect()]
+        assert len({r.id for r in rows}) == len(rows)
+        origins.append({(r.id, r.origin_id, r.position, r.origin_topic_id) for r in rows})
+    assert {o for o in origins[0] if o[2] or o[3]} <= origins[1]
+    assert any(o[2] for o in origins[0]) and any(o[3] for o in origins[0])
+    assert store.current_table("study_conditions", schemas.STUDY_CONDITIONS).count() == len(rows)
+
+
+def test_numbering_fails_beyond_its_range(spark):
+    from lexicode.functions.ids import number_rows
+
+    rows = spark.range(5).withColumnRenamed("id", "n")
+    assert number_rows(rows, None, 7, most=5).agg(F.max("id")).first()[0] == 11
+    with pytest.raises(Exception, match="more than 4 new rows"):
+        number_rows(rows, None, 7, most=4).collect()
