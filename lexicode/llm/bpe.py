@@ -26,7 +26,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexicode.llm.batches import made_once, slices
+from lexicode.llm.batches import made_once, slices, unused
 
 #: Contractions, then letters, digits or other signs with a space before them, then white space.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -221,20 +221,6 @@ class Decoder:
                         pa.string())
 
 
-def encoder(spark: SparkSession, vocabulary: Vocabulary):
-    """A column function: text to its token ids."""
-    sent = spark.sparkContext.broadcast((vocabulary,))
-
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        tool = made_once(Encoder, sent)
-        parts = [tool.encode_all(texts.slice(*part).to_pylist()) for part in slices(texts)]
-        whole = pa.concat_arrays(parts) if parts else pa.array([], pa.large_list(pa.int32()))
-        return whole.cast(pa.list_(pa.int32()))
-
-    return encode
-
-
 def decoder(spark: SparkSession, vocabulary: Vocabulary):
     """A column function: token ids to text."""
     sent = spark.sparkContext.broadcast((vocabulary,))
@@ -249,6 +235,27 @@ def decoder(spark: SparkSession, vocabulary: Vocabulary):
     return decode
 
 
+def coder(spark: SparkSession, vocabulary: Vocabulary):
+    """A column function: text to its token ids and the text that they decode to.
+
+    One function, as Spark would encode a second time for a decoder that takes the ids.
+    """
+    sent = spark.sparkContext.broadcast((vocabulary,))
+    kind = pa.struct([("token_ids", pa.list_(pa.int32())), ("decoded_text", pa.string())])
+
+    @F.arrow_udf("token_ids array<int>, decoded_text string")
+    def code(texts: pa.Array) -> pa.Array:
+        to_ids, to_text = made_once(Encoder, sent), made_once(Decoder, sent)
+        parts = []
+        for part in slices(texts):
+            ids = to_ids.encode_all(texts.slice(*part).to_pylist())
+            parts.append(pa.StructArray.from_arrays(
+                [ids.cast(kind[0].type), to_text.decode_all(ids)], fields=list(kind)))
+        return pa.concat_arrays(parts) if parts else pa.array([], kind)
+
+    return code
+
+
 def ids_digest(ids: Column) -> Column:
     """SHA-256 of the ids in decimal, joined by commas."""
     return F.sha2(F.array_join(ids, ",").cast("binary"), 256)
@@ -256,9 +263,10 @@ def ids_digest(ids: Column) -> Column:
 
 def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """docs with token_ids and decoded_text; columns of these names are replaced."""
-    spark = docs.sparkSession
-    return (docs.withColumn("token_ids", encoder(spark, vocabulary)("text"))
-            .withColumn("decoded_text", decoder(spark, vocabulary)("token_ids")))
+    coded = unused(docs, "coded")
+    return (docs.withColumn(coded, coder(docs.sparkSession, vocabulary)("text"))
+            .withColumns({name: F.col(coded)[name] for name in ("token_ids", "decoded_text")})
+            .drop(coded))
 
 
 def token_digests(spark: SparkSession, tables: str) -> DataFrame:

@@ -123,7 +123,10 @@ def test_bpe_equals_the_tokenizers_library(spark):
     texts = ["".join(rng.choice("aab  \n\t'sédž中😀.,!1") for _ in range(rng.randrange(50))) for _ in range(300)]
     texts += ["", "a" * 3000, " " * 500, "x<|endoftext|>  <|endoftext|> y ", "it's  two   three\n four"]
     docs = documents(spark, texts)
-    for row in bpe.encode_and_decode(docs, bpe.default_vocabulary()).collect():
+    vocabulary = bpe.default_vocabulary()
+    coded = bpe.encode_and_decode(docs, vocabulary)
+    for row in coded.withColumn("again", bpe.decoder(spark, vocabulary)("token_ids")).collect():
+        assert row.again == row.decoded_text
         assert row.token_ids == library.encode(row.text or "", add_special_tokens=False).ids
         assert row.decoded_text == (row.text or "")
 
