@@ -16,7 +16,7 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import ahocorasick
@@ -36,7 +36,7 @@ SPACES = re.compile(r"\s ")
 CUT = re.compile(r"(?<=\S) ")
 
 #: Pieces or words whose ids a worker remembers; it forgets all when it has so many.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 
 #: Later than every merge.
 NEVER = 1 << 40
@@ -244,14 +244,13 @@ def coder(spark: SparkSession, vocabulary: Vocabulary):
     kind = pa.struct([("token_ids", pa.list_(pa.int32())), ("decoded_text", pa.string())])
 
     @F.arrow_udf("token_ids array<int>, decoded_text string")
-    def code(texts: pa.Array) -> pa.Array:
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         to_ids, to_text = made_once(Encoder, sent), made_once(Decoder, sent)
-        parts = []
-        for part in slices(texts):
-            ids = to_ids.encode_all(texts.slice(*part).to_pylist())
-            parts.append(pa.StructArray.from_arrays(
-                [ids.cast(kind[0].type), to_text.decode_all(ids)], fields=list(kind)))
-        return pa.concat_arrays(parts) if parts else pa.array([], kind)
+        for texts in batches:
+            for part in slices(texts):  # each goes back at once, so that a worker holds no more
+                ids = to_ids.encode_all(texts.slice(*part).to_pylist())
+                yield pa.StructArray.from_arrays(
+                    [ids.cast(kind[0].type), to_text.decode_all(ids)], fields=list(kind))
 
     return code
 
