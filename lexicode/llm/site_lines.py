@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from lexicode.llm.batches import unused, written
 
-#: A line is boilerplate on more than this share of a site's pages ...
-MAX_SHARE = 0.1
+#: A line is boilerplate on more than this share of a site's pages.  An article's own lines
+#: were on up to 0.1 % of a large site's pages, stock lines on 0.2 % to 13 % ...
+MAX_SHARE = 0.002
 #: ... if so many pages hold it; below that, a share says nothing.
 LEAST_PAGES = 5
 

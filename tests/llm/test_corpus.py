@@ -225,6 +225,12 @@ def test_site_lines(spark):
     assert got.count() == docs.count() and got.where("text IS NULL").count() == 1
 
 
+def test_stock_lines_on_few_pages_of_a_site(spark):
+    rows = [(f"own {i}, {i} words\n" + ("Sign up here" if i % 25 == 0 else f"end {i}"), "a") for i in range(200)]
+    got = site_lines.drop_boilerplate(spark.createDataFrame(rows, "text string, source string"), dropped="n")
+    assert {r.text for r in got.where("n > 0").collect()} == {f"own {i}, {i} words" for i in range(0, 200, 25)}
+
+
 def test_page_text(spark):
     page = ("<title>T</title><nav><li>Menu</nav><div class='ad'>Buy</div><article><h1>A &amp; B</h1><p>one <b>t</b>wo"
             "<br>three<p>four &lt;x&gt;<div id=comments><p>nice</div><script>if (a < b) '</p>'</script></article><footer>f</footer>")
