@@ -231,6 +231,19 @@ def test_stock_lines_on_few_pages_of_a_site(spark):
     assert {r.text for r in got.where("n > 0").collect()} == {f"own {i}, {i} words" for i in range(0, 200, 25)}
 
 
+def test_lines_of_near_copies_stay(spark):
+    rng = random.Random(11)
+    article = [made_up_words(rng, 12) for _ in range(12)]
+    rows = [(" ".join(made_up_words(rng, 30)) + f"\nMenu\npage {i}", "a") for i in range(60)]
+    for i in range(40):
+        own = [list(line) for line in article]
+        for _ in range(2):
+            rng.choice(own)[rng.randrange(12)] = f"changed{i}"
+        rows.append((".\n".join(map(" ".join, own)) + "\nMenu", "a"))
+    got = site_lines.drop_boilerplate(spark.createDataFrame(rows, "text string, source string"), dropped="n").collect()
+    assert [r.n for r in got] == [1] * 100
+
+
 def test_page_text(spark):
     page = ("<title>T</title><nav><li>Menu</nav><div class='ad'>Buy</div><article><h1>A &amp; B</h1><p>one <b>t</b>wo"
             "<br>three<p>four &lt;x&gt;<div id=comments><p>nice</div><script>if (a < b) '</p>'</script></article><footer>f</footer>")
