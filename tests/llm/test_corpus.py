@@ -176,6 +176,18 @@ def test_passages_are_found_with_changed_words(spark):
     assert (exact.start, exact.stop, exact.equal_share) in {(0, 70, 1.0), (80, 150, 1.0)}
 
 
+@pytest.mark.parametrize("every", [5, 6, 8, 10])
+def test_passages_are_found_with_words_changed_evenly(spark, every):
+    rng = random.Random(every)
+    texts = []
+    for i in range(20):
+        passage = made_up_words(rng, 60)
+        changed = [f"other{i}" if k % every == every - 1 else w for k, w in enumerate(passage)]
+        texts += [" ".join(passage), " ".join(changed)]
+    found = passages.shared_passages(documents(spark, texts)).collect()
+    assert {(r.other_id, r.doc_id) for r in found} == {(2 * i, 2 * i + 1) for i in range(20)}
+
+
 def test_best_chain_equals_brute_force():
     rng = random.Random(9)
     for _ in range(40):
