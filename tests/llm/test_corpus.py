@@ -188,6 +188,15 @@ def test_passages_are_found_with_words_changed_evenly(spark, every):
     assert {(r.other_id, r.doc_id) for r in found} == {(2 * i, 2 * i + 1) for i in range(20)}
 
 
+def test_frequent_runs_do_not_hide_a_passage(spark):
+    rng = random.Random(12)
+    runs = [made_up_words(rng, 30) for _ in range(2)]
+    texts = [" ".join(made_up_words(rng, 20) + (runs[0] + runs[1] if i in (11, 23) else runs[i % 2])
+                      + made_up_words(rng, 20)) for i in range(30)]
+    found = passages.shared_passages(documents(spark, texts)).collect()
+    assert {(r.other_id, r.doc_id) for r in found} == {(11, 23)}
+
+
 def test_best_chain_equals_brute_force():
     rng = random.Random(9)
     for _ in range(40):
