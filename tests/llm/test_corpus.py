@@ -197,6 +197,15 @@ def test_frequent_runs_do_not_hide_a_passage(spark):
     assert {(r.other_id, r.doc_id) for r in found} == {(11, 23)}
 
 
+def test_passages_repeated_within_a_document(spark):
+    rng = random.Random(13)
+    passage = made_up_words(rng, 55)
+    twice = passage + made_up_words(rng, 20) + passage
+    found = passages.shared_passages(documents(spark, [" ".join(made_up_words(rng, 70)), " ".join(twice), " ".join(passage)]))
+    spans = {(r.doc_id, r.start, r.stop, r.other_id, r.other_start) for r in found.collect()}
+    assert (1, 75, 130, 1, 0) in spans and {x[3] for x in spans if x[0] == 2} == {1}
+
+
 def test_best_chain_equals_brute_force():
     rng = random.Random(9)
     for _ in range(40):
