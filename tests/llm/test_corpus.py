@@ -287,6 +287,17 @@ def test_page_text(spark):
     assert texts[4] == "" and got.count() == 6
 
 
+def test_ordinary_phrases_of_a_large_site_stay(spark):
+    rng = random.Random(14)
+    phrases = [" ".join(made_up_words(rng, 7)) for _ in range(1200)]
+    own = [" ".join(rng.sample(phrases, 3)) for _ in range(400)]
+    rows = [(f"http://s/{i}", f"<div>Read more news on our other pages</div><div>{x}</div>") for i, x in enumerate(own)]
+    got = page_text.extract_text(spark.createDataFrame(rows, "url string, html string")).collect()
+    kept = {r.url: r.text for r in got}
+    assert sum(kept[f"http://s/{i}"] == x for i, x in enumerate(own)) > 390
+    assert not any("Read more" in x for x in kept.values())
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = random.Random(10)
     rows = [(i, [rng.gauss(0, 1) for _ in range(6)]) for i in range(700)] + [(700, [0.5] * 6), (701, [0.5] * 6)]
