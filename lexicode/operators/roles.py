@@ -16,8 +16,8 @@ one, so both passes can be derived from the same input and applied in a
 single join; the result equals running them one after the other.
 
 The fixpoint variant needs the k smallest ids of a role within a group; it
-ranks them with ``rank_within`` (range partitioning plus per-task offsets), so
-a very large group is ranked across many tasks rather than in one.
+ranks them with ``rank_within`` (stretches of ids plus the counts of earlier
+stretches), so a very large group is ranked across many tasks rather than in one.
 """
 
 from __future__ import annotations

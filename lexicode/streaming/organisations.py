@@ -77,7 +77,8 @@ def coded_stream(spark: SparkSession, tables_dir: str, ov: OrgVocabulary,
                  files_per_trigger: int = 1) -> DataFrame:
     """Coded rows of the stream; by default the table file of the catalogue folder."""
     if stream_folder is None:
-        stream_folder = f"{tables_dir}/study_organisations.parquet"
+        # A pattern, as a plain path would have to be a folder and the table may be one file.
+        stream_folder = f"{tables_dir}/study_organisations.parque[t]"
     rows = organisation_stream(spark, stream_folder, file_glob or "*.parquet", files_per_trigger)
     return code_study_organisations(rows, ov, F.current_timestamp(), UNCODED)
 

@@ -351,21 +351,3 @@ def test_number_rows_is_dense_unique_and_repeatable(spark):
     ids = sorted(r.id for r in first.collect())
     assert ids == list(range(1000, 1500))
     assert sorted(first.collect()) == sorted(again.collect())
-
-
-def test_rank_within_spreads_a_dominant_group(spark):
-    from lexicode.operators.roles import rank_within
-
-    # One made-up group holds most rows; ids are shuffled so order is not input order.
-    rows = [("hot", (i * 7919) % 2003) for i in range(2000)] + [("g1", 5), ("g1", 3), ("g2", 9)]
-    df = spark.createDataFrame(rows, "g string, id long")
-    ranked = rank_within(df, ["g"], "id", 8)
-    spread = (df.repartitionByRange(8, "g", "id").filter("g = 'hot'")
-              .select(F.spark_partition_id().alias("p")).distinct().count())
-    got = {(r.g, r.id): r["__rank"] for r in ranked.collect()}
-    want = {}
-    for g in {"hot", "g1", "g2"}:
-        for pos, i in enumerate(sorted(i for gg, i in rows if gg == g), start=1):
-            want[(g, i)] = pos
-    assert got == want
-    assert spread > 1  # the dominant group is ranked in several tasks

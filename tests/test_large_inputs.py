@@ -20,7 +20,9 @@ def test_ranks_of_a_dominant_group(spark):
 
 def test_streams_read_a_table_stored_as_a_folder(spark, small_dir, tmp_path):
     tables = tmp_path / "tables"
-    shutil.copytree(small_dir, tables, ignore=shutil.ignore_patterns("study_organisations.parquet"))
+    tables.mkdir()
+    for name in ("org_names.parquet", "organisations.parquet"):
+        shutil.copyfile(f"{small_dir}/{name}", tables / name)
     rows = spark.read.parquet(f"{small_dir}/study_organisations.parquet")
     rows.repartition(3).write.parquet(f"{tables}/study_organisations.parquet")
     coded = jobs.stream_code_study_organisations(spark, str(tables))
@@ -28,6 +30,12 @@ def test_streams_read_a_table_stored_as_a_folder(spark, small_dir, tmp_path):
     assert jobs.stream_unmatched_org_counts(spark, str(tables)).count() > 0
 
 
+def test_streams_read_a_table_stored_as_one_file(spark, small_dir):
+    coded = jobs.stream_code_study_organisations(spark, small_dir)
+    assert coded.count() == spark.read.parquet(f"{small_dir}/study_organisations.parquet").count()
+    assert jobs.stream_unmatched_org_counts(spark, small_dir).count() > 0
+
+
 def test_rows_without_a_key_are_spread(spark):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
