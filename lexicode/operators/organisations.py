@@ -59,6 +59,12 @@ STUDY_FACILITIES = OrgColumns(
     "facility", "facility_org_id", "facility_ror_id", replace_ids=True, stamp=False
 )
 
+# Tables whose rows each name one organisation, apart from the gathered mentions.
+NAMED_TABLES = {
+    "study_identifiers": STUDY_IDENTIFIERS, "study_organisations": STUDY_ORGANISATIONS,
+    "data_objects": DATA_OBJECTS, "object_identifiers": OBJECT_IDENTIFIERS,
+}
+
 
 @dataclass(frozen=True)
 class OrgVocabulary:
@@ -125,28 +131,47 @@ def code_data_objects(df, org_vocab, run_ts, scope: Scope = UNCODED, hit_flags=N
     return code_organisation_names(df, DATA_OBJECTS, org_vocab, run_ts, scope, hit_flags)
 
 
-def code_organisation_mentions(study_identifiers, mentions, org_vocab, run_ts, scope: Scope = UNCODED):
-    """Code the organisations of study identifiers and of the tables gathered in ``mentions``.
+def code_mentions(mentions, org_vocab, run_ts, scope: Scope = UNCODED):
+    """Code the organisations named in people, object organisations and instances.
 
-    Object instances have no ROR id to set, so theirs stays as it is.  All rows
-    come back with the same columns, and ``source_table`` naming their table.
+    Object instances have no ROR id to set, so theirs stays as it is.
     """
+    before = mentions.withColumn("__ror", F.col("organisation_ror_id"))
+    coded = code_organisation_names(before, replace(STUDY_PEOPLE, key_col="sd_id"), org_vocab, run_ts, scope)
     instance = F.coalesce(F.col("source_table") == "object_instances", F.lit(False))
-    parts = [
-        (study_identifiers.withColumn("source_table", F.lit("study_identifiers")), STUDY_IDENTIFIERS),
-        (mentions.filter(~instance), STUDY_PEOPLE),
-        (mentions.filter(instance), replace(STUDY_PEOPLE, ror=None)),
-    ]
-    out = None
-    for rows, cols in parts:
-        ror = cols.ror or "organisation_ror_id"
-        coded = code_organisation_names(rows, cols, org_vocab, run_ts, scope).select(
-            "source_table", "id", "data_source_id", F.col(cols.name).alias("org_name"),
-            F.col(cols.id).alias("org_id"), F.col(ror).alias("org_ror_id"), "coded_on")
-        out = coded if out is None else out.unionByName(coded)
+    return coded.withColumn("organisation_ror_id", F.when(instance, F.col("__ror")).otherwise(
+        F.col("organisation_ror_id"))).drop("__ror")
+
+
+def code_mentions_of(source_tables, mentions, org_vocab, run_ts, by_study: Scope, by_object: Scope):
+    """Code the mentions of these source tables and keep all others as they are.
+
+    The two scopes differ only in a test subset, which lists studies or objects.
+    """
+    table = F.coalesce(F.col("source_table"), F.lit(""))
+    out = mentions.filter(~table.isin(*source_tables))
+    of_studies = table == "study_people"
+    for scope, key, rows in ((by_study, "sd_sid", of_studies), (by_object, "sd_oid", ~of_studies)):
+        if scope.keys is not None:
+            scope = replace(scope, keys=scope.keys.select(F.col(key).alias("sd_id")))
+        part = mentions.filter(rows & table.isin(*source_tables))
+        out = out.unionByName(code_mentions(part, org_vocab, run_ts, scope))
     return out
 
 
+def code_organisation_mentions(study_identifiers, mentions, org_vocab, run_ts, scope: Scope = UNCODED):
+    """Coded study identifiers and mentions, with the same columns, and ``source_table``
+    naming each row's table."""
+    identifiers = code_organisation_names(study_identifiers, STUDY_IDENTIFIERS, org_vocab, run_ts, scope)
+    others = code_mentions(mentions, org_vocab, run_ts, scope)
+    return identifiers.select(
+        F.lit("study_identifiers").alias("source_table"), "id", "data_source_id", F.col("source").alias("org_name"),
+        F.col("source_id").alias("org_id"), F.col("source_ror_id").alias("org_ror_id"), "coded_on",
+    ).unionByName(others.select(
+        "source_table", "id", "data_source_id", F.col("organisation_name").alias("org_name"),
+        F.col("organisation_id").alias("org_id"), F.col("organisation_ror_id").alias("org_ror_id"), "coded_on"))
+
+
 # Reference SQL of the organisation coding steps, for DuckDB over the same
 # tables.  ``$run_ts`` is replaced by a timestamp literal.
 _ALIAS_KEYS_SQL = """

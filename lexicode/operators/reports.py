@@ -128,25 +128,15 @@ def unmatched_study_identifiers(study_identifiers: DataFrame) -> DataFrame:
     return _org_queue(study_identifiers, "source", "source_id", "study_identifiers")
 
 
-def unmatched_study_people(study_people: DataFrame) -> DataFrame:
-    return _org_queue(study_people, "organisation_name", "organisation_id", "study_people")
-
-
 def unmatched_object_identifiers(object_identifiers: DataFrame) -> DataFrame:
     return _org_queue(object_identifiers, "source", "source_id", "object_identifiers")
 
 
-def unmatched_object_organisations(object_organisations: DataFrame) -> DataFrame:
-    return _org_queue(object_organisations, "organisation_name", "organisation_id",
-                      "object_organisations")
-
-
-def unmatched_object_people(object_people: DataFrame) -> DataFrame:
-    return _org_queue(object_people, "organisation_name", "organisation_id", "object_people")
-
-
-def unmatched_object_instances(object_instances: DataFrame) -> DataFrame:
-    return _org_queue(object_instances, "system", "system_id", "object_instances")
+def unmatched_mentions(mentions: DataFrame) -> DataFrame:
+    """Names in people, object organisations and instances, each under its own source table."""
+    rows = mentions.filter("organisation_id IS NULL AND organisation_name IS NOT NULL")
+    return (rows.groupBy("data_source_id", "source_table", F.col("organisation_name").alias("org_name"))
+            .agg(F.count(F.lit(1)).alias("number_of")))
 
 
 def unmatched_countries(study_countries: DataFrame) -> DataFrame:

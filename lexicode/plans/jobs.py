@@ -146,12 +146,13 @@ def code_organisation_mentions(spark, tables_dir, run_ts=None) -> DataFrame:
 
 def unmatched_organisation_mentions(spark, tables_dir, run_ts=None) -> DataFrame:
     """Review queue of the names that both jobs above leave without an organisation."""
-    identifiers = code_object_identifiers(spark, tables_dir, run_ts).select(
-        "data_source_id", F.lit("object_identifiers").alias("source_table"),
-        F.col("source").alias("org_name"), F.col("source_id").alias("org_id"))
-    rows = code_organisation_mentions(spark, tables_dir, run_ts).select(*identifiers.columns)
-    return (rows.unionByName(identifiers).filter("org_id IS NULL AND org_name IS NOT NULL")
-            .groupBy("data_source_id", "source_table", "org_name").agg(F.count(F.lit(1)).alias("number_of")))
+    src, ts = _src(spark, tables_dir), run_timestamp(run_ts)
+    ov = _org_vocab(src)
+    identifiers = orgs.code_organisation_names(
+        src.read("study_identifiers"), orgs.STUDY_IDENTIFIERS, ov, ts)
+    return (reports.unmatched_study_identifiers(identifiers)
+            .unionByName(reports.unmatched_object_identifiers(code_object_identifiers(spark, tables_dir, run_ts)))
+            .unionByName(reports.unmatched_mentions(orgs.code_mentions(src.read("organisation_mentions"), ov, ts))))
 
 
 def unmatched_study_organisations(spark, tables_dir) -> DataFrame:
@@ -576,6 +577,14 @@ def code_many_sources(spark, tables_dir, sources=ALL_SOURCES, scopes=None, run_t
                                   scopes or runs.Scopes(), run_ts, invocation)
 
 
+def code_profiled_sources(spark, tables_dir, scopes=None, run_ts=None, out_root: str | None = None,
+                          invocation: str | None = None) -> DataFrame:
+    """Code all tables that each source has by its profile; returns the coding events."""
+
+    return runs.code_profiled_sources(spark, tables_dir, _out(spark, out_root),
+                                      scopes or runs.Scopes(), run_ts, invocation)
+
+
 def recode_test_subset(spark, tables_dir, sources=ALL_SOURCES, run_ts=None,
                        out_root: str | None = None) -> DataFrame:
     """Recode flagged studies and objects of every source; no ledger, no event.

@@ -7,11 +7,11 @@ was written, stamps the ledger and appends the coding event last.  See
 ``lexicode.sources.sinks`` for the folder layout and why a stopped run can
 simply be run again.
 
-Domain order of a study registry: organisation names, sponsor/funder merges,
-data object managing organisations, study sites, topics (condition-like
-topics join the conditions), conditions.  A bibliographic source: journal
-publishers, their propagation to data objects, then managing organisation
-names.
+What a source has, its profile, decides the steps.  They go in this order: journal
+publishers and their propagation to data objects and identifiers; organisation names of all
+tables that hold some, with sponsor/funder merges; study sites and countries; topics
+(condition-like study topics join the conditions); conditions.  Profiles are read from the
+table of sources; two plain ones, for study registries and bibliographic sources, are built in.
 """
 
 from __future__ import annotations
@@ -19,9 +19,9 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lexicode import schemas
@@ -56,6 +56,7 @@ class SourceProfile:
     data_source_id: int
     source_type: str  # "study" or "object"
     tables: tuple[str, ...]
+    mentions: tuple[str, ...] = ()  # those of organisation_mentions
 
     @property
     def has_studies(self) -> bool:
@@ -63,6 +64,7 @@ class SourceProfile:
 
 
 def profile(data_source_id: int) -> SourceProfile:
+    """The plain profile of a known source: the tables that its kind has at least."""
     if data_source_id in STUDY_REGISTRIES:
         return SourceProfile(data_source_id, "study", (
             "studies", "study_organisations", "study_locations", "study_topics",
@@ -73,6 +75,32 @@ def profile(data_source_id: int) -> SourceProfile:
     raise ValueError(f"unknown data source {data_source_id}")
 
 
+def _full_profile(row: Row) -> SourceProfile:
+    """A source's profile from its row of flags; a NULL flag means false."""
+    flags = row.asDict()
+
+    def having(*names: str) -> list[str]:
+        return [name for name in names if flags[f"has_{name}"]]
+
+    tables = ["data_objects", *having("journal_details", "study_locations", "study_conditions")]
+    if flags["has_study_tables"]:
+        tables += ["studies", "study_identifiers", *having("study_organisations")]
+        mentions = [*having("study_people"), "object_instances"]
+    else:
+        tables += having("object_identifiers")
+        mentions = having("object_instances", "object_people", "object_organisations")
+    if row.source_type == "study":
+        tables += having("study_topics")
+    if mentions:
+        tables.append("organisation_mentions")
+    return SourceProfile(row.id, row.source_type, tuple(tables), tuple(mentions))
+
+
+def read_profiles(src: TableSource) -> list[SourceProfile]:
+    """The profiles of all sources, in ascending order; one row a source reaches the driver."""
+    return [_full_profile(row) for row in src.read("source_parameters").orderBy("id").collect()]
+
+
 @dataclass(frozen=True)
 class Scopes:
     """Scope level per domain: 0 skip, 1 incremental, 2 full recode."""
@@ -149,29 +177,24 @@ class Vocabularies:
             df.unpersist()
 
 
-@dataclass
-class RunResult:
-    tables: dict[str, DataFrame] = field(default_factory=dict)
-    counters: dict[str, bool] = field(default_factory=dict)
-
-
 def _read_source_tables(src, store: RunStore, prof: SourceProfile):
     """The source's tables and where each lives.
 
     From the latest committed attempt's manifest if the source has one, else
-    from the catalogue.  A location is ``(path, filtered)``: ``filtered`` when
-    the path holds every source and must be read for this one only.
+    from the catalogue, as are tables that no earlier run had in its profile.  A
+    location is ``(path, filtered)``: ``filtered`` when the path holds every
+    source and must be read for this one only.
     """
-    committed = dict(store.latest_attempts())
-    attempt = committed.get(prof.data_source_id)
-    if attempt is None:
-        tables = {t: src.read(t, prof.data_source_id) for t in prof.tables}
-        where = {t: (src.path(t), True) for t in prof.tables} if isinstance(src, TableSource) else {}
-        return tables, where
-    where = store.manifest(attempt)
-    tables = {}
+    attempt = dict(store.latest_attempts()).get(prof.data_source_id)
+    known = store.manifest(attempt) if attempt is not None else {}
+    tables, where = {}, {}
     for t in prof.tables:
-        path, filtered = where[t]
+        if t not in known:
+            tables[t] = src.read(t, prof.data_source_id)
+            if isinstance(src, TableSource):
+                where[t] = (src.path(t), True)
+            continue
+        path, filtered = where[t] = known[t]
         df = store.read_path(path, schemas.DECLARED[t],
                              tuple(ORIGINS) if t == "study_conditions" else ())
         tables[t] = df.filter(F.col("data_source_id") == prof.data_source_id) if filtered else df
@@ -236,136 +259,133 @@ def _moved_as_conditions(moved: DataFrame, run_number: int) -> DataFrame:
     return numbered.select(*schemas.STUDY_CONDITIONS.names, "origin_topic_id")
 
 
-def code_study_tables(t: dict[str, DataFrame], v: Vocabularies, scopes: Scopes, run_ts,
-                      run_number: int, test_keys: dict | None = None) -> RunResult:
-    """Code one study registry's tables; returns the coded tables (not yet written)."""
-    ts = run_timestamp(run_ts)
-    tk = test_keys or {}
-    res = RunResult()
-    so, do = t["study_organisations"], t["data_objects"]
-    org_scope = _scope(scopes.organisations, scopes, tk.get("sd_sid"), "sd_sid")
-    if org_scope is not None:
-        so = orgs.code_study_organisations(so, v.org, ts, org_scope)
-        so = roles.merge_sponsor_funder_roles(so, t["studies"])
-        obj_scope = _scope(scopes.organisations, scopes, tk.get("sd_oid"), "sd_oid")
-        do = orgs.code_data_objects(do, v.org, ts, obj_scope)
-    res.counters["num_orgs_to_match"] = org_scope is not None
-    sl = t["study_locations"]
-    loc_scope = _scope(scopes.locations, scopes, tk.get("sd_sid"), "sd_sid")
-    if loc_scope is not None:
-        sl = locations.code_study_locations(sl, v.org, v.sites, v.geo, ts, loc_scope)
-    res.counters["num_countries_to_match"] = loc_scope is not None
-    res.counters["num_cities_to_match"] = loc_scope is not None
-    st, moved = t["study_topics"], None
-    topic_scope = _scope(scopes.topics, scopes, tk.get("sd_sid"), "sd_sid")
-    if topic_scope is not None:
-        st, moved = topics.process_topics(st, v.topics, ts, topic_scope, move_conditions=True)
-    res.counters["num_topics_to_match"] = topic_scope is not None
-    sc = _with_origins(t["study_conditions"], run_number)
+def _coded_conditions(work, sc: DataFrame, moved: DataFrame | None, v: Vocabularies, ts,
+                      scope: Scope | None, run_number: int) -> DataFrame:
+    """Conditions, with the topics moved to them, as they are written.
+
+    Both parts of the numbering read their input twice, so ``work`` writes it once first.
+    """
+    sc = _with_origins(sc, run_number)
     if moved is not None:
-        sc = sc.unionByName(_moved_as_conditions(moved, run_number), allowMissingColumns=True)
-    cond_scope = _scope(scopes.conditions, scopes, tk.get("sd_sid"), "sd_sid")
-    if cond_scope is not None:
-        sc = conditions.process_conditions(sc, v.conditions, ts, cond_scope)
-    elif moved is not None:
-        sc = _unsplit(sc)
-    res.counters["num_conditions_to_match"] = cond_scope is not None
-    res.counters["num_publishers_to_match"] = False
-    # Only tables a domain step changed; the others stay where they are.
-    if org_scope is not None:
-        res.tables.update(study_organisations=so, data_objects=do)
-    if loc_scope is not None:
-        res.tables["study_locations"] = sl
-    if topic_scope is not None:
-        res.tables["study_topics"] = st
-    if cond_scope is not None or moved is not None:
-        res.tables["study_conditions"] = sc
-    return res
-
-
-def code_object_tables(t: dict[str, DataFrame], v: Vocabularies, scopes: Scopes, run_ts,
-                       test_keys: dict | None = None) -> RunResult:
-    """Code one bibliographic source: publishers, propagation, managing organisations."""
-    ts = run_timestamp(run_ts, whole_seconds=True)
-    tk = test_keys or {}
-    res = RunResult()
-    jd, do = t["journal_details"], t["data_objects"]
-    pub_scope = _scope(scopes.publishers, scopes, tk.get("sd_oid"), "sd_oid")
-    if pub_scope is not None:
-        if scopes.publishers == 2 and not scopes.test_subset:
-            jd = publishers.clear_publishers(jd)
-        jd = publishers.code_journal_publishers(jd, v.catalogue, ts, pub_scope)
-        do = publishers.propagate_publisher_to_objects(do, jd, ts, pub_scope)
-    org_scope = _scope(scopes.organisations, scopes, tk.get("sd_oid"), "sd_oid")
-    if org_scope is not None:
-        do = orgs.code_data_objects(do, v.org, ts, org_scope)
-    res.counters = {
-        "num_orgs_to_match": org_scope is not None,
-        "num_publishers_to_match": pub_scope is not None,
-        "num_countries_to_match": False, "num_cities_to_match": False,
-        "num_topics_to_match": False, "num_conditions_to_match": False,
-    }
-    if pub_scope is not None:
-        res.tables["journal_details"] = jd
-    if pub_scope is not None or org_scope is not None:
-        res.tables["data_objects"] = do
-    return res
+        sc = sc.unionByName(_moved_as_conditions(work("moved_topics", moved), run_number),
+                            allowMissingColumns=True)
+    sc = _unsplit(sc) if scope is None else conditions.process_conditions(sc, v.conditions, ts, scope)
+    return _condition_table(work("coded_conditions", sc), run_number)
 
 
-def _queues(prof: SourceProfile, written: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    if prof.source_type == "study":
-        return {
-            "orgs": reports.unmatched_study_organisations(written["study_organisations"])
-            .unionByName(reports.unmatched_data_objects(written["data_objects"])),
-            "countries": reports.unmatched_location_countries(written["study_locations"]),
-            "cities": reports.unmatched_cities(written["study_locations"]),
-            "topics": reports.unmatched_topics(written["study_topics"]),
-            "conditions": reports.unmatched_conditions(written["study_conditions"]),
-        }
-    return {
-        "orgs": reports.unmatched_data_objects(written["data_objects"])
-        .unionByName(reports.unmatched_publishers(written["journal_details"])),
-    }
+def code_tables(prof: SourceProfile, t: dict[str, DataFrame], v: Vocabularies, scopes: Scopes,
+                run_ts, run_number: int, work, test_keys: dict | None = None) -> dict:
+    """Functions that make the coded tables of one source, for those tables that a domain changes.
+
+    ``work(name, df)`` writes an intermediate table and returns it read back.
+    """
+    ts = run_timestamp(run_ts, whole_seconds=prof.source_type == "object")
+    keys = test_keys or {}
+    out: dict[str, DataFrame] = {}
+
+    def scope(domain: str, key: str) -> Scope | None:
+        return _scope(getattr(scopes, domain), scopes, keys.get(key), key)
 
+    by_study, by_object = scope("organisations", "sd_sid"), scope("organisations", "sd_oid")
+    published = scope("publishers", "sd_oid")
+    if "journal_details" in t and published is not None:
+        jd = t["journal_details"]
+        if scopes.publishers == 2 and not scopes.test_subset:
+            jd = publishers.clear_publishers(jd)
+        jd = out["journal_details"] = publishers.code_journal_publishers(jd, v.catalogue, ts, published)
+        out["data_objects"] = publishers.propagate_publisher_to_objects(t["data_objects"], jd, ts, published)
+        if "object_identifiers" in t:
+            out["object_identifiers"] = publishers.propagate_publisher_to_identifiers(
+                t["object_identifiers"], jd, ts, published)
+    if by_study is not None:
+        for name, columns in orgs.NAMED_TABLES.items():
+            if name in t:
+                out[name] = orgs.code_organisation_names(
+                    out.get(name, t[name]), columns, v.org, ts, by_study if columns.key_col == "sd_sid" else by_object)
+        if "study_organisations" in t:
+            out["study_organisations"] = roles.merge_sponsor_funder_roles(out["study_organisations"], t["studies"])
+        if "organisation_mentions" in t:
+            out["organisation_mentions"] = orgs.code_mentions_of(
+                prof.mentions, t["organisation_mentions"], v.org, ts, by_study, by_object)
+    located = scope("locations", "sd_sid")
+    if located is not None and "study_locations" in t:
+        out["study_locations"] = locations.code_study_locations(
+            t["study_locations"], v.org, v.sites, v.geo, ts, located)
+    if located is not None and "study_countries" in t:
+        out["study_countries"] = locations.code_study_countries(t["study_countries"], v.geo, ts, located)
+    moved = None
+    for name, key in (("study_topics", "sd_sid"), ("object_topics", "sd_oid")):
+        found = scope("topics", key)
+        if found is not None and name in t:
+            out[name], taken = topics.process_topics(
+                t[name], v.topics, ts, found, move_conditions=name == "study_topics" and "study_conditions" in t)
+            moved = taken if taken is not None else moved
+    made = {name: (lambda df=df: df) for name, df in out.items()}
+    judged = scope("conditions", "sd_sid")
+    if "study_conditions" in t and (judged is not None or moved is not None):
+        made["study_conditions"] = lambda: _coded_conditions(
+            work, t["study_conditions"], moved, v, ts, judged, run_number)
+    return made
+
+
+# The review queue that each table feeds.
+_QUEUES = {
+    "study_identifiers": ("orgs", reports.unmatched_study_identifiers),
+    "study_organisations": ("orgs", reports.unmatched_study_organisations),
+    "data_objects": ("orgs", reports.unmatched_data_objects),
+    "object_identifiers": ("orgs", reports.unmatched_object_identifiers),
+    "organisation_mentions": ("orgs", reports.unmatched_mentions),
+    "journal_details": ("orgs", reports.unmatched_publishers),
+    "study_countries": ("study_countries", reports.unmatched_countries),
+    "study_locations": ("countries", reports.unmatched_location_countries),
+    "study_topics": ("topics", reports.unmatched_topics),
+    "object_topics": ("object_topics", reports.unmatched_topics),
+    "study_conditions": ("conditions", reports.unmatched_conditions),
+}
 
-_COUNTER_OF_QUEUE = {
-    "orgs": "num_orgs_to_match", "countries": "num_countries_to_match",
-    "cities": "num_cities_to_match", "topics": "num_topics_to_match",
-    "conditions": "num_conditions_to_match",
+# Which domain a counter belongs to, and the queues whose rows it counts.
+_COUNTERS = {
+    "num_orgs_to_match": ("organisations", ("orgs",)),
+    "num_publishers_to_match": ("publishers", ("orgs",)),
+    "num_countries_to_match": ("locations", ("countries", "study_countries")),
+    "num_cities_to_match": ("locations", ("cities",)),
+    "num_topics_to_match": ("topics", ("topics", "object_topics")),
+    "num_conditions_to_match": ("conditions", ("conditions",)),
 }
 
 
+def _queues(prof: SourceProfile, written: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    out: dict[str, DataFrame] = {}
+    for table, (name, queue) in _QUEUES.items():
+        if table in written:
+            rows = written[table]
+            if table == "organisation_mentions":
+                rows = rows.filter(F.col("source_table").isin(*prof.mentions))
+            found = queue(rows)
+            out[name] = out[name].unionByName(found) if name in out else found
+    if "study_locations" in written:
+        out["cities"] = reports.unmatched_cities(written["study_locations"])
+    return out
+
+
 def _event(spark: SparkSession, prof: SourceProfile, event_id: int, queues: dict,
-           counters: dict[str, bool], started: dt.datetime) -> DataFrame:
+           scopes: Scopes, started: dt.datetime) -> DataFrame:
     """The run's coding event; counters of skipped domains are 0."""
-    parts = {}
-    for qname, q in queues.items():
-        if qname == "orgs" and prof.source_type == "object":
-            if counters["num_orgs_to_match"]:
-                parts.setdefault("num_orgs_to_match", []).append(
-                    q.filter(F.col("source_table") != "journal_details"))
-            if counters["num_publishers_to_match"]:
-                parts.setdefault("num_publishers_to_match", []).append(
-                    q.filter(F.col("source_table") == "journal_details"))
-            continue
-        counter = _COUNTER_OF_QUEUE[qname]
-        if counters.get(counter):
-            parts.setdefault(counter, []).append(q)
-    sizes = {}
-    for counter, dfs in parts.items():
-        u = dfs[0]
-        for d in dfs[1:]:
-            u = u.unionByName(d)
-        sizes[counter] = u
-    row = {"id": event_id, "data_source_id": prof.data_source_id}
-    if sizes:
-        counts = audit.queue_counters(sizes).filter(
-            F.col("data_source_id") == prof.data_source_id
-        ).first()
-        for c in audit.COUNTERS:
-            row[c] = int(counts[c]) if counts is not None and c in sizes else 0
-    else:
-        row.update({c: 0 for c in audit.COUNTERS})
+    sizes: dict[str, DataFrame] = {}
+    for counter, (domain, names) in _COUNTERS.items():
+        for name in names:
+            if name not in queues or not getattr(scopes, domain):
+                continue
+            rows = queues[name]
+            if name == "orgs":
+                of_journals = F.col("source_table") == "journal_details"
+                rows = rows.filter(of_journals if domain == "publishers" else ~of_journals)
+            rows = rows.select("data_source_id")
+            sizes[counter] = sizes[counter].unionByName(rows) if counter in sizes else rows
+    row = {"id": event_id, "data_source_id": prof.data_source_id} | dict.fromkeys(audit.COUNTERS, 0)
+    counts = audit.queue_counters(sizes).first() if sizes else None  # the queues hold this source only
+    if counts is not None:
+        row |= {counter: int(counts[counter]) for counter in sizes}
     row["time_started"] = started
     row["time_ended"] = dt.datetime.now(dt.timezone.utc)
     row["comments"] = None
@@ -395,15 +415,18 @@ def _test_keys(src: TableSource, prof: SourceProfile) -> dict:
 
 def code_source(spark: SparkSession, tables_dir: str, out_root: str, data_source_id: int,
                 scopes: Scopes = Scopes(), run_ts: dt.datetime | None = None,
-                invocation: str | None = None, position: int | None = None) -> DataFrame:
+                invocation: str | None = None, position: int | None = None,
+                prof: SourceProfile | None = None) -> DataFrame:
     """Code one data source end to end and return its coding event (one row).
 
+    Without a profile, the source has the plain one of its kind.
+
     A test-subset run rewrites queues and tables under its attempt folder but
     stamps no ledger and records no event; it returns the event row with a
     NULL id.
     """
     scopes.validate()
-    prof = profile(data_source_id)
+    prof = prof or profile(data_source_id)
     started = dt.datetime.now(dt.timezone.utc)
     run_ts = run_ts or DEFAULT_RUN_TS
     src = as_source(spark, tables_dir)
@@ -424,30 +447,22 @@ def _run(spark, src, store, prof, tables, where, v, scopes, run_ts, event_id, st
     data_source_id = prof.data_source_id
     run_number = audit.FIRST_EVENT_ID + store.commit_count()
     test_keys = _test_keys(src, prof) if scopes.test_subset else None
-    if prof.source_type == "study":
-        res = code_study_tables(tables, v, scopes, run_ts, run_number, test_keys)
-    else:
-        res = code_object_tables(tables, v, scopes, run_ts, test_keys)
-
+    attempt = store.new_attempt(data_source_id, event_id if not scopes.test_subset else 0)
+    to_write = code_tables(prof, tables, v, scopes, run_ts, run_number,
+                           lambda name, df: store.write_work(attempt, name, df), test_keys)
     if not scopes.test_subset:
         ts = run_timestamp(run_ts, whole_seconds=prof.source_type == "object")
         ledger = "studies" if prof.has_studies else "data_objects"
-        base = res.tables.get(ledger, tables[ledger])
-        res.tables[ledger] = audit.stamp_ledger(base, data_source_id, event_id, ts)
-
-    attempt = store.new_attempt(data_source_id, event_id if not scopes.test_subset else 0)
+        base = to_write.get(ledger, lambda: tables[ledger])
+        to_write[ledger] = lambda: audit.stamp_ledger(base(), data_source_id, event_id, ts)
     # Tables no step changed are referenced where they are, unless their home
     # cannot be referenced by path (e.g. a database), in which case they are copied.
-    to_write = {
-        name: _condition_table(df, run_number) if name == "study_conditions" else df
-        for name, df in res.tables.items()
-    }
     for name in prof.tables:
         if name not in to_write and name not in where:
-            to_write[name] = tables[name]
+            to_write[name] = lambda df=tables[name]: df
     written = _concurrently({
-        name: (lambda n=name, d=df: store.write_table(attempt, n, d))
-        for name, df in to_write.items()
+        name: (lambda n=name, make=make: store.write_table(attempt, n, make()))
+        for name, make in to_write.items()
     })
     manifest = {name: (f"{attempt}/tables/{name}", False) for name in written}
     for name in prof.tables:
@@ -460,7 +475,7 @@ def _run(spark, src, store, prof, tables, where, v, scopes, run_ts, event_id, st
             attempt, n, d, ("source_table",) if "source_table" in d.columns else ()))
         for qname, q in _queues(prof, written).items()
     })
-    event = _event(spark, prof, event_id, queues, res.counters, started)
+    event = _event(spark, prof, event_id, queues, scopes, started)
     if scopes.test_subset:
         store.commit_test_run(data_source_id, attempt)
         return event.withColumn("id", F.lit(None).cast("int"))
@@ -477,16 +492,15 @@ def validate_request(sources, scopes: Scopes) -> None:
         profile(int(s))
 
 
-def code_many_sources(spark: SparkSession, tables_dir: str, out_root: str, sources,
-                      scopes: Scopes = Scopes(), run_ts: dt.datetime | None = None,
-                      invocation: str | None = None) -> DataFrame:
-    """Code each listed source in turn; returns this invocation's coding events.
+def _in_turn(spark: SparkSession, tables_dir: str, out_root: str, profiles: list[SourceProfile],
+             scopes: Scopes, run_ts: dt.datetime | None, invocation: str | None) -> DataFrame:
+    """Code sources one after another; returns the coding events of this invocation.
 
     Each call is an invocation of its own unless it names one.  A restart with
     the same ``invocation`` skips the list positions that already have an event
-    and resumes with the first that has none.
+    and resumes with the first that has none.  A source that fails ends the call,
+    without an event of its own.
     """
-    validate_request(sources, scopes)
     invocation = invocation or uuid.uuid4().hex
     store = RunStore(spark, out_root)
     done = {
@@ -494,10 +508,28 @@ def code_many_sources(spark: SparkSession, tables_dir: str, out_root: str, sourc
         for r in store.history().filter(F.col("invocation") == invocation)
         .select("position").collect()
     }
-    for pos, s in enumerate(sources):
-        if pos in done:
-            continue
-        code_source(spark, tables_dir, out_root, int(s), scopes, run_ts, invocation, pos)
+    for pos, prof in enumerate(profiles):
+        if pos not in done:
+            code_source(spark, tables_dir, out_root, prof.data_source_id, scopes, run_ts,
+                        invocation, pos, prof)
     return store.history().filter(F.col("invocation") == invocation).select(
         *schemas.EVENT_COLUMNS
     ).orderBy("id")
+
+
+def code_many_sources(spark: SparkSession, tables_dir: str, out_root: str, sources,
+                      scopes: Scopes = Scopes(), run_ts: dt.datetime | None = None,
+                      invocation: str | None = None) -> DataFrame:
+    """Code each listed source in turn under the plain profile of its kind."""
+    validate_request(sources, scopes)
+    return _in_turn(spark, tables_dir, out_root, [profile(int(s)) for s in sources], scopes, run_ts,
+                    invocation)
+
+
+def code_profiled_sources(spark: SparkSession, tables_dir: str, out_root: str,
+                          scopes: Scopes = Scopes(), run_ts: dt.datetime | None = None,
+                          invocation: str | None = None) -> DataFrame:
+    """Code every source of the table of sources, in ascending order: all tables that it has."""
+    scopes.validate()
+    profiles = read_profiles(as_source(spark, tables_dir))
+    return _in_turn(spark, tables_dir, out_root, profiles, scopes, run_ts, invocation)

@@ -70,6 +70,15 @@ ORGANISATION_MENTIONS = _struct(
     ("organisation_ror_id", S), ("coded_on", TS),
 )
 
+# Keywords of data objects, for sources that have them.
+OBJECT_TOPICS = _struct(*[("sd_oid" if f.name == "sd_sid" else f.name, f.dataType) for f in STUDY_TOPICS])
+
+# One row per data source: its type and flags saying which tables it has (NULL means false).
+SOURCE_PARAMETERS = _struct(("id", I), ("source_type", S), *[(f"has_{name}", B) for name in (
+    "study_tables", "study_organisations", "study_people", "study_locations", "study_topics",
+    "study_conditions", "object_identifiers", "object_instances", "object_people",
+    "object_organisations", "journal_details")])
+
 # Controlled vocabularies.
 ORGANISATIONS = _struct(("id", I), ("default_name", S), ("ror_id", S), ("sites", T.ArrayType(SITE)))
 ORG_NAMES = _struct(("org_id", I), ("name", S), ("qualifier_id", I))
@@ -83,6 +92,9 @@ DECLARED: dict[str, T.StructType] = {
     "study_identifiers": STUDY_IDENTIFIERS,
     "object_identifiers": OBJECT_IDENTIFIERS,
     "organisation_mentions": ORGANISATION_MENTIONS,
+    "study_countries": STUDY_COUNTRIES,
+    "object_topics": OBJECT_TOPICS,
+    "source_parameters": SOURCE_PARAMETERS,
     "studies": STUDIES,
     "study_organisations": STUDY_ORGANISATIONS,
     "study_locations": STUDY_LOCATIONS,
