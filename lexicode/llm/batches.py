@@ -55,11 +55,11 @@ _made: dict[tuple[int, type], tuple] = {}
 def made_once(kind: type, sent):
     """kind(*value of a broadcast), made once in a Python worker and kept for later tasks.
 
-    A worker keeps the two made last, as it may go on to other jobs with models of their own.
+    A worker may go on to other jobs; what it made from another broadcast is dropped then.
     """
     key = (id(sent), kind)
     if key not in _made:
-        while len(_made) > 1:
-            del _made[next(iter(_made))]
+        for old in [x for x in _made if x[0] != id(sent)]:
+            del _made[old]
         _made[key] = sent, kind(*sent.value)  # the broadcast is held, so its id stays its own
     return _made[key][1]

@@ -36,7 +36,7 @@ SPACES = re.compile(r"\s ")
 CUT = re.compile(r"(?<=\S) ")
 
 #: Pieces or words whose ids a worker remembers; it forgets all when it has so many.
-REMEMBERED = 100_000
+REMEMBERED = 60_000
 
 #: Later than every merge.
 NEVER = 1 << 40
@@ -174,7 +174,10 @@ class Encoder:
 
     def encode_word(self, word: str) -> bytes:
         """Ids, as 32-bit integers, of text in which no sign precedes a space."""
-        return b"".join(map(self.known_pieces.__getitem__, self.pieces.findall(word)))
+        pieces = self.pieces.findall(word)
+        if len(pieces) == 1:  # the word is remembered as a whole
+            return self.encode_piece(word)
+        return b"".join(map(self.known_pieces.__getitem__, pieces))
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, as the bytes of 32-bit integers.

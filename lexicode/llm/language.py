@@ -12,7 +12,7 @@ has no letter is UNDETERMINED, with score 0.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lexicode.llm.batches import slices, unused, written
+from lexicode.llm.batches import made_once, slices, unused, written
 from lexicode.llm.words import text_bytes
 
 UNDETERMINED = "und"
@@ -68,21 +68,30 @@ class Model:
     weights: np.ndarray
 
     def __post_init__(self):
-        self._columns = None
+        self._next = None
+
+    def _tree(self) -> np.ndarray:
+        """For each n-gram (rows from 1, and a last row for none yet) and next byte: the row of
+        the longer n-gram, or 0.  With each n-gram the landmarks hold what it starts with."""
+        size = self.grams >> 24
+        above = np.searchsorted(self.grams, (size - 1 << 24) + ((self.grams & 0xFFFFFF) >> 8)) + 1
+        rows = np.where(size == 1, len(self.grams) + 1, above)
+        out = np.zeros((len(self.grams) + 2, 256), np.int32)
+        out[rows, self.grams & 0xFF] = np.arange(1, len(self.grams) + 1)
+        return out
 
     def _presence(self, texts: pa.Array) -> np.ndarray:
-        if self._columns is None:
-            self._columns = []
-            for n in range(1, LONGEST + 1):
-                column = np.full(1 << 8 * n, -1, np.int32)
-                own = np.flatnonzero(self.grams >> 24 == n)
-                column[self.grams[own] & 0xFFFFFF] = own
-                self._columns.append(column)
+        if self._next is None:
+            self._next = self._tree()
+        raw, at = text_bytes(texts)
+        data = _SIGNS[raw]
+        text = np.repeat(np.arange(len(at) - 1, dtype=np.int32), np.diff(at))
         out = np.zeros((len(texts), len(self.grams)), np.float32)
-        for n, codes, text in _grams(texts):
-            column = self._columns[n - 1][codes]
-            known = column >= 0
-            out[text[known], column[known]] = 1
+        row = np.full(len(data), len(self.grams) + 1, np.int32)
+        for n in range(1, LONGEST + 1):
+            row = self._next[row[:len(data) - n + 1], data[n - 1:]]
+            known = np.flatnonzero((row > 0) & (text[:len(row)] == text[n - 1:]))
+            out[text[known], row[known] - 1] = 1
         return out
 
     def scores(self, texts: pa.Array) -> np.ndarray:
@@ -91,9 +100,6 @@ class Model:
         size = np.maximum(present.sum(1), 1)
         return (present @ self.landmarks) / np.sqrt(size)[:, None] @ self.weights
 
-    def __getstate__(self):
-        return self.__dict__ | {"_columns": None}
-
 
 def fit(sets: list[np.ndarray], labels: list[str], landmarks: int = LANDMARKS,
         ridge: float = RIDGE) -> Model:
@@ -155,13 +161,14 @@ def identify(docs: DataFrame, model: Model | None) -> DataFrame:
     """docs with lang_pred and score (0 to 1); columns of these names are replaced."""
     if model is None:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    sent = docs.sparkSession.sparkContext.broadcast(tuple(vars(model)[x.name] for x in fields(model)))
 
     @F.arrow_udf("struct<language:string,score:double>")
     def predict(texts: pa.Array) -> pa.Array:
-        parts = [sent.value.scores(texts.slice(*part)) for part in slices(texts)]
+        known = made_once(Model, sent)
+        parts = [known.scores(texts.slice(*part)) for part in slices(texts)]
         scores = np.concatenate(parts) if parts else np.zeros((0, 1), np.float32)
-        names = pa.array(sent.value.languages).take(pa.array(scores.argmax(1)))
+        names = pa.array(known.languages).take(pa.array(scores.argmax(1)))
         return pa.StructArray.from_arrays(
             [names, pa.array(np.clip(scores.max(1).astype(np.float64), 0, 1))], ["language", "score"])
 

@@ -13,7 +13,8 @@ several in common before they are compared.
 3. The others' prefixes are chosen anew, by frequencies among themselves.  Where nodes share
    a shingle, each is compared with one of them, and with others for other shingles, which
    joins groups of near copies by a linear number of comparisons.
-4. Nodes that share a shingle and are still in different components are compared in pairs.
+4. Nodes that share a shingle and are still in different components are compared in pairs,
+   unless the shingles that only one of them has show that they can't be similar.
 
 Words are runs without white space, with A-Z lower-cased.  A text of fewer than five words
 has one shingle, the whole; one without words has none and is a copy of nothing.  Shingles
@@ -26,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicode.llm.batches import slices, written
@@ -277,6 +278,27 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(common * 100 >= (F.col("a_n") + F.col("b_n") - common) * 80).select("a", "b"))
 
 
+def _limits(sets: DataFrame) -> DataFrame:
+    """(node, n, own, most) of the sets that can have a similar one among the rest.
+
+    own counts the shingles that no other set has.  A similar set lacks them, so the more
+    there are, the smaller it must be: most is its largest size.
+    """
+    held = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
+        F.count("*").alias("sets"), F.first("node").alias("node"))
+    own = held.where("sets = 1").groupBy("node").agg(F.count("*").alias("own"))
+    return (sets.select("node", F.size("shingles").alias("n")).join(own, "node", "left")
+            .select("node", "n", F.coalesce("own", F.lit(0)).alias("own"))
+            .withColumn("most", F.floor((5 * F.col("n") - 9 * F.col("own")) / 4)).where("most * 5 >= n * 4"))
+
+
+def _may_be_similar(x: Column, y: Column) -> Column:
+    """Whether sets of two components can be similar, given their sizes and own shingles."""
+    lacking = F.greatest(x["own"], y["own"] + x["n"] - y["n"])  # of x, at least, in y
+    return ((x["component"] < y["component"]) & (x["n"] <= y["most"]) & (y["n"] <= x["most"])
+            & ((x["n"] - lacking) * 5 >= (y["n"] + lacking) * 4))
+
+
 def link_near_copies(docs: DataFrame) -> DataFrame:
     """(doc_id, text_hash, n_shingles, component, component_id) of every document.
 
@@ -312,17 +334,13 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     links = written(_similar(stars, sets), "links")
     found = components(links)
 
-    placed = held.join(found, "node", "left").select(
-        "shingle", "node", F.coalesce("component", "node").alias("component"))
+    placed = held.join(written(_limits(sets), "limits"), "node").join(found, "node", "left").select(
+        "shingle", "node", F.coalesce("component", "node").alias("component"), "n", "own", "most")
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     placed = written(placed.join(mixed.where("low <> high").select("shingle"), "shingle"), "mixed_shingles")
-    groups = placed.select("shingle", "component").distinct()
-    across = groups.select("shingle", F.col("component").alias("c1")).join(
-        groups.select("shingle", F.col("component").alias("c2")), "shingle").where("c1 < c2")
-    one = placed.select("shingle", F.col("component").alias("c1"), F.col("node").alias("x"))
-    two = placed.select("shingle", F.col("component").alias("c2"), F.col("node").alias("y"))
-    shared = (across.join(one, ["shingle", "c1"]).join(two, ["shingle", "c2"])
-              .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+    one, two = (placed.select("shingle", F.struct("node", "component", "n", "own", "most").alias(x)) for x in "xy")
+    shared = (one.join(two, (one.shingle == two.shingle) & _may_be_similar(F.col("x"), F.col("y")))
+              .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
               .groupBy("a", "b").agg(F.count("*").alias("common")))
     need = count_matches(sets, levels).distinct()
     pairs = (shared.join(need.toDF("a", "a_matches"), "a").join(need.toDF("b", "b_matches"), "b")
