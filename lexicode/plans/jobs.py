@@ -20,12 +20,15 @@ from lexicode.operators import (
     conditions,
     curation,
     locations,
+    proposals,
     publishers,
+    registrations,
     reports,
     roles,
     steps,
     topics,
     vocab,
+    vocabulary_changes,
 )
 from lexicode.operators import organisations as orgs
 from lexicode.operators.audit import test_study_list as _test_study_list
@@ -36,7 +39,7 @@ from lexicode.operators.topics import TopicVocabulary
 from lexicode.plans import runs
 from lexicode.plans.runs import Vocabularies
 from lexicode.session import run_timestamp
-from lexicode.sources.sinks import default_output_root, replace_slice
+from lexicode.sources.sinks import RunStore, default_output_root, replace_slice
 from lexicode.sources.tables import TableSource, as_source, scan_source_tables as _scan
 from lexicode.streaming import organisations as streaming
 
@@ -682,6 +685,96 @@ def suggest_org_matches(spark, tables_dir) -> DataFrame:
         queue, src.read("org_names"), src.read("organisations"), so, do)
 
 
+def organisation_curation_worklist(spark, tables_dir) -> DataFrame:
+    """Unmatched organisation names of all tables, alike names together."""
+    src = _src(spark, tables_dir)
+    queue = (
+        reports.unmatched_study_organisations(src.read("study_organisations"))
+        .unionByName(reports.unmatched_data_objects(src.read("data_objects")))
+        .unionByName(reports.unmatched_publishers(src.read("journal_details")))
+        .unionByName(reports.unmatched_object_identifiers(src.read("object_identifiers")))
+        .unionByName(reports.unmatched_study_identifiers(src.read("study_identifiers")))
+        .unionByName(reports.unmatched_mentions(src.read("organisation_mentions")))
+    )
+    return proposals.curation_worklist(queue, src.read("org_names"))
+
+
+def suggest_city_corrections(spark, tables_dir, run_ts=None) -> DataFrame:
+    """Cities whose name differs by one character at most from an unmatched site city."""
+    return proposals.suggest_cities(code_study_locations(spark, tables_dir, run_ts),
+                                    _src(spark, tables_dir).read("geo_names"))
+
+
+def find_terms_in_unmatched_text(spark, tables_dir, run_ts=None) -> DataFrame:
+    """Codes for unmatched conditions and topics, from vocabulary terms inside their text."""
+    src, ts = _src(spark, tables_dir), run_timestamp(run_ts)
+    left, coded = _topics_and_conditions(src, ts)
+    out = None
+    for domain, vocabulary, rows in (("condition", "icd_term", coded.filter("icd_code IS NULL")),
+                                     ("topic", "mesh", left.filter("mesh_code IS NULL"))):
+        found = proposals.find_terms(rows.select(F.lower("original_value").alias("text_value")),
+                                     vocab.code_entries(src.read("code_lookups"), vocabulary))
+        found = found.select(F.lit(domain).alias("domain"), *found.columns)
+        out = found if out is None else out.unionByName(found)
+    return out
+
+
+def _topics_and_conditions(src, ts) -> tuple[DataFrame, DataFrame]:
+    """Coded topics, and coded conditions with the topics moved to them."""
+    left, moved = topics.process_topics(src.read("study_topics"), _topic_vocab(src), ts, UNCODED)
+    rows = src.read("study_conditions").unionByName(
+        moved.withColumnRenamed("origin_topic_id", "id"), allowMissingColumns=True)
+    return left, conditions.process_conditions(rows, _cond_vocab(src), ts, UNCODED)
+
+
+# Several registrations of one study ----------------------------------------------
+
+def link_cross_registered_studies(spark, tables_dir) -> DataFrame:
+    """Which registrations are one study, by the registry ids that they give for each other."""
+    src = _src(spark, tables_dir)
+    return registrations.link_registrations(src.read("studies"), src.read("study_identifiers"))
+
+
+def consolidate_registered_studies(spark, tables_dir, run_ts=None) -> DataFrame:
+    """One record for each study, from its coded registrations in all registries."""
+    src, ts = _src(spark, tables_dir), run_timestamp(run_ts)
+    return registrations.consolidate(
+        registrations.registration_groups(src.read("studies"), src.read("study_identifiers")),
+        merge_sponsor_funder_roles(spark, tables_dir, run_ts), code_study_locations(spark, tables_dir, run_ts),
+        _topics_and_conditions(src, ts)[1])
+
+
+# New releases of the organisation vocabulary ---------------------------------------
+
+def organisation_vocabulary_drift(spark, tables_dir) -> DataFrame:
+    """Organisations whose coded rows no longer agree with the vocabulary."""
+    src = _src(spark, tables_dir)
+    names = (*orgs.NAMED_TABLES, "study_locations", "organisation_mentions")
+    return vocabulary_changes.vocabulary_drift(src.tables(names), src.read("organisations"))
+
+
+def recode_after_vocabulary_update(spark, tables_dir, earlier: DataFrame, run_ts=None,
+                                   out_root: str | None = None) -> DataFrame:
+    """Recode the rows whose name leads to another organisation than in the ``earlier`` aliases.
+
+    Writes the tables, with all other rows as they were, as a new snapshot below
+    ``out_root``; returns the recoded rows.
+    """
+    src, ts = _src(spark, tables_dir), run_timestamp(run_ts)
+    root = _out(spark, out_root)
+    store, recoded = RunStore(spark, root), {}
+    changed = vocabulary_changes.changed_aliases(earlier, src.read("org_names")).persist()
+    try:
+        for name in (*orgs.NAMED_TABLES, "organisation_mentions"):
+            rows, others = vocabulary_changes.recode_changed_names(
+                name, src.read(name), changed, src.read("organisations"), ts)
+            recoded[name] = store.write_work(root, name, rows)
+            store.write_table(root, name, others.unionByName(recoded[name]))
+    finally:
+        changed.unpersist()
+    return vocabulary_changes.named_rows(recoded)
+
+
 def step_row_counts(spark, tables_dir, run_ts=None) -> DataFrame:
     """Rows changed by each step of an incremental run, per data source and table."""
 

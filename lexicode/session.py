@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+import uuid
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Default run timestamp of the packaged jobs, so repeated runs over the same
@@ -65,3 +66,15 @@ def shared_folder(spark: SparkSession) -> str:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="lexicode-"))
         folder = sc.getCheckpointDir()
     return folder.rstrip("/")
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """df written once as Parquet in the shared folder and read again.
+
+    Cuts the lineage, so a lost executor costs no recomputation of what came before, and
+    gives the planner the true size, so it broadcasts the table only where that is small.
+    """
+    spark = df.sparkSession
+    path = f"{shared_folder(spark)}/lexicode-work/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
