@@ -1,15 +1,13 @@
-"""Bounded slices of Arrow data, and intermediate tables in the cluster's shared folder."""
+"""Bounded slices of Arrow data, and what a Python worker keeps between tasks."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from lexicode.session import shared_folder
 
 #: Text bytes worked on at a time; arrays made from them take some twenty times as much.
 SLICE_BYTES = 2 << 20
@@ -37,18 +35,6 @@ def unused(df: DataFrame, name: str) -> str:
     return name
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """df written once as Parquet in the shared folder and read again.
-
-    Cuts the lineage, so a lost executor costs no recomputation of what came before, and
-    gives the planner the true size, so it broadcasts the table only where that is small.
-    """
-    spark: SparkSession = df.sparkSession
-    path = f"{shared_folder(spark)}/corpus/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 _made: dict[tuple[int, type], tuple] = {}
 
 

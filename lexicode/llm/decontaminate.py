@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexicode.llm.batches import slices, written
+from lexicode.llm.batches import slices
 from lexicode.llm.words import ALNUM, gram_hashes, split_words, starts_within
+from lexicode.session import written
 
 SPAN = 10
 GRAM = 5

@@ -30,9 +30,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexicode.llm.batches import slices, written
-from lexicode.llm.components import components
+from lexicode.llm.batches import slices
+from lexicode.functions.components import components
 from lexicode.llm.words import NOT_SPACE, gram_hashes, mix, split_words, starts_within
+from lexicode.session import written
 
 SHINGLE = 5
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexicode.llm.batches import unused, written
+from lexicode.llm.batches import unused
+from lexicode.session import written
 
 #: A line is boilerplate on more than this share of a site's pages.  An article's own lines
 #: were on up to 0.1 % of a large site's pages, stock lines on 0.2 % to 13 % ...

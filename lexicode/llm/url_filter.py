@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexicode.llm.batches import unused, written
+from lexicode.llm.batches import unused
 from lexicode.llm.words import mix
 
 ALLOW, BLOCK = "allow", "block"

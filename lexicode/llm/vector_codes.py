@@ -28,7 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicode.llm.ball_tree import whole_numbers
-from lexicode.llm.batches import unused, written
+from lexicode.llm.batches import unused
+from lexicode.session import written
 
 PARTS = 4
 ENTRIES = 256  # at most, as an entry's number takes one byte
