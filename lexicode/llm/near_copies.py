@@ -190,17 +190,18 @@ def _distinct(shingle: np.ndarray, node: np.ndarray, known: np.ndarray):
     return shingle, node, known | shared, begins
 
 
-def count_matches(sets: DataFrame, levels: np.ndarray) -> DataFrame:
-    """(node, matches): how many prefix shingles a set similar to each must share."""
+def count_rest(sets: DataFrame, levels: np.ndarray) -> DataFrame:
+    """(node, n, rest): the size of each set, and how many of its shingles follow its prefix."""
     sent = sets.sparkSession.sparkContext.broadcast(levels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, shingles, text in _read_sets(batch):
-                *_, matches = choose_prefixes(shingles, text, rows.num_rows, sent.value, False)
-                yield pa.RecordBatch.from_arrays([rows.column("node"), pa.array(matches)], ["node", "matches"])
+                _, n, _, length, _ = choose_prefixes(shingles, text, rows.num_rows, sent.value, False)
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("node"), pa.array(n), pa.array(n - length)], ["node", "n", "rest"])
 
-    return sets.mapInArrow(run, "node bigint, matches bigint")
+    return sets.mapInArrow(run, "node bigint, n bigint, rest bigint")
 
 
 def shared_shingles(docs: DataFrame, levels: np.ndarray, buckets: int, screen: bool) -> DataFrame:
@@ -279,17 +280,35 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(common * 100 >= (F.col("a_n") + F.col("b_n") - common) * 80).select("a", "b"))
 
 
-def _limits(sets: DataFrame) -> DataFrame:
-    """(node, n, own, most) of the sets that can have a similar one among the rest.
+def _among(keys: DataFrame):
+    """A column function: whether a 64-bit key may be one of keys (column key).
+
+    Its table has a fixed size.  With more keys than COUNTERS it lets most others pass too,
+    which then only means more rows in the join that follows.
+    """
+    levels = estimate_frequencies(keys.select(F.array("key").alias("shingles")))
+    sent = keys.sparkSession.sparkContext.broadcast(levels > 0)
+
+    @F.arrow_udf("boolean")
+    def among(values: pa.Array) -> pa.Array:
+        places = values.to_numpy(zero_copy_only=False).view(np.uint64) % np.uint64(COUNTERS)
+        return pa.array(sent.value[places.astype(np.int64)])
+
+    return among
+
+
+def _limits(sets: DataFrame, levels: np.ndarray) -> DataFrame:
+    """(node, n, own, most, rest) of the sets that can have a similar one among the rest.
 
     own counts the shingles that no other set has.  A similar set lacks them, so the more
-    there are, the smaller it must be: most is its largest size.
+    there are, the smaller it must be: most is its largest size.  rest counts the shingles
+    after the prefix.
     """
     held = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
         F.count("*").alias("sets"), F.first("node").alias("node"))
     own = held.where("sets = 1").groupBy("node").agg(F.count("*").alias("own"))
-    return (sets.select("node", F.size("shingles").alias("n")).join(own, "node", "left")
-            .select("node", "n", F.coalesce("own", F.lit(0)).alias("own"))
+    return (count_rest(sets, levels).distinct().join(own, "node", "left")
+            .select("node", "n", F.coalesce("own", F.lit(0)).alias("own"), "rest")
             .withColumn("most", F.floor((5 * F.col("n") - 9 * F.col("own")) / 4)).where("most * 5 >= n * 4"))
 
 
@@ -321,7 +340,8 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
 
     # Texts are read again for the few nodes that have so much in common with others.  Among
     # these, frequencies are known better, so shorter prefixes do.
-    again = docs.join(wanted, docs.doc_id.eqNullSafe(F.col("id"))).select("wanted", "text")
+    again = (docs.where(_among(wanted.select(F.xxhash64("id").alias("key")))(F.xxhash64("doc_id")))
+             .join(wanted, docs.doc_id.eqNullSafe(F.col("id"))).select("wanted", "text"))
     sets = written(_full_sets(again), "full_sets")
     levels = estimate_frequencies(sets)
     held = written(shared_shingles(sets, levels, buckets, False), "rare_shingles").distinct()
@@ -335,17 +355,18 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     links = written(_similar(stars, sets), "links")
     found = components(links)
 
-    placed = held.join(written(_limits(sets), "limits"), "node").join(found, "node", "left").select(
-        "shingle", "node", F.coalesce("component", "node").alias("component"), "n", "own", "most")
+    fields = ["component", "n", "own", "most", "rest"]
+    placed = held.join(written(_limits(sets, levels), "limits"), "node").join(found, "node", "left").withColumn(
+        "component", F.coalesce("component", "node")).select("shingle", "node", *fields)
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     placed = written(placed.join(mixed.where("low <> high").select("shingle"), "shingle"), "mixed_shingles")
-    one, two = (placed.select("shingle", F.struct("node", "component", "n", "own", "most").alias(x)) for x in "xy")
+    one, two = (placed.select("shingle", F.struct("node", *fields).alias(x)) for x in "xy")
     shared = (one.join(two, (one.shingle == two.shingle) & _may_be_similar(F.col("x"), F.col("y")))
-              .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
-              .groupBy("a", "b").agg(F.count("*").alias("common")))
-    need = count_matches(sets, levels).distinct()
-    pairs = (shared.join(need.toDF("a", "a_matches"), "a").join(need.toDF("b", "b_matches"), "b")
-             .where(F.col("common") >= F.least("a_matches", "b_matches")).select("a", "b"))
+              .groupBy(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+              .agg(F.count("*").alias("common"), F.first(F.greatest("x.rest", "y.rest")).alias("rest"),
+                   F.first(F.col("x.n") + F.col("y.n")).alias("both")))
+    # Beyond the shared part of their prefixes, two sets have no more in common than the rest of one.
+    pairs = shared.where((F.col("common") + F.col("rest")) * 9 >= F.col("both") * 4).select("a", "b")
     more = _similar(pairs.join(stars, ["a", "b"], "left_anti"), sets)
     found = written(components(links.unionByName(more)), "components")
 
