@@ -280,21 +280,22 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(common * 100 >= (F.col("a_n") + F.col("b_n") - common) * 80).select("a", "b"))
 
 
-def _among(keys: DataFrame):
-    """A column function: whether a 64-bit key may be one of keys (column key).
+def _likely(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows (doc_id, text) whose doc_id is in ids (column id), and few others.
 
-    Its table has a fixed size.  With more keys than COUNTERS it lets most others pass too,
+    Its table has a fixed size.  With more ids than COUNTERS it lets most others pass too,
     which then only means more rows in the join that follows.
     """
-    levels = estimate_frequencies(keys.select(F.array("key").alias("shingles")))
-    sent = keys.sparkSession.sparkContext.broadcast(levels > 0)
+    levels = estimate_frequencies(ids.select(F.array(F.xxhash64("id")).alias("shingles")))
+    sent = docs.sparkSession.sparkContext.broadcast(levels > 0)
 
-    @F.arrow_udf("boolean")
-    def among(values: pa.Array) -> pa.Array:
-        places = values.to_numpy(zero_copy_only=False).view(np.uint64) % np.uint64(COUNTERS)
-        return pa.array(sent.value[places.astype(np.int64)])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = batch.column("key").to_numpy().view(np.uint64) % np.uint64(COUNTERS)
+            yield batch.filter(pa.array(sent.value[places.astype(np.int64)])).select(["doc_id", "text"])
 
-    return among
+    rows = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("key"))
+    return rows.mapInArrow(run, docs.select("doc_id", "text").schema)
 
 
 def _limits(sets: DataFrame, levels: np.ndarray) -> DataFrame:
@@ -340,8 +341,8 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
 
     # Texts are read again for the few nodes that have so much in common with others.  Among
     # these, frequencies are known better, so shorter prefixes do.
-    again = (docs.where(_among(wanted.select(F.xxhash64("id").alias("key")))(F.xxhash64("doc_id")))
-             .join(wanted, docs.doc_id.eqNullSafe(F.col("id"))).select("wanted", "text"))
+    likely = _likely(docs, wanted.select("id"))
+    again = likely.join(wanted, likely.doc_id.eqNullSafe(F.col("id"))).select("wanted", "text")
     sets = written(_full_sets(again), "full_sets")
     levels = estimate_frequencies(sets)
     held = written(shared_shingles(sets, levels, buckets, False), "rare_shingles").distinct()
