@@ -22,6 +22,8 @@ from lexicode.operators import (
     locations,
     proposals,
     publishers,
+    quarantine,
+    queue_changes,
     registrations,
     reports,
     roles,
@@ -158,6 +160,13 @@ def unmatched_organisation_mentions(spark, tables_dir, run_ts=None) -> DataFrame
             .unionByName(reports.unmatched_mentions(orgs.code_mentions(src.read("organisation_mentions"), ov, ts))))
 
 
+def _given_mentions_queue(src) -> DataFrame:
+    """The same queue of the tables as given."""
+    return (reports.unmatched_object_identifiers(src.read("object_identifiers"))
+            .unionByName(reports.unmatched_study_identifiers(src.read("study_identifiers")))
+            .unionByName(reports.unmatched_mentions(src.read("organisation_mentions"))))
+
+
 def unmatched_study_organisations(spark, tables_dir) -> DataFrame:
     """Organisation review queue slice of study_organisations."""
     return reports.unmatched_study_organisations(_src(spark, tables_dir).read("study_organisations"))
@@ -643,6 +652,52 @@ def replace_review_slice(spark, tables_dir, data_source_id: int = 301001,
                          "study_organisations")
 
 
+def update_review_queues(spark, tables_dir, run_ts=None, out_root: str | None = None) -> DataFrame:
+    """What an incremental run changes in the curation queues of all domains.
+
+    Writes the changes and the queues brought up to date by them below ``out_root``.
+    """
+    src, ts = _src(spark, tables_dir), run_timestamp(run_ts)
+    given = src.tables(schemas.SOURCE_TABLES)
+    before = queue_changes.joint_queue(given, _given_mentions_queue(src))
+    journals, objects = _managing_orgs(src, run_ts, full=False)
+    left, coded_conditions = _topics_and_conditions(src, ts)
+    after = queue_changes.joint_queue({
+        "study_organisations": merge_sponsor_funder_roles(spark, tables_dir, run_ts),
+        "data_objects": objects, "journal_details": journals,
+        "study_locations": code_study_locations(spark, tables_dir, run_ts),
+        "study_topics": left, "study_conditions": coded_conditions,
+    }, unmatched_organisation_mentions(spark, tables_dir, run_ts))
+    root = _out(spark, out_root)
+    store = RunStore(spark, root)
+    changes = store.write_queue(root, "changes", queue_changes.queue_changes(before, after))
+    store.write_queue(root, "current", queue_changes.apply_changes(before, changes), ("queue",))
+    return changes
+
+
+# Checks before coding ------------------------------------------------------------
+
+def quarantine_unlinked_rows(spark, tables_dir, out_root: str | None = None) -> DataFrame:
+    """Set aside rows without their study or object, or of a table their source should not have.
+
+    Writes them with their problems to ``<out_root>/quarantine``, and all tables that a coding
+    run reads, without these rows, to ``<out_root>/tables``; returns the number of rows per
+    problem.
+    """
+    src, root = _src(spark, tables_dir), _out(spark, out_root)
+    parents = src.tables(("studies", "data_objects", "source_parameters"))
+    for name, df in parents.items():
+        df.write.parquet(f"{root}/tables/{name}.parquet")
+    set_aside = {}
+    for name in quarantine.PARENT_KEY:
+        rows = quarantine.with_problems(name, src.read(name), **parents)
+        path = f"{root}/quarantine/{name}.parquet"
+        rows.filter(F.size("problems") > 0).write.parquet(path)
+        rows.filter(F.size("problems") == 0).drop("problems").write.parquet(f"{root}/tables/{name}.parquet")
+        set_aside[name] = spark.read.schema(rows.schema).parquet(path)
+    return quarantine.count_problems(set_aside)
+
+
 # Streaming ---------------------------------------------------------------------
 
 def stream_code_study_organisations(spark, tables_dir, out_root: str | None = None) -> DataFrame:
@@ -692,9 +747,7 @@ def organisation_curation_worklist(spark, tables_dir) -> DataFrame:
         reports.unmatched_study_organisations(src.read("study_organisations"))
         .unionByName(reports.unmatched_data_objects(src.read("data_objects")))
         .unionByName(reports.unmatched_publishers(src.read("journal_details")))
-        .unionByName(reports.unmatched_object_identifiers(src.read("object_identifiers")))
-        .unionByName(reports.unmatched_study_identifiers(src.read("study_identifiers")))
-        .unionByName(reports.unmatched_mentions(src.read("organisation_mentions")))
+        .unionByName(_given_mentions_queue(src))
     )
     return proposals.curation_worklist(queue, src.read("org_names"))
 
