@@ -1,7 +1,12 @@
 """From crawled documents to training tokens, as stages that are each written and read again.
 
 Every stage takes (spark, docs, sf_dir) and works on all that the one before it kept.  All
-but the last return the columns of documents.
+but the last return the columns of documents, further columns with any name among them as
+they came; the last adds three columns, which replace those of the same name.
+
+Null and empty texts have no letters, so the first stage drops them; later stages, called on
+their own, keep them, and they have no tokens.  Of repeated rows and other near copies the one
+with the least doc_id stays.  Empty tables give empty tables.
 """
 
 from __future__ import annotations
@@ -12,14 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicode.llm import bpe, decontaminate, language, near_copies, site_lines
+from lexicode.llm.batches import unused
 from lexicode.session import shared_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told, for want of letters; fill in missing languages."""
-    judged = language.identify(docs, language.train(docs))
+    given = {c: unused(docs, f"given_{c}") for c in ("lang_pred", "score") if c in docs.columns}
+    judged = language.identify(docs.withColumnsRenamed(given), language.train(docs))
     return (judged.where(F.col("lang_pred") != language.UNDETERMINED)
-            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns))
+            .withColumn("lang", F.coalesce("lang", "lang_pred")).drop("lang_pred", "score")
+            .withColumnsRenamed({aside: c for c, aside in given.items()}).select(docs.columns))
 
 
 def remove_site_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +48,11 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add token_ids, n_tokens, and whether the ids decode to the text."""
-    coded = bpe.encode_and_decode(docs, bpe.default_vocabulary())
-    return coded.select(*docs.columns, "token_ids", F.size("token_ids").alias("n_tokens"),
+    docs = docs.drop("token_ids", "n_tokens", "decodes")
+    given = {c: unused(docs, f"given_{c}") for c in ("decoded_text",) if c in docs.columns}
+    coded = bpe.encode_and_decode(docs.withColumnsRenamed(given), bpe.default_vocabulary())
+    return coded.select(*[F.col(given.get(c, c)).alias(c) for c in docs.columns],
+                        "token_ids", F.size("token_ids").alias("n_tokens"),
                         (F.col("decoded_text") == F.coalesce("text", F.lit(""))).alias("decodes"))
 
 
