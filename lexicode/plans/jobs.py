@@ -28,6 +28,7 @@ from lexicode.operators import (
     reports,
     roles,
     steps,
+    study_choice,
     topics,
     vocab,
     vocabulary_changes,
@@ -505,6 +506,20 @@ def test_object_list(spark, tables_dir) -> DataFrame:
     return audit.test_object_list(_src(spark, tables_dir).read("data_objects"))
 
 
+def choose_test_studies(spark, tables_dir, run_ts=None, out_root: str | None = None) -> DataFrame:
+    """Few studies that together show every case of coding; their cases are written first."""
+    src, root = _src(spark, tables_dir), _out(spark, out_root)
+    coded = {
+        "study_organisations": merge_sponsor_funder_roles, "study_locations": code_study_locations,
+        "study_topics": process_topics, "study_conditions": process_conditions,
+    }
+    cases = [study_choice.row_cases(name, src.read(name), job(spark, tables_dir, run_ts),
+                                    "origin_id" if name == "study_conditions" else "id")
+             for name, job in coded.items()]
+    sets = RunStore(spark, root).write_work(root, "study_cases", study_choice.study_cases(src.read("studies"), cases))
+    return spark.createDataFrame(study_choice.choose_studies(sets), "step int, sd_sid string, new_cases bigint")
+
+
 def stamp_study_ledger(spark, tables_dir, data_source_id: int = 301001, event_id: int = 10001,
                        run_ts=None) -> DataFrame:
     """Studies of one source stamped with the coding run that processed them."""
