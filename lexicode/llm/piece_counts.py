@@ -18,7 +18,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicode.llm.batches import made_once, slices, unused
-from lexicode.llm.bpe import Remembered, read_vocabulary
+from lexicode.llm.bpe import read_vocabulary
+
+#: Words whose piece numbers a worker remembers.
+REMEMBERED = 60_000
+
+
+class Remembered(dict):
+    """Results of a function by argument, for short texts.
+
+    When it is full, what was not used since the time before is forgotten.
+    """
+
+    def __init__(self, function):
+        self.function = function
+        self.older: dict = {}
+
+    def __missing__(self, key):
+        found = self.older.get(key)
+        if found is None:
+            found = self.function(key)
+        if len(self) >= REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+        if len(key) <= 64:
+            self[key] = found
+        return found
 
 
 class PieceCounter:

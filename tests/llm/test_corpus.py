@@ -121,6 +121,7 @@ def test_bpe_equals_the_tokenizers_library(spark):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rng = random.Random(7)
     texts = ["".join(rng.choice("aab  \n\t'sédž中😀.,!1") for _ in range(rng.randrange(50))) for _ in range(300)]
+    texts += ["ab" * 31, "ab" * 32 + "a", "é" * 64, "中" * 65, "=-" * 90]  # about as long as encoded together
     texts += ["", "a" * 3000, " " * 500, "x<|endoftext|>  <|endoftext|> y ", "it's  two   three\n four"]
     docs = documents(spark, texts)
     vocabulary = bpe.default_vocabulary()
