@@ -82,13 +82,16 @@ def role_merge_candidates(so: DataFrame, studies: DataFrame) -> DataFrame:
 
 
 def _actions(so: DataFrame, studies: DataFrame, match_types) -> DataFrame:
+    return _pair_actions(qualifying_groups(so, studies).filter(F.col("match_type").isin(*match_types)))
+
+
+def _pair_actions(groups: DataFrame) -> DataFrame:
     """``(id, __promote)``: the first sponsor of a group is promoted, its first funder dropped."""
-    g = qualifying_groups(so, studies).filter(F.col("match_type").isin(*match_types))
     pair = F.explode(F.array(
         F.struct(F.col("sponsor_row_id").alias("id"), F.lit(True).alias("__promote")),
         F.struct(F.col("funder_row_id").alias("id"), F.lit(False).alias("__promote")),
     ))
-    return g.select(pair.alias("a")).select("a.id", "a.__promote")
+    return groups.select(pair.alias("a")).select("a.id", "a.__promote")
 
 
 def _apply(so: DataFrame, actions: DataFrame) -> DataFrame:
@@ -119,6 +122,11 @@ def merge_sponsor_funder_roles(so: DataFrame, studies: DataFrame) -> DataFrame:
     return _apply(so, _actions(so, studies, ["id", "name"]))
 
 
+def merge_groups(so: DataFrame, groups: DataFrame) -> DataFrame:
+    """Merge the pair that each of ``groups`` names by sponsor_row_id and funder_row_id."""
+    return _apply(so, _pair_actions(groups))
+
+
 def rank_within(df: DataFrame, group: list[str], order: str) -> DataFrame:
     """``__rank``: 1-based position of each row by ``order`` within its ``group``.
 

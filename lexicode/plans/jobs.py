@@ -727,6 +727,12 @@ def stream_unmatched_org_counts(spark, tables_dir, out_root: str | None = None)
     return streaming.stream_unmatched_org_counts(spark, tables_dir, _out(spark, out_root))
 
 
+def stream_merge_sponsor_funder_roles(spark, tables_dir, out_root: str | None = None) -> DataFrame:
+    """Study organisations coded and their sponsor and funder roles merged while rows stream in."""
+
+    return streaming.stream_merge_sponsor_funder_roles(spark, tables_dir, _out(spark, out_root))
+
+
 # Curation aids -------------------------------------------------------------------
 
 def approx_unmatched_name_frequencies(spark, tables_dir) -> DataFrame:

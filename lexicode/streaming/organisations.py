@@ -13,6 +13,10 @@ time (``current_timestamp()`` inside a streaming query).
   in the checkpointed state store and publishes the whole queue after every
   micro-batch: each publication is written to a fresh folder and then
   recorded in an append-only publication log, the commit marker readers use.
+* ``stream_merge_sponsor_funder_roles`` reads the coded rows as a second stream and
+  keeps, for each study and organisation, the first sponsor and funder row in the
+  state store.  Groups that a micro-batch changed are appended to a log; as first ids
+  only ever fall, the least ids in the log are current, and a replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ from pyspark.sql import types as T
 
 from lexicode import schemas
 from lexicode.functions.scope import UNCODED
-from lexicode.operators import reports
+from lexicode.operators import reports, roles
 from lexicode.operators.organisations import OrgVocabulary, code_study_organisations
 from lexicode.sources.tables import TableSource
 
@@ -154,3 +158,43 @@ def stream_unmatched_org_counts(spark: SparkSession, tables_dir: str, out_root:
     finally:
         release(ov)
     return current_queue(spark, out_root)
+
+
+def merged_roles(spark: SparkSession, out_root: str) -> DataFrame:
+    """The coded rows that have arrived, with sponsor and funder roles merged as last published."""
+    coded = spark.read.schema(schemas.STUDY_ORGANISATIONS).parquet(f"{out_root}/coded")
+    groups = (
+        spark.read.parquet(f"{out_root}/role_log")
+        .groupBy("sd_sid", "g_org", "g_name")
+        .agg(F.min("sponsor_row_id").alias("sponsor_row_id"), F.min("funder_row_id").alias("funder_row_id"))
+    )
+    return roles.merge_groups(coded, groups)
+
+
+def stream_merge_sponsor_funder_roles(spark: SparkSession, tables_dir: str, out_root: str,
+                                      stream_folder: str | None = None,
+                                      file_glob: str | None = None,
+                                      files_per_trigger: int = 1) -> DataFrame:
+    """Code every row that has arrived and merge its study's roles; return the merged table.
+
+    The smallest ids of each role decide, whenever they arrive: an earlier row that a
+    smaller id replaces gets its own role back or returns to the table.  Studies are read
+    when the stream starts, so the rows of a study have to arrive after it.
+    """
+    stream_code_study_organisations(spark, tables_dir, out_root, stream_folder, file_glob, files_per_trigger)
+    studies = TableSource(spark, tables_dir).read("studies")
+    arrived = organisation_stream(spark, f"{out_root}/coded", files_per_trigger=files_per_trigger)
+
+    def publish(batch: DataFrame, epoch: int) -> None:
+        batch.select("sd_sid", "g_org", "g_name", "sponsor_row_id", "funder_row_id").write.mode(
+            "append").parquet(f"{out_root}/role_log")
+
+    query = (
+        roles.qualifying_groups(arrived, studies).writeStream.outputMode("update")
+        .option("checkpointLocation", f"{out_root}/checkpoints/roles")
+        .foreachBatch(publish)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return merged_roles(spark, out_root)

@@ -6,8 +6,11 @@ import tempfile
 from pyspark.sql import functions as F
 
 from compare import data_dir
-from lexicode.operators import reports
+from lexicode.functions.scope import UNCODED
+from lexicode.operators import reports, roles
+from lexicode.operators.organisations import OrgVocabulary, code_study_organisations
 from lexicode.plans import jobs
+from lexicode.sources.tables import TableSource
 from lexicode.streaming import organisations as streaming
 
 
@@ -43,3 +46,26 @@ def test_stream_codes_each_row_once_across_restarts(spark):
     q = streaming.stream_unmatched_org_counts(spark, d, queue_out, landing, "*.parquet", 2)
     expected = reports.unmatched_study_organisations(batch)
     assert q.exceptAll(expected).count() == 0 and expected.exceptAll(q).count() == 0
+
+
+def test_stream_merges_roles_in_any_order_of_arrival(spark):
+    d = data_dir("sf0.001")
+    so = spark.read.parquet(f"{d}/study_organisations.parquet")
+    # Made-up second roles, so that many studies name one organisation as both, some more than once.
+    more = so.filter("contrib_type_id in (54, 58)")
+    top = so.agg(F.max("id")).first()[0]
+    so = so.unionByName(more.withColumn("id", F.col("id") + top).withColumn(
+        "contrib_type_id", (112 - F.col("contrib_type_id")).cast("int")))
+    landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-roles-")
+    _land(spark, so.filter(f"id > {top} or id % 3 = 0"), landing, 2)
+    streaming.stream_merge_sponsor_funder_roles(spark, d, out, landing, "*.parquet", 1)
+    # Rows with smaller ids arrive after a restart and take the place of earlier ones.
+    _land(spark, so.filter(f"id <= {top} and id % 3 <> 0"), landing, 1)
+    merged = streaming.stream_merge_sponsor_funder_roles(spark, d, out, landing, "*.parquet", 1)
+    src = TableSource(spark, d)
+    ov = OrgVocabulary.build(src.read("org_names"), src.read("organisations"))
+    batch = roles.merge_sponsor_funder_roles(
+        code_study_organisations(so, ov, F.current_timestamp(), UNCODED), src.read("studies"))
+    a, b = merged.drop("coded_on"), batch.drop("coded_on")
+    assert a.filter("contrib_type_id = 112").count() > 0
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
