@@ -3,6 +3,9 @@
 A row has the problem ``no_parent`` if the study or data object that it names does not
 exist (a NULL key names none), and ``not_in_profile`` if its data source is unknown or is
 flagged as not having the row's table.  A row may have both.  Repeated rows each count.
+
+Missing parents are found from the tables' distinct keys alone.  They are few, so the rows
+themselves are marked where they are read and need no shuffle.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexicode.functions.lookup import key_flag, lookup_update
+from lexicode.session import written
 
 NO_PARENT, NOT_IN_PROFILE = "no_parent", "not_in_profile"
 
@@ -40,20 +44,23 @@ def lacking_tables(source_parameters: DataFrame) -> DataFrame:
 def with_problems(name: str, rows: DataFrame, studies: DataFrame, data_objects: DataFrame,
                   source_parameters: DataFrame) -> DataFrame:
     """``rows`` of table ``name`` with the array ``problems``, empty for sound rows."""
-    key = PARENT_KEY[name]
+    column = PARENT_KEY[name]
+    key = F.col(column)
     study_keys = studies.select(F.lit("study").alias("kind"), F.col("sd_sid").alias("parent"))
     object_keys = data_objects.select(F.lit("object").alias("kind"), F.col("sd_oid").alias("parent"))
-    if key == "sd_id":
+    if column == "sd_id":
         parents = study_keys.unionByName(object_keys)
         on = {"kind": F.when(F.col("source_table") == "study_people", "study").otherwise("object"), "parent": key}
     else:
-        parents, on = study_keys if key == "sd_sid" else object_keys, {"parent": key}
-    found = key_flag(rows, parents, on, "__has_parent")
+        parents, on = study_keys if column == "sd_sid" else object_keys, {"parent": key}
+    named = rows.where(key.isNotNull()).select(*[c.alias(k) for k, c in on.items()]).distinct()
+    missing = written(named.join(parents, [*on], "left_anti"), "missing_parents")
+    found = key_flag(rows, missing, on, "__missing")
     found = lookup_update(found, lacking_tables(source_parameters), {"id": "data_source_id"},
                           {"__lacking": "lacking"}, hit_flag="__known")
     denied = ~F.col("__known") | F.coalesce(F.array_contains("__lacking", source_table(name)), F.lit(False))
     return found.select(*rows.columns, F.array_compact(F.array(
-        F.when(~F.col("__has_parent"), NO_PARENT), F.when(denied, NOT_IN_PROFILE))).alias("problems"))
+        F.when(key.isNull() | F.col("__missing"), NO_PARENT), F.when(denied, NOT_IN_PROFILE))).alias("problems"))
 
 
 def count_problems(quarantined: dict[str, DataFrame]) -> DataFrame:

@@ -61,6 +61,26 @@ def test_problems_of_made_up_rows(spark):
         (None, "other", "O"): ["not_in_profile"], (1, "other", "O"): []}
 
 
+def test_rows_are_checked_where_they_are_read(spark, tmp_path, capsys):
+    def table(name, *columns):
+        spark.range(20000).selectExpr(*columns).write.parquet(f"{tmp_path}/{name}")
+        return spark.read.parquet(f"{tmp_path}/{name}")
+
+    studies = table("studies", "concat('study', id) sd_sid")
+    rows = table("rows", "1 data_source_id", "concat('study', id + 5) sd_sid")
+    profiles = table("profiles", "int(id % 2) id", "true has_study_topics").limit(2)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, 20000)  # the studies are larger, the missing ones are not
+    try:
+        marked = quarantine.with_problems("study_topics", rows, studies, studies.toDF("sd_oid"), profiles)
+        marked.explain()
+        assert marked.where("size(problems) > 0").count() == 5
+    finally:
+        spark.conf.set(threshold, before)
+    assert "Exchange hashpartitioning(__key0" not in capsys.readouterr().out
+
+
 def test_a_run_codes_the_tables_that_passed(spark, small_dir, tmp_path):
     jobs.quarantine_unlinked_rows(spark, small_dir, f"{tmp_path}/checked")
     passed = CombinedSource(TableSource(spark, f"{tmp_path}/checked/tables"), TableSource(spark, small_dir))
