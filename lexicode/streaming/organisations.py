@@ -7,6 +7,10 @@ dictionaries are static DataFrames, so each lookup is a stream-static left
 join, broadcast to the micro-batch.  Rows are stamped with the micro-batch
 time (``current_timestamp()`` inside a streaming query).
 
+Every micro-batch sends the dictionaries to all executors anew.  So a micro-batch takes up
+to ``BATCH_BYTES`` of new files, however small each is, and what is sent stays small
+beside the rows coded.
+
 * ``stream_code_study_organisations`` appends coded rows through the parquet
   file sink, whose commit log makes the output exactly-once across restarts.
 * ``stream_unmatched_org_counts`` keeps running counts of still-unmatched names
@@ -33,6 +37,9 @@ from lexicode.operators import reports, roles
 from lexicode.operators.organisations import OrgVocabulary, code_study_organisations
 from lexicode.sources.tables import TableSource
 
+# New files that one micro-batch takes, unless a number of files is given; a larger file comes alone.
+BATCH_BYTES = 1 << 30
+
 QUEUE_SCHEMA = T.StructType([
     T.StructField("data_source_id", T.IntegerType(), True),
     T.StructField("source_table", T.StringType(), True),
@@ -46,16 +53,17 @@ LOG_SCHEMA = T.StructType([
 
 
 def organisation_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                        files_per_trigger: int = 1) -> DataFrame:
+                        files_per_trigger: int | None = None) -> DataFrame:
     """``study_organisations`` rows as a stream of the parquet files landing in ``folder``.
 
-    Only files whose names match ``file_glob`` are read; each micro-batch
-    takes at most ``files_per_trigger`` new files.
+    Only files whose names match ``file_glob`` are read; each micro-batch takes at
+    most ``files_per_trigger`` new files, or ``BATCH_BYTES`` of them if that is not given.
     """
+    most = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_trigger is None else ("maxFilesPerTrigger", files_per_trigger)
     return (
         spark.readStream.schema(schemas.STUDY_ORGANISATIONS)
         .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option(*most)
         .parquet(folder)
     )
 
@@ -78,7 +86,7 @@ def release(ov: OrgVocabulary) -> None:
 
 def coded_stream(spark: SparkSession, tables_dir: str, ov: OrgVocabulary,
                  stream_folder: str | None = None, file_glob: str | None = None,
-                 files_per_trigger: int = 1) -> DataFrame:
+                 files_per_trigger: int | None = None) -> DataFrame:
     """Coded rows of the stream; by default the table file of the catalogue folder."""
     if stream_folder is None:
         # A pattern, as a plain path would have to be a folder and the table may be one file.
@@ -90,7 +98,7 @@ def coded_stream(spark: SparkSession, tables_dir: str, ov: OrgVocabulary,
 def stream_code_study_organisations(spark: SparkSession, tables_dir: str, out_root: str,
                                     stream_folder: str | None = None,
                                     file_glob: str | None = None,
-                                    files_per_trigger: int = 1) -> DataFrame:
+                                    files_per_trigger: int | None = None) -> DataFrame:
     """Code every row that has arrived, append it to ``out_root/coded``; return that table.
 
     Runs the stream until all available input is processed (a scheduler can

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir
@@ -69,3 +70,14 @@ def test_stream_merges_roles_in_any_order_of_arrival(spark):
     a, b = merged.drop("coded_on"), batch.drop("coded_on")
     assert a.filter("contrib_type_id = 112").count() > 0
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+@pytest.mark.parametrize("run, checkpoint", [
+    (streaming.stream_code_study_organisations, "coded"),
+])
+def test_small_files_share_a_micro_batch(spark, tmp_path, run, checkpoint):
+    d, landing = data_dir("sf0.001"), tempfile.mkdtemp(prefix="landing-")
+    _land(spark, spark.read.parquet(f"{d}/study_organisations.parquet"), landing, 5)
+    run(spark, d, str(tmp_path), landing, "*.parquet")
+    done = os.listdir(f"{tmp_path}/checkpoints/{checkpoint}/commits")
+    assert [name for name in done if name.isdigit()] == ["0"]
