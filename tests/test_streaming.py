@@ -75,6 +75,7 @@ def test_stream_merges_roles_in_any_order_of_arrival(spark):
 @pytest.mark.parametrize("run, checkpoint", [
     (streaming.stream_code_study_organisations, "coded"),
     (streaming.stream_unmatched_org_counts, "queue"),
+    (streaming.stream_merge_sponsor_funder_roles, "roles"),
 ])
 def test_small_files_share_a_micro_batch(spark, tmp_path, run, checkpoint):
     d, landing = data_dir("sf0.001"), tempfile.mkdtemp(prefix="landing-")
