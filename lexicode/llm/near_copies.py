@@ -14,7 +14,10 @@ several in common before they are compared.
    a shingle, each is compared with one of them, and with others for other shingles, which
    joins groups of near copies by a linear number of comparisons.
 4. Nodes that share a shingle and are still in different components are compared in pairs,
-   unless the shingles that only one of them has show that they can't be similar.
+   unless the shingles that only one of them has show that they can't be similar, or the
+   sketches of their sets do.  A sketch tells for each of 1024 groups of shingles if the set
+   has an odd number of them, so two sets differ in as many shingles as sketches in bits at
+   least.  That is close to the true difference for sets of up to some 700 shingles.
 
 Words are runs without white space, with A-Z lower-cased.  A text of fewer than five words
 has one shingle, the whole; one without words has none and is a copy of nothing.  Shingles
@@ -46,6 +49,9 @@ PART = 1 << 15
 EXTENSIONS = 4
 COMPARISON = 1
 
+#: 64-bit parts of a set's sketch.
+SKETCH_PARTS = 16
+
 #: Nodes that each member of a large group of near copies is compared with at first.
 CENTRES = 8
 
@@ -190,18 +196,30 @@ def _distinct(shingle: np.ndarray, node: np.ndarray, known: np.ndarray):
     return shingle, node, known | shared, begins
 
 
-def count_rest(sets: DataFrame, levels: np.ndarray) -> DataFrame:
-    """(node, n, rest): the size of each set, and how many of its shingles follow its prefix."""
+def set_sketches(shingles: np.ndarray, text: np.ndarray, rows: int) -> np.ndarray:
+    """For each text, the groups of shingles of which it has an odd number, as bits."""
+    out = np.zeros(rows * SKETCH_PARTS, np.uint64)
+    part = (shingles >> np.uint64(6)) % np.uint64(SKETCH_PARTS)
+    np.bitwise_xor.at(out, text * SKETCH_PARTS + part.astype(np.int64), np.uint64(1) << (shingles & np.uint64(63)))
+    return out.reshape(rows, SKETCH_PARTS)
+
+
+def measure_sets(sets: DataFrame, levels: np.ndarray) -> DataFrame:
+    """(node, n, rest, sketch): the size of each set, how many of its shingles follow its
+    prefix, and its sketch."""
     sent = sets.sparkSession.sparkContext.broadcast(levels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, shingles, text in _read_sets(batch):
                 _, n, _, length, _ = choose_prefixes(shingles, text, rows.num_rows, sent.value, False)
+                bits = pa.array(set_sketches(shingles, text, rows.num_rows).ravel().view(np.int64))
+                sketches = pa.ListArray.from_arrays(
+                    np.arange(0, len(bits) + 1, SKETCH_PARTS, dtype=np.int32), bits)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("node"), pa.array(n), pa.array(n - length)], ["node", "n", "rest"])
+                    [rows.column("node"), pa.array(n), pa.array(n - length), sketches], ["node", "n", "rest", "sketch"])
 
-    return sets.mapInArrow(run, "node bigint, n bigint, rest bigint")
+    return sets.mapInArrow(run, "node bigint, n bigint, rest bigint, sketch array<bigint>")
 
 
 def shared_shingles(docs: DataFrame, levels: np.ndarray, buckets: int, screen: bool) -> DataFrame:
@@ -299,7 +317,7 @@ def _likely(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _limits(sets: DataFrame, levels: np.ndarray) -> DataFrame:
-    """(node, n, own, most, rest) of the sets that can have a similar one among the rest.
+    """(node, n, own, most, rest, sketch) of the sets that can have a similar one among the rest.
 
     own counts the shingles that no other set has.  A similar set lacks them, so the more
     there are, the smaller it must be: most is its largest size.  rest counts the shingles
@@ -308,16 +326,19 @@ def _limits(sets: DataFrame, levels: np.ndarray) -> DataFrame:
     held = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
         F.count("*").alias("sets"), F.first("node").alias("node"))
     own = held.where("sets = 1").groupBy("node").agg(F.count("*").alias("own"))
-    return (count_rest(sets, levels).distinct().join(own, "node", "left")
-            .select("node", "n", F.coalesce("own", F.lit(0)).alias("own"), "rest")
+    return (measure_sets(sets, levels).dropDuplicates(["node"]).join(own, "node", "left")
+            .select("node", "n", F.coalesce("own", F.lit(0)).alias("own"), "rest", "sketch")
             .withColumn("most", F.floor((5 * F.col("n") - 9 * F.col("own")) / 4)).where("most * 5 >= n * 4"))
 
 
 def _may_be_similar(x: Column, y: Column) -> Column:
-    """Whether sets of two components can be similar, given their sizes and own shingles."""
+    """Whether sets of two components can be similar, given their sizes, own shingles and sketches."""
+    differ = sum((F.bit_count(F.get(x["sketch"], F.lit(i)).bitwiseXOR(F.get(y["sketch"], F.lit(i))))
+                  for i in range(SKETCH_PARTS)), F.lit(0))
     lacking = F.greatest(x["own"], y["own"] + x["n"] - y["n"])  # of x, at least, in y
     return ((x["component"] < y["component"]) & (x["n"] <= y["most"]) & (y["n"] <= x["most"])
-            & ((x["n"] - lacking) * 5 >= (y["n"] + lacking) * 4))
+            & ((x["n"] - lacking) * 5 >= (y["n"] + lacking) * 4)
+            & (differ * 9 <= x["n"] + y["n"]))
 
 
 def link_near_copies(docs: DataFrame) -> DataFrame:
@@ -357,11 +378,13 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     found = components(links)
 
     fields = ["component", "n", "own", "most", "rest"]
-    placed = held.join(written(_limits(sets, levels), "limits"), "node").join(found, "node", "left").withColumn(
+    limits = written(_limits(sets, levels), "limits")
+    placed = held.join(limits.drop("sketch"), "node").join(found, "node", "left").withColumn(
         "component", F.coalesce("component", "node")).select("shingle", "node", *fields)
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = written(placed.join(mixed.where("low <> high").select("shingle"), "shingle"), "mixed_shingles")
-    one, two = (placed.select("shingle", F.struct("node", *fields).alias(x)) for x in "xy")
+    placed = written(placed.join(mixed.where("low <> high").select("shingle"), "shingle")
+                     .join(limits.select("node", "sketch"), "node"), "mixed_shingles")
+    one, two = (placed.select("shingle", F.struct("node", "sketch", *fields).alias(x)) for x in "xy")
     shared = (one.join(two, (one.shingle == two.shingle) & _may_be_similar(F.col("x"), F.col("y")))
               .groupBy(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
               .agg(F.count("*").alias("common"), F.first(F.greatest("x.rest", "y.rest")).alias("rest"),

@@ -6,7 +6,9 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from lexicode.llm import (
     ball_tree,
@@ -82,6 +84,28 @@ def test_near_copies_equal_brute_force(spark, copies):
     assert kept.count() == len({find(i) for i, s in enumerate(sets) if s}) + sum(not s for s in sets)
 
 
+def test_edited_copies_that_differ_too_much_are_not_compared(spark):
+    rng = random.Random(12)
+    base = made_up_words(rng, 150)
+    texts = []
+    for i in range(40):
+        own = list(base)
+        for k in rng.sample(range(10, 140), 1 + i % 3):
+            own[k] = f"changed{i}"
+        texts.append(" ".join(own))
+    shingles, text = near_copies.shingle_sets(pa.array(texts))
+    own = [shingles[text == i].view("int64") for i in range(len(texts))]
+    sets = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(own)], "node bigint, shingles array<bigint>")
+    limits = near_copies._limits(sets, near_copies.estimate_frequencies(sets)).withColumn("component", F.col("node"))
+    x, y = (limits.select(F.struct("*").alias(name)) for name in "xy")
+    compared = {(r.a, r.b) for r in x.join(y, near_copies._may_be_similar(F.col("x"), F.col("y")))
+                .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).collect()}
+    similar = {(a, b) for a, b in itertools.combinations(range(len(own)), 2)
+               if 100 * len(set(own[a]) & set(own[b])) >= 80 * len(set(own[a]) | set(own[b]))}
+    assert similar <= compared
+    assert len(compared - similar) <= len(similar) / 10
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a long, b long")
     found = dict(map(tuple, components(edges).collect()))
