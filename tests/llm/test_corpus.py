@@ -222,6 +222,18 @@ def test_frequent_runs_do_not_hide_a_passage(spark):
     assert {(r.other_id, r.doc_id) for r in found} == {(11, 23)}
 
 
+def test_edited_passages_of_frequent_seeds_are_found(spark):
+    """Every run that two edited passages share is in many other documents, before and between them."""
+    rng = random.Random(15)
+    runs = [made_up_words(rng, 9) for _ in range(8)]
+    texts = [made_up_words(rng, 30) + runs[i % 8] + made_up_words(rng, 30) for i in range(600)]
+    for i in (300, 599):
+        edited = sum((run + [f"edit{i}", f"more{i}"] for run in runs), [])
+        texts[i] = made_up_words(rng, 30) + edited + made_up_words(rng, 30)
+    found = passages.shared_passages(documents(spark, [" ".join(x) for x in texts])).collect()
+    assert {(r.other_id, r.doc_id) for r in found} == {(300, 599)}
+
+
 def test_passages_repeated_within_a_document(spark):
     rng = random.Random(13)
     passage = made_up_words(rng, 55)
