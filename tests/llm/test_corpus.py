@@ -234,6 +234,15 @@ def test_edited_passages_of_frequent_seeds_are_found(spark):
     assert {(r.other_id, r.doc_id) for r in found} == {(300, 599)}
 
 
+def test_whole_equal_runs_are_found(spark):
+    rng = random.Random(16)
+    texts = [" ".join(made_up_words(rng, n)) for n in range(60, 400, 20)]
+    n = len(texts)
+    found = passages.shared_passages(documents(spark, texts * 2)).collect()
+    assert {(r.other_id, r.doc_id, r.start, r.stop) for r in found} == {
+        (i, i + n, 0, len(text.split())) for i, text in enumerate(texts)}
+
+
 def test_passages_repeated_within_a_document(spark):
     rng = random.Random(13)
     passage = made_up_words(rng, 55)
