@@ -275,7 +275,8 @@ def shared_shingles(docs: DataFrame, levels: np.ndarray, buckets: int, screen: b
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[dict] = []
         for batch in batches:
-            for row in batch.to_pylist():
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]  # rows are large
                 if waiting and waiting[0]["bucket"] != row["bucket"]:
                     yield unpacked(waiting)
                     waiting = []
@@ -284,7 +285,7 @@ def shared_shingles(docs: DataFrame, levels: np.ndarray, buckets: int, screen: b
             yield unpacked(waiting)
 
     return (docs.mapInArrow(pack, "bucket int, shingles binary, nodes binary, places binary, known binary")
-            .repartition("bucket").sortWithinPartitions("bucket")
+            .repartition(buckets, "bucket").sortWithinPartitions("bucket")
             .mapInArrow(unpack, "shingle bigint, node bigint"))
 
 
