@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -344,6 +345,29 @@ def test_ordinary_phrases_of_a_large_site_stay(spark):
     assert not any("Read more" in x for x in kept.values())
 
 
+def test_suffix_array_equals_brute_force():
+    rng = random.Random(15)
+    for n, letters in ((1, 1), (9, 1), (60, 2), (300, 3)):
+        text = [rng.randrange(letters) for _ in range(n)]
+        order, common = page_text.suffix_array(np.array(text, np.uint64))
+        right = sorted(range(n), key=lambda i: text[i:])
+        assert order.tolist() == right
+        assert common.tolist() == [0] + [
+            next(k for k in range(n + 1) if text[a:a + k + 1] != text[b:b + k + 1] or max(a, b) + k >= n)
+            for a, b in zip(right, right[1:])]
+
+
+def test_long_strings_of_a_site_go_and_copied_texts_stay(spark):
+    rng = random.Random(16)
+    phrases = [" ".join(made_up_words(rng, 7)) for _ in range(100)]
+    notice = " ".join(made_up_words(rng, 30))
+    copied = [" ".join(made_up_words(rng, 40)) for _ in range(3)]
+    own = [[" ".join(rng.sample(phrases, 4) + made_up_words(rng, 2))] for _ in range(150)] + [copied] * 12
+    rows = [(f"http://s/{i}", "".join(f"<div>{x}</div>" for x in (*texts, f"{notice} {i}"))) for i, texts in enumerate(own)]
+    got = page_text.extract_text(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert {r.url: r.text for r in got} == {f"http://s/{i}": "\n".join(texts) for i, texts in enumerate(own)}
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = random.Random(10)
     rows = [(i, [rng.gauss(0, 1) for _ in range(6)]) for i in range(700)] + [(700, [0.5] * 6), (701, [0.5] * 6)]
