@@ -321,6 +321,14 @@ def test_lines_of_near_copies_stay(spark):
     assert [r.n for r in got] == [1] * 100
 
 
+def test_passages_of_many_texts_are_aligned_together():
+    own = [[1, 2, 3, 4, 5, 6, 7], [9, 1, 2, 3, 4, 5, 8]]
+    other = [[0, 1, 2, 9, 4, 5, 6, 7], [1, 2, 7, 3, 4, 5]]
+    found = passages.align(np.concatenate(own), np.array([7, 14]), np.concatenate(other), np.array([0, 8]), np.array([8, 14]),
+                           np.array([2, 2]), np.array([1, 4, 8, 11]), np.array([2, 5, 8, 12]))
+    assert [tuple(map(int, x)) for x in zip(*found)] == [(0, 7, 1, 8, 6), (1, 6, 0, 6, 5)]
+
+
 def test_page_text(spark):
     page = ("<title>T</title><nav><li>Menu</nav><div class='ad'>Buy</div><article><h1>A &amp; B</h1><p>one <b>t</b>wo"
             "<br>three<p>four &lt;x&gt;<div id=comments><p>nice</div><script>if (a < b) '</p>'</script></article><footer>f</footer>")
