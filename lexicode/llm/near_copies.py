@@ -58,8 +58,10 @@ CENTRES = 8
 #: Of so many shingles in a set, the first prefixes ask for one common one.
 MATCH_EVERY = 12
 
-#: Prefix shingles sorted at a time, and in each bucket of the join on average.
-CHUNK = 1 << 20
+#: Prefix shingles packed at a time, and in each bucket of the join on average.  Sorting them
+#: takes some hundred bytes each, in every worker.
+CHUNK = 1 << 18
+BUCKET = 1 << 19
 
 
 def least_overlap(n):
@@ -353,7 +355,7 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     described = written(describe_sets(docs), "shingle_sets")
     nodes = written(described.where("node IS NOT NULL").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n").alias("n")), "nodes")
-    buckets = 1 + (nodes.agg(F.sum("n")).first()[0] or 0) // (4 * CHUNK)
+    buckets = 1 + (nodes.agg(F.sum("n")).first()[0] or 0) // (4 * BUCKET)
     held = written(shared_shingles(texts, estimate_frequencies(texts), buckets, True), "shared_shingles").distinct()
     # A partner may have four fifths of a set's shingles, and ask for as many fewer matches.
     enough = 1 + F.floor(F.ceil(F.col("n") * 4 / 5) / MATCH_EVERY)
